@@ -214,3 +214,24 @@ def resolved_rejections(tagged: DataFrame, key: str = "order_id") -> DataFrame:
     clean = keyed.where(F.col("reject_reason").isNull()).select(key, F.col("ingested_at").alias("_clean_at"))
     joined = first_reject.join(clean, key).where(F.col("_clean_at") > F.col("first_rejected_at"))
     return joined.groupBy(key, "first_rejected_at", "reject_reason").agg(F.min("_clean_at").alias("resolved_at"))
+
+
+class QualityGateError(RuntimeError):
+    """Raised when a gate set to abort finds a flagged batch."""
+
+
+def raise_alerts(gate: DataFrame, abort: bool = False, batch_col: str = "arrival_date") -> DataFrame:
+    """Log one alert per flagged batch; raise instead when ``abort`` is set.
+
+    Flagged batches number at most one per batch (arrival day), so only that
+    short list reaches the driver. Returns ``gate`` unchanged.
+    """
+    import logging
+
+    log = logging.getLogger("starmart.quality")
+    flagged = gate.where(F.col("alert")).select(batch_col, "rejected_share").orderBy(batch_col).collect()
+    for row in flagged:
+        log.warning("quality gate: batch %s rejected share %.4f above threshold", row[0], row[1])
+    if abort and flagged:
+        raise QualityGateError(f"{len(flagged)} batch(es) above the rejection threshold")
+    return gate
