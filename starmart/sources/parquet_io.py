@@ -119,7 +119,7 @@ def append_new_rows(
     spark: SparkSession,
     rows: DataFrame,
     path: str,
-    partition_col: str = QUARANTINE_PARTITION,
+    partition_col: str | None = QUARANTINE_PARTITION,
     partition_value=None,
 ) -> None:
     """Append the distinct rows not yet stored at ``path`` (all columns, NULL equal to NULL).
@@ -127,8 +127,14 @@ def append_new_rows(
     The table is partitioned by ``partition_col`` (by default the UTC arrival
     date). Only stored partitions the new rows could fall into are read for
     the comparison, so a re-run compares against its own days and not the
-    whole history.
+    whole history. ``partition_col=None`` keeps an unpartitioned table.
     """
+    if partition_col is None:
+        batch = rows.distinct()
+        if table_exists(spark, path):
+            batch = null_safe_anti_join(batch, spark.read.parquet(path), list(rows.columns))
+        batch.write.mode("append").parquet(path)
+        return
     value = utc_date("ingested_at") if partition_value is None else partition_value
     cols = list(rows.columns)
     batch = rows.withColumn(partition_col, value).distinct()

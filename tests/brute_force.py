@@ -48,3 +48,83 @@ def merge_snapshots_stepwise(versions: pd.DataFrame, snaps: pd.DataFrame) -> lis
             by_cust.setdefault(cust, []).append(new)
     cols = ["customer_key", "customer_id", "city", "segment", "effective_date", "expiry_date", "is_current"]
     return [tuple(r[c] for c in cols) for r in rows]
+
+
+def split_csv(text: str) -> list[str]:
+    """Split at commas outside double quotes; quote state toggles at every quote."""
+    fields, cur, inside = [], [], False
+    for ch in text:
+        if ch == '"':
+            inside = not inside
+        if ch == "," and not inside:
+            fields.append("".join(cur))
+            cur = []
+        else:
+            cur.append(ch)
+    fields.append("".join(cur))
+    return fields
+
+
+def _field(raw: str) -> tuple[bool, str | None]:
+    import re
+
+    if raw.startswith('"'):
+        if not re.fullmatch(r'"(?:[^"]|"")*"', raw, flags=re.S):
+            return False, None
+        value = raw[1:-1].replace('""', '"')
+    else:
+        if '"' in raw:
+            return False, None
+        value = raw
+    return True, (value if value != "" else None)
+
+
+def _int(v: str, bits: int):
+    import re
+
+    if not re.fullmatch(r"[+-]?[0-9]+", v):
+        return None
+    n = int(v)
+    return n if -(2 ** (bits - 1)) <= n < 2 ** (bits - 1) else None
+
+
+def _date(v: str):
+    import datetime as dt
+    import re
+
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
+        return None
+    try:
+        return dt.date(int(v[:4]), int(v[5:7]), int(v[8:10]))
+    except ValueError:
+        return None
+
+
+def _money(v: str):
+    import decimal
+    import re
+
+    if not re.fullmatch(r"-?[0-9]+(\.[0-9]{1,2})?", v):
+        return None
+    d = decimal.Decimal(v)
+    return d if abs(d) < decimal.Decimal(10) ** 10 else None
+
+
+def parse_csv_line(line: str, header: str, kinds: list[str]):
+    """None for skipped lines, else (values or None, malformed)."""
+    text = line[:-1] if line.endswith("\r") else line
+    if text == "" or (text[1:] if text.startswith("﻿") else text) == header:
+        return None
+    raw = split_csv(text)
+    ok = len(raw) == len(kinds)
+    values = []
+    for r, kind in zip(raw, kinds):
+        well, v = _field(r)
+        ok = ok and well
+        if v is not None and kind != "text":
+            parsed = {"bigint": lambda x: _int(x, 64), "int": lambda x: _int(x, 32), "date": _date,
+                      "money": _money}[kind](v)
+            ok = ok and parsed is not None
+            v = parsed
+        values.append(v)
+    return (values if ok else [None] * len(kinds)), not ok
