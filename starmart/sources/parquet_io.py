@@ -149,3 +149,81 @@ def append_new_rows(
 
 def read_quarantine(spark: SparkSession, path: str, partition_col: str = QUARANTINE_PARTITION) -> DataFrame:
     return spark.read.parquet(path).drop(partition_col)
+
+
+def _partition_filter(partition_cols: Sequence[str], values: Sequence[tuple]):
+    cond = None
+    for vals in values:
+        term = F.lit(True)
+        for c, v in zip(partition_cols, vals):
+            term = term & (F.col(c) == F.lit(v))
+        cond = term if cond is None else cond | term
+    return cond if cond is not None else F.lit(False)
+
+
+def upsert_partitions(
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    key: str,
+    partition_cols: Sequence[str],
+    newer_than: str | None = None,
+) -> list[tuple]:
+    """Upsert ``batch`` (one row per key) into the partitioned table at ``path``.
+
+    Touched partitions are those receiving batch rows plus those currently
+    holding a batch key (an order whose date moved it elsewhere). Only they
+    are read and rewritten, by dynamic partition overwrite; every other
+    partition keeps its files. A touched partition left without rows is
+    overwritten with an empty result, so it no longer holds any row. The
+    table is created when missing. Returns the touched partitions (a short
+    list: one entry per partition value, not per row). With ``newer_than``
+    (a column such as an arrival time), a batch row only replaces a stored
+    row that is strictly older, so applying batches in any order, or twice,
+    gives the same table.
+    """
+    cols = list(partition_cols)
+    if not table_exists(spark, path):
+        write_partitioned(batch, path, cols)
+        return [tuple(r) for r in batch.select(*cols).distinct().collect()]
+    stored = spark.read.parquet(path)
+    if newer_than is not None:
+        current = stored.select(F.col(key).alias("_cur_key"), F.col(newer_than).alias("_cur_ts"))
+        batch = (
+            batch.join(current, batch[key] == current["_cur_key"], "left")
+            .where(F.col("_cur_ts").isNull() | (F.col(newer_than) > F.col("_cur_ts")))
+            .drop("_cur_key", "_cur_ts")
+        )
+    keys = batch.select(key).distinct()
+    holders = stored.join(keys, key, "left_semi").select(*cols)
+    touched = [tuple(r) for r in batch.select(*cols).unionByName(holders).distinct().collect()]
+    in_touched = _partition_filter(cols, touched)
+    kept = stored.where(in_touched).join(keys, key, "left_anti")
+    result = kept.unionByName(batch.select(*stored.columns))
+    (
+        result.repartition(*cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*cols)
+        .parquet(path)
+    )
+    present = {tuple(r) for r in spark.read.parquet(path).where(in_touched).select(*cols).distinct().collect()}
+    data_schema = spark.read.parquet(path).drop(*cols).schema
+    for values in touched:
+        if values not in present:
+            sub = "/".join(f"{c}={v}" for c, v in zip(cols, values))
+            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{sub}")
+    return touched
+
+
+def replace_from(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` even when ``df`` reads from it.
+
+    ``df`` is first checkpointed, which cuts its lineage to the files about
+    to be replaced.
+    """
+    from starmart.session import materialize
+
+    frozen = materialize(df)
+    frozen.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
