@@ -9,9 +9,10 @@ day-to-day state is derived in closed form instead:
   calendar);
 - a dimension member's key follows from the first day it appears;
 - a history whose decisions depend on earlier decisions is replayed per
-  customer with ``applyInPandas`` over pre-aggregated observations, at most
-  one per (arrival day, order date) and customer, so a customer's group is
-  bounded by the calendar rather than by its number of orders.
+  customer in one sequential pass over each hash partition (``mapInPandas``
+  on rows sorted by customer and day), over pre-aggregated observations: at
+  most one per (arrival day, order date) and customer, so a customer's rows
+  are bounded by the calendar rather than by its number of orders.
 """
 
 from __future__ import annotations
@@ -79,31 +80,47 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-def _replay_customer(obs: pd.DataFrame) -> pd.DataFrame:
-    """Apply one customer's observations day by day; emit versions and late observations."""
-    obs = obs.sort_values([DAY, "date"], kind="stable")
+def _replay_partition(batches):
+    """Replay observations sorted by (customer, arrival day, date), one customer at a time.
+
+    State is one current version per customer; it is flushed when the
+    customer changes, so memory holds a single customer's versions.
+    """
+    out: list[list] = []
     versions: list[list] = []
-    late: list[list] = []
-    eff = None
-    city = None
-    for day, date, value in zip(obs[DAY], obs["date"], obs["city"]):
-        value = None if value is None or (isinstance(value, float) and pd.isna(value)) else value
-        if eff is not None and date < eff:
-            late.append([value, date, None, None, day, True])
-            continue
-        if versions and value == city:
-            continue
-        if versions:
-            versions[-1][2] = date
-            versions[-1][3] = False
-        versions.append([value, date, None, True, day, False])
-        eff, city = date, value
-    rows = versions + late
-    cid = obs["customer_id"].iloc[0]
-    return pd.DataFrame(
-        [[cid, *r] for r in rows],
-        columns=["customer_id", "city", "effective_date", "expiry_date", "is_current", "created_on", "late"],
-    )
+    current = None
+    eff = city = None
+
+    def flush():
+        out.extend([current, *v] for v in versions)
+        versions.clear()
+
+    for pdf in batches:
+        cids = pdf["customer_id"].tolist()
+        days = pdf[DAY].tolist()
+        dates = pdf["date"].tolist()
+        cities = pdf["city"].tolist()
+        for cid, day, date, value in zip(cids, days, dates, cities):
+            if cid != current:
+                flush()
+                current, eff, city = cid, None, None
+            if eff is not None and date < eff:
+                versions.append([value, date, None, None, day, True])
+                continue
+            if eff is not None and value == city:
+                continue
+            for v in reversed(versions):
+                if not v[5]:
+                    v[2], v[3] = date, False
+                    break
+            versions.append([value, date, None, True, day, False])
+            eff, city = date, value
+        if len(out) >= 50_000:
+            yield pd.DataFrame(out, columns=HISTORY_SCHEMA.names)
+            out = []
+    flush()
+    if out:
+        yield pd.DataFrame(out, columns=HISTORY_SCHEMA.names)
 
 
 def stepwise_history(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -117,7 +134,8 @@ def stepwise_history(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     obs = clean.groupBy("customer_id", utc_date("ingested_at").alias(DAY), F.col("order_date").alias("date")).agg(
         F.max_by("customer_city", F.struct("order_id", "ingested_at")).alias("city")
     )
-    replayed = obs.groupBy("customer_id").applyInPandas(_replay_customer, HISTORY_SCHEMA)
+    ordered = obs.repartition("customer_id").sortWithinPartitions("customer_id", DAY, "date")
+    replayed = ordered.mapInPandas(_replay_partition, HISTORY_SCHEMA)
     versions = replayed.where(~F.col("late"))
     keyed = dense_keys(versions, ["created_on", "customer_id", "effective_date"], "customer_key")
     history = keyed.select("customer_key", "customer_id", "city", "effective_date", "expiry_date", "is_current")
