@@ -305,3 +305,68 @@ def revenue_by_segment_point_in_time(spark: SparkSession, base_dir: str) -> Data
         F.count_distinct("customer_id").alias("customers"),
         F.sum("revenue").cast(MONEY).alias("revenue"),
     )
+
+
+# The merged master history in SQL: the closed form of applying every
+# snapshot date in order (see ``merge_snapshots``).
+MASTER_CTE = SNAPSHOT_DEDUP_CTE + """,
+bad AS (SELECT customer_id FROM customer_versions GROUP BY customer_id
+        HAVING count(*) FILTER (WHERE is_current IS NULL) > 0 OR count(*) FILTER (WHERE is_current) >= 2),
+seq AS (
+  SELECT customer_id, city, CAST(NULL AS VARCHAR) AS segment, CAST(NULL AS DATE) AS d, 0 AS stage
+  FROM customer_versions WHERE is_current AND customer_id NOT IN (SELECT customer_id FROM bad)
+  UNION ALL
+  SELECT customer_id, city, segment, snapshot_date, 1 FROM snap WHERE customer_id NOT IN (SELECT customer_id FROM bad)),
+marked AS (
+  SELECT *, lag(stage) OVER w AS prev_stage, lag(city) OVER w AS prev_city
+  FROM seq WINDOW w AS (PARTITION BY customer_id ORDER BY stage, d)),
+starts AS (SELECT * FROM marked WHERE stage = 1 AND (prev_stage IS NULL OR prev_city IS DISTINCT FROM city)),
+fresh AS (
+  SELECT (SELECT max(customer_key) FROM customer_versions) + row_number() OVER (ORDER BY d, customer_id) AS customer_key,
+         customer_id, city, segment, d AS effective_date,
+         lead(d) OVER (PARTITION BY customer_id ORDER BY d) AS expiry_date,
+         lead(d) OVER (PARTITION BY customer_id ORDER BY d) IS NULL AS is_current
+  FROM starts),
+first_new AS (SELECT customer_id, min(effective_date) AS f FROM fresh GROUP BY customer_id),
+master AS (
+  SELECT v.customer_key, v.customer_id, v.city, v.segment, v.effective_date,
+         CASE WHEN v.is_current AND fn.f IS NOT NULL THEN fn.f ELSE v.expiry_date END AS expiry_date,
+         CASE WHEN v.is_current AND fn.f IS NOT NULL THEN FALSE ELSE v.is_current END AS is_current
+  FROM customer_versions v LEFT JOIN first_new fn ON fn.customer_id = v.customer_id
+  UNION ALL SELECT * FROM fresh)"""
+
+SCD2_SNAPSHOT_MERGE_JOB_SQL = f"WITH {MASTER_CTE}\nSELECT * FROM master"
+
+CUSTOMER_MOVES_SQL = f"""WITH {MASTER_CTE},
+runs AS (SELECT *, lag(customer_key) OVER w IS NULL OR lag(city) OVER w IS DISTINCT FROM city AS run_start
+         FROM master WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date, customer_key))
+SELECT customer_id, count(*) AS versions,
+       count(DISTINCT city) + max(CASE WHEN city IS NULL THEN 1 ELSE 0 END) AS distinct_cities,
+       count(*) FILTER (WHERE run_start) > count(DISTINCT city) + max(CASE WHEN city IS NULL THEN 1 ELSE 0 END)
+         AS returned
+FROM runs GROUP BY customer_id HAVING count(*) >= 2"""
+
+_MATCHED_SQL = """matched AS (
+  SELECT * FROM (
+    SELECT o.*, m.customer_key, m.city, m.segment,
+           row_number() OVER (PARTITION BY o.order_id ORDER BY m.effective_date DESC, m.customer_key DESC) AS rn
+    FROM {facts} o LEFT JOIN master m
+      ON m.customer_id = o.customer_id AND m.effective_date <= o.order_date
+     AND (m.expiry_date IS NULL OR o.order_date < m.expiry_date) AND (m.expiry_date IS NULL OR m.expiry_date > m.effective_date))
+  WHERE rn = 1)"""
+
+CITY_MISMATCH_ORDERS_SQL = STAR_SQL + ", " + MASTER_CTE + ", " + _MATCHED_SQL.format(facts="dedup") + """
+SELECT order_id, customer_id, order_date, customer_city AS order_city, city AS master_city FROM matched
+WHERE customer_key IS NOT NULL AND customer_city IS DISTINCT FROM city"""
+
+UNMATCHED_FACTS_SQL = STAR_SQL + ", " + MASTER_CTE + ", " + _MATCHED_SQL.format(facts="dedup") + """
+SELECT order_id, customer_id, order_date,
+       CASE WHEN customer_id IN (SELECT customer_id FROM master) THEN 'no_version_on_date' ELSE 'unknown_customer' END AS reason
+FROM matched WHERE customer_key IS NULL"""
+
+REVENUE_BY_CITY_POINT_IN_TIME_SQL = STAR_SQL + ", " + MASTER_CTE + ", " + _MATCHED_SQL.format(facts="fact") + """
+SELECT city, count(*) AS orders, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue FROM matched GROUP BY city"""
+
+REVENUE_BY_SEGMENT_POINT_IN_TIME_SQL = STAR_SQL + ", " + MASTER_CTE + ", " + _MATCHED_SQL.format(facts="fact") + """
+SELECT segment, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue FROM matched GROUP BY segment"""

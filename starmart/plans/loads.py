@@ -16,7 +16,15 @@ from starmart.functions import utc_date
 from starmart.operators import quality, replay, star
 from starmart.operators.keys import extend_keys
 from starmart.plans import pipeline
-from starmart.plans.common import deduplicated_orders, tagged_feed, warehouse
+from starmart.plans.common import (
+    DEDUP_SQL,
+    DIMENSIONS_SQL,
+    STAR_SQL,
+    TAGGED_SQL,
+    deduplicated_orders,
+    tagged_feed,
+    warehouse,
+)
 from starmart.session import new_work_dir
 from starmart.sources import control_log, parquet_io, tables
 
@@ -212,3 +220,64 @@ def scd2_history_over_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     late.write.parquet(f"{root}/late_observations")
     history.write.parquet(f"{root}/customer_history")
     return spark.read.parquet(f"{root}/customer_history")
+
+
+# Reference SQL (DuckDB) for the loading jobs.
+_MARK_SQL = "(SELECT max(mark) FROM load_marks WHERE source = 'order_feed' AND status = 'completed')"
+_FACT_COLS = "order_id, product_key, customer_key, date_key, quantity, revenue"
+
+INCREMENTAL_LOAD_SQL = (
+    "WITH delta_feed AS (SELECT * FROM order_feed WHERE order_id > " + _MARK_SQL + "), "
+    + ",\n".join([TAGGED_SQL.replace("FROM order_feed o", "FROM delta_feed o"), DEDUP_SQL, DIMENSIONS_SQL])
+    + f"\nSELECT {_FACT_COLS} FROM fact"
+)
+DAILY_LOAD_WITH_COMPACTION_SQL = INCREMENTAL_LOAD_SQL.replace(
+    f"SELECT {_FACT_COLS} FROM fact", f"SELECT {_FACT_COLS}, year, month FROM fact_dated")
+FULL_REBUILD_PARTITIONED_SQL = STAR_SQL + f"SELECT {_FACT_COLS}, year, month FROM fact_dated"
+PARTITION_PRUNED_SCAN_SQL = STAR_SQL + """SELECT 2026 AS year, 1 AS month, count(*) AS row_count
+FROM fact_dated WHERE year = 2026 AND month = 1"""
+PARQUET_ROUNDTRIP_SQL = """SELECT order_id, customer_id, customer_city, product_id, quantity, order_date, ingested_at,
+       source_file FROM order_feed"""
+
+_ARRIVED_DEDUP = DEDUP_SQL.replace("FROM tagged WHERE", "FROM tagged WHERE ingested_at < TIMESTAMPTZ '{end}' AND")
+UPSERT_SQL = "WITH " + TAGGED_SQL + ",\n" + _ARRIVED_DEDUP.format(end=BATCH_END + " 00:00:00+00") + "\nSELECT * FROM dedup"
+FACT_PARTITION_UPSERT_SQL = UPSERT_SQL.replace(
+    "SELECT * FROM dedup",
+    "SELECT *, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month FROM dedup")
+
+DIM_KEY_EXTENSION_SQL = "WITH " + TAGGED_SQL + ",\n" + DEDUP_SQL + ",\n" + _ARRIVED_DEDUP.replace(
+    "dedup AS", "early AS").format(end=SPLIT_DAY + " 00:00:00+00") + """,
+stored AS (SELECT row_number() OVER (ORDER BY customer_id, city NULLS FIRST) AS customer_key, customer_id, city
+           FROM (SELECT DISTINCT customer_id, customer_city AS city FROM early)),
+fresh AS (SELECT DISTINCT customer_id, customer_city AS city FROM dedup d
+          WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.customer_id = d.customer_id
+                            AND s.city IS NOT DISTINCT FROM d.customer_city))
+SELECT * FROM stored
+UNION ALL
+SELECT (SELECT coalesce(max(customer_key), 0) FROM stored)
+       + row_number() OVER (ORDER BY customer_id, city NULLS FIRST), customer_id, city FROM fresh"""
+
+_UTC_DAY = "CAST(timezone('UTC', ingested_at) AS DATE)"
+
+CUSTOMER_KEYS_OVER_BATCHES_SQL = "WITH " + TAGGED_SQL + f"""
+SELECT row_number() OVER (ORDER BY first_arrival_date, customer_id, city NULLS FIRST) AS customer_key,
+       customer_id, city, first_arrival_date
+FROM (SELECT customer_id, customer_city AS city, min({_UTC_DAY}) AS first_arrival_date
+      FROM tagged WHERE reject_reason IS NULL GROUP BY 1, 2)"""
+
+REPLAY_ARRIVAL_BATCHES_SQL = "WITH " + TAGGED_SQL + f""",
+days AS (SELECT {_UTC_DAY} AS day, max(order_id) FILTER (WHERE reject_reason IS NULL) AS top
+         FROM tagged WHERE order_id IS NOT NULL GROUP BY 1),
+marks AS (SELECT day, max(top) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark_before
+          FROM days),
+loaded AS (SELECT t.* FROM tagged t JOIN marks m ON m.day = {_UTC_DAY.replace("ingested_at", "t.ingested_at")}
+           WHERE t.order_id IS NOT NULL AND t.reject_reason IS NULL
+             AND (m.mark_before IS NULL OR t.order_id > m.mark_before)),
+final AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn
+                         FROM loaded) WHERE rn = 1),
+prices AS (SELECT product_id, unit_price FROM (
+             SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC) AS rn FROM product_catalog)
+           WHERE rn = 1)
+SELECT f.order_id, f.customer_id, f.customer_city, f.product_id, f.quantity, f.order_date,
+       f.quantity * p.unit_price AS revenue
+FROM final f LEFT JOIN prices p ON p.product_id = f.product_id"""

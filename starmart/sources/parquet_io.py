@@ -38,12 +38,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], f
     """Replace the table at ``path`` with ``df`` partitioned by ``partition_cols``.
 
     Rows are clustered by partition before the write, so each partition is
-    written by ``files_per_partition`` tasks instead of by every task.
+    written by one task instead of by every task. ``files_per_partition`` > 1
+    spreads every partition over that many tasks (and files) instead.
     """
     cols = list(partition_cols)
     if files_per_partition > 1:
         spread = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
-        clustered = df.repartition(*[F.col(c) for c in cols], spread)
+        clustered = df.repartition(files_per_partition, spread)
     else:
         clustered = df.repartition(*cols)
     (
@@ -104,9 +105,13 @@ def compact(
             term = term & (F.col(c) == F.lit(v))
         picked = term if picked is None else picked | term
     rows = table.where(picked)
-    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(target_files)) if target_files > 1 else F.lit(0)
+    clustered = (
+        rows.repartition(*partition_cols)
+        if target_files == 1
+        else rows.repartition(*[F.col(c) for c in partition_cols], F.pmod(F.xxhash64(*rows.columns), F.lit(target_files)))
+    )
     (
-        rows.repartition(*[F.col(c) for c in partition_cols], spread)
+        clustered
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -200,6 +205,7 @@ def upsert_partitions(
     in_touched = _partition_filter(cols, touched)
     kept = stored.where(in_touched).join(keys, key, "left_anti")
     result = kept.unionByName(batch.select(*stored.columns))
+    present = {tuple(r) for r in result.select(*cols).distinct().collect()}
     (
         result.repartition(*cols)
         .write.mode("overwrite")
@@ -207,7 +213,6 @@ def upsert_partitions(
         .partitionBy(*cols)
         .parquet(path)
     )
-    present = {tuple(r) for r in spark.read.parquet(path).where(in_touched).select(*cols).distinct().collect()}
     data_schema = spark.read.parquet(path).drop(*cols).schema
     for values in touched:
         if values not in present:

@@ -22,6 +22,10 @@ INCREMENTAL_SQL = (
 )
 
 
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
@@ -43,7 +47,7 @@ def test_partitioned_write_and_pruning(spark, tiny):
     scan = spark.read.parquet(path).where((F.col("year") == 2026) & (F.col("month") == 1))
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "isnotnull(year" in plan
-    dirs = [d for d in os.listdir(path) if d.startswith("year=")]
+    dirs = [d for d in os.listdir(_local(path)) if d.startswith("year=")]
     assert len(dirs) == len({r.year for r in inv.collect()})
 
 
@@ -79,12 +83,12 @@ def test_partition_upsert_moves_and_drops(spark):
     path = new_work_dir(spark, "moves")
     parquet_io.write_partitioned(spark.createDataFrame([(1, 1, 2024, 1), (2, 1, 2024, 2), (3, 1, 2024, 3)], schema),
                                  path, ["year", "month"])
-    untouched = sorted(os.listdir(f"{path}/year=2024/month=3"))
+    untouched = sorted(os.listdir(_local(f"{path}/year=2024/month=3")))
     batch = spark.createDataFrame([(2, 9, 2024, 1), (4, 9, 2024, 4)], schema)
     parquet_io.upsert_partitions(spark, batch, path, "order_id", ["year", "month"])
     got = {(r.order_id, r.v, r.month) for r in spark.read.parquet(path).collect()}
     assert got == {(1, 1, 1), (2, 9, 1), (3, 1, 3), (4, 9, 4)}
-    assert sorted(os.listdir(f"{path}/year=2024/month=3")) == untouched
+    assert sorted(os.listdir(_local(f"{path}/year=2024/month=3"))) == untouched
     months = {r.month for r in parquet_io.partition_inventory(spark, path, ["year", "month"]).collect()}
     assert months == {1, 3, 4}
 
