@@ -51,13 +51,16 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if parquet_io.table_exists(spark, path) else None
 
 
-def _extend_dimension(spark, path, candidates, natural, key_col, order=None, extra=None):
-    """Append new members of a dimension; returns the stored dimension read back."""
+def _extend_dimension(spark, path, candidates, natural, key_col, order=None, extra=None, bounded=False):
+    """Append new members of a dimension; returns the stored dimension read back.
+
+    ``bounded`` marks a dimension whose size is bounded by a fixed domain
+    (the calendar), which is keyed with a single ordered window."""
     stored = _read(spark, path)
     if stored is None:
         stored = spark.createDataFrame([], candidates.select(F.lit(0).cast("bigint").alias(key_col), *natural).schema)
     fresh = dense_keys(new_members(candidates, stored, natural), order or list(natural), key_col,
-                       start=max_key(stored, key_col))
+                       start=max_key(stored, key_col), bounded=bounded)
     if extra is not None:
         fresh = extra(fresh)
     fresh.write.mode("append").parquet(path)
@@ -80,6 +83,7 @@ def store_dimensions(spark: SparkSession, root: str, orders: DataFrame, catalog:
         spark, f"{root}/dim_date", orders.select(F.col("order_date").alias("date")), ["date"], "date_key",
         extra=lambda fresh: fresh.select("date_key", "date", F.year("date").alias("year"),
                                          F.month("date").alias("month"), F.dayofmonth("date").alias("day")),
+        bounded=True,
     )
     return products, customers, dates
 

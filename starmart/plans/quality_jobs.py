@@ -270,3 +270,20 @@ SELECT order_id, ingested_at, order_date, passed_by FROM (
          row_number() OVER (PARTITION BY o.order_id, o.ingested_at ORDER BY r.finished_at, r.run_id) AS rn
   FROM order_feed o JOIN runs r ON r.finished_at < o.ingested_at AND r.mark >= o.order_id)
 WHERE rn = 1"""
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected rows per landing file and reason, with the distinct orders involved:
+    what an upstream owner needs to fix a bad file."""
+    rejected = quality.rejected_rows(tagged_feed(spark, base_dir))
+    return rejected.groupBy("source_file", "reject_reason").agg(
+        F.count(F.lit(1)).alias("rejected_rows"),
+        F.count_distinct("order_id").alias("orders"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )
+
+
+QUARANTINE_SUMMARY_SQL = WITH_TAGGED + """SELECT source_file, reject_reason, count(*) AS rejected_rows,
+       count(DISTINCT order_id) AS orders, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM tagged WHERE reject_reason IS NOT NULL GROUP BY 1, 2"""

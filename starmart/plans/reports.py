@@ -278,3 +278,45 @@ def approx_top_products(spark: SparkSession, base_dir: str, min_share: float = 0
     return counts.where(F.col("n") >= F.lit(min_share * total)).select(
         "product_id", F.col("n").cast("double").alias("estimated_orders")
     )
+
+
+def star_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Referential and key checks of the built star schema: one row per check with
+    the number of violating rows (0 everywhere for a sound build)."""
+    w = warehouse(spark, base_dir)
+    fact = w.fact
+
+    def orphans(dim: DataFrame, key: str) -> DataFrame:
+        return fact.join(dim.select(key), key, "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+
+    def repeated(df: DataFrame, cols: list[str]) -> DataFrame:
+        return df.groupBy(*cols).count().where(F.col("count") > 1).agg(
+            F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("violations"))
+
+    checks = [
+        ("fact_product_key_orphans", orphans(w.dim_product, "product_key")),
+        ("fact_customer_key_orphans", orphans(w.dim_customer, "customer_key")),
+        ("fact_date_key_orphans", orphans(w.dim_date, "date_key")),
+        ("fact_repeated_order_ids", repeated(fact, ["order_id"])),
+        ("dim_product_repeated_ids", repeated(w.dim_product, ["product_id"])),
+        ("dim_customer_repeated_pairs", repeated(
+            w.dim_customer.select("customer_id", F.coalesce("city", F.lit("\u0000")).alias("city")),
+            ["customer_id", "city"])),
+        ("dim_date_repeated_dates", repeated(w.dim_date, ["date"])),
+    ]
+    out = None
+    for name, df in checks:
+        row = df.select(F.lit(name).alias("check_name"), F.col("violations").cast("bigint"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+STAR_INTEGRITY_CHECK_SQL = STAR_SQL + """SELECT 'fact_product_key_orphans' AS check_name,
+       CAST(count(*) FILTER (WHERE product_key NOT IN (SELECT product_key FROM dim_product)) AS BIGINT) AS violations FROM fact
+UNION ALL SELECT 'fact_customer_key_orphans',
+       count(*) FILTER (WHERE customer_key NOT IN (SELECT customer_key FROM dim_customer)) FROM fact
+UNION ALL SELECT 'fact_date_key_orphans', count(*) FILTER (WHERE date_key NOT IN (SELECT date_key FROM dim_date)) FROM fact
+UNION ALL SELECT 'fact_repeated_order_ids', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM fact GROUP BY order_id HAVING count(*) > 1)
+UNION ALL SELECT 'dim_product_repeated_ids', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_product GROUP BY product_id HAVING count(*) > 1)
+UNION ALL SELECT 'dim_customer_repeated_pairs', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_customer GROUP BY customer_id, city HAVING count(*) > 1)
+UNION ALL SELECT 'dim_date_repeated_dates', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_date GROUP BY date HAVING count(*) > 1)"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions import utc_date
 from starmart.operators.incremental import null_safe_anti_join
 
-QUARANTINE_PARTITION = "arrival_date"
+QUARANTINE_PARTITION = "arrival_month"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -129,10 +129,11 @@ def append_new_rows(
 ) -> None:
     """Append the distinct rows not yet stored at ``path`` (all columns, NULL equal to NULL).
 
-    The table is partitioned by ``partition_col`` (by default the UTC arrival
-    date). Only stored partitions the new rows could fall into are read for
-    the comparison, so a re-run compares against its own days and not the
-    whole history. ``partition_col=None`` keeps an unpartitioned table.
+    The table is partitioned by ``partition_col`` (by default the month of the
+    UTC arrival date). Only stored partitions the new rows could fall into
+    are read for the comparison, so a re-run compares against its own months
+    and not the whole history. ``partition_col=None`` keeps an unpartitioned
+    table.
     """
     if partition_col is None:
         batch = rows.distinct()
@@ -140,7 +141,7 @@ def append_new_rows(
             batch = null_safe_anti_join(batch, spark.read.parquet(path), list(rows.columns))
         batch.write.mode("append").parquet(path)
         return
-    value = utc_date("ingested_at") if partition_value is None else partition_value
+    value = F.trunc(utc_date("ingested_at"), "month") if partition_value is None else partition_value
     cols = list(rows.columns)
     batch = rows.withColumn(partition_col, value).distinct()
     if table_exists(spark, path):
@@ -181,8 +182,9 @@ def upsert_partitions(
     are read and rewritten, by dynamic partition overwrite; every other
     partition keeps its files. A touched partition left without rows is
     overwritten with an empty result, so it no longer holds any row. The
-    table is created when missing. Returns the touched partitions (a short
-    list: one entry per partition value, not per row). With ``newer_than``
+    table is created when missing. Returns the touched partitions of an
+    existing table (a short list: one entry per partition value, not per
+    row); creating the table returns an empty list. With ``newer_than``
     (a column such as an arrival time), a batch row only replaces a stored
     row that is strictly older, so applying batches in any order, or twice,
     gives the same table.
@@ -190,7 +192,7 @@ def upsert_partitions(
     cols = list(partition_cols)
     if not table_exists(spark, path):
         write_partitioned(batch, path, cols)
-        return [tuple(r) for r in batch.select(*cols).distinct().collect()]
+        return []
     stored = spark.read.parquet(path)
     if newer_than is not None:
         current = stored.select(F.col(key).alias("_cur_key"), F.col(newer_than).alias("_cur_ts"))
