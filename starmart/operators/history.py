@@ -208,7 +208,7 @@ def as_of_join(
     how: str = "inner",
     hot_keys: Sequence = (),
     spread_by: Sequence[str] = ("order_id",),
-    pick_latest: str | None = None,
+    pick_latest: str | Sequence[str] | None = None,
     bucket: str = "quarter",
 ) -> DataFrame:
     """Join each fact to the version of its key valid on its date.
@@ -253,7 +253,8 @@ def as_of_join(
     result = joined.select(*out_cols)
     if pick_latest:
         tie = version_cols[0]
-        w = Window.partitionBy(pick_latest).orderBy(
+        by = [pick_latest] if isinstance(pick_latest, str) else list(pick_latest)
+        w = Window.partitionBy(*by).orderBy(
             F.col("version_effective_date").desc_nulls_last(), F.col(tie).desc_nulls_last()
         )
         result = result.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
@@ -344,3 +345,55 @@ def price_history(catalog: DataFrame, key: str = "product_id", ts: str = "update
         *carried,
         F.lead(ts).over(w).isNull().alias("is_current"),
     )
+
+
+def rebuild_for_late_observations(
+    master: DataFrame,
+    observations: DataFrame,
+    hot_keys: Sequence = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Rebuild the histories that late observations contradict.
+
+    ``observations`` hold (customer_id, date, city), one per customer and
+    date. An observation is late when it is dated before its customer's
+    current version; it contradicts the history when its city differs from
+    the version valid on its date (NULL equal to NULL) or no version covers
+    it. Each affected customer's timeline — its versions' starts plus the
+    contradicting observations, an observation after a version starting the
+    same day — is turned back into versions wherever the city changes; the
+    new versions take keys above the stored maximum, ranked by (customer,
+    effective date), and carry the segment of the version they fall in.
+    Customers with a corrupt current flag are left alone. Returns the full
+    rebuilt table and the affected customer ids.
+    """
+    bad = corrupt_keys(master).select("customer_id")
+    healthy = master.join(bad, "customer_id", "left_anti")
+    current = healthy.where(F.col("is_current")).select("customer_id", F.col("effective_date").alias("_cur_eff"))
+    late = observations.join(current, "customer_id").where(F.col("date") < F.col("_cur_eff")).drop("_cur_eff")
+    placed = as_of_join(
+        late.withColumnRenamed("city", "obs_city"), healthy, "customer_id", "date",
+        ["customer_key", "city", "segment"], how="left", hot_keys=hot_keys, spread_by=["date"],
+        pick_latest=["customer_id", "date"],
+    )
+    contradicting = placed.where(F.col("customer_key").isNull() | ~F.col("obs_city").eqNullSafe(F.col("city")))
+    affected = contradicting.select("customer_id").distinct()
+    starts = healthy.join(affected, "customer_id", "left_semi").select(
+        "customer_id", F.col("effective_date").alias("date"), "city", "segment", F.lit(0).alias("_stage"),
+        "customer_key",
+    )
+    obs = contradicting.select(
+        "customer_id", "date", F.col("obs_city").alias("city"), "segment", F.lit(1).alias("_stage"),
+        F.lit(None).cast("bigint").alias("customer_key"),
+    )
+    timeline = starts.unionByName(obs)
+    w = Window.partitionBy("customer_id").orderBy("date", "_stage", "customer_key")
+    same = F.lag("city").over(w).eqNullSafe(F.col("city")) & F.lag("date").over(w).isNotNull()
+    kept = timeline.withColumn("_same", same).where(~F.col("_same"))
+    wv = Window.partitionBy("customer_id").orderBy("date", "_stage", "customer_key")
+    versions = kept.select(
+        "customer_id", "city", "segment", F.col("date").alias("effective_date"),
+        F.lead("date").over(wv).alias("expiry_date"), F.lead("date").over(wv).isNull().alias("is_current"),
+    )
+    keyed = dense_keys(versions, ["customer_id", "effective_date", "city"], "customer_key", start=max_key(master, "customer_key"))
+    untouched = master.join(affected, "customer_id", "left_anti")
+    return untouched.unionByName(keyed.select(*master.columns)), affected

@@ -370,3 +370,37 @@ SELECT city, count(*) AS orders, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
 REVENUE_BY_SEGMENT_POINT_IN_TIME_SQL = STAR_SQL + ", " + MASTER_CTE + ", " + _MATCHED_SQL.format(facts="fact") + """
 SELECT segment, count(*) AS orders, count(DISTINCT customer_id) AS customers,
        CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue FROM matched GROUP BY segment"""
+
+
+def scd2_late_observation_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild customer histories contradicted by late order observations and re-key their orders.
+
+    The master history is the merged snapshot history. Observations come from
+    delivered orders that pass the catalog-free rules (order id, customer id,
+    quantity and order date present): one per customer and order date, the
+    city of the highest order id, then the latest arrival. Returns one row
+    per order of an affected customer (its latest such delivery) with the
+    version key before and after the rebuild.
+    """
+    from starmart.operators import quality
+
+    feed = tables.order_feed(spark, base_dir)
+    rules = [r for r in quality.order_rules() if r.reason != "unknown_product"]
+    usable = quality.clean_rows(quality.tag_first_failure(feed, rules))
+    orders = star.latest_per_key(usable, ["order_id"], [F.col("ingested_at").desc()])
+    obs = orders.groupBy("customer_id", F.col("order_date").alias("date")).agg(
+        F.max_by("customer_city", F.struct("order_id", "ingested_at")).alias("city")
+    )
+    master = merged_customer_history(spark, base_dir)
+    hot = star.hot_customer_ids(feed)
+    rebuilt, affected = history.rebuild_for_late_observations(master, obs, hot)
+    facts = orders.join(affected, "customer_id", "left_semi").select("order_id", "customer_id", "order_date")
+    before = history.as_of_join(facts, master, "customer_id", "order_date", ["customer_key"], how="left",
+                                hot_keys=hot, pick_latest="order_id").select(
+        "order_id", F.col("customer_key").alias("old_customer_key"))
+    after = history.as_of_join(facts, rebuilt, "customer_id", "order_date", ["customer_key", "city"], how="left",
+                               hot_keys=hot, pick_latest="order_id")
+    return after.join(before, "order_id").select(
+        "order_id", "customer_id", "order_date", "old_customer_key",
+        F.col("customer_key").alias("new_customer_key"), F.col("city").alias("master_city"),
+    )
