@@ -35,14 +35,20 @@ class Rule:
     fails: Callable[[], Column]
 
 
-def order_rules(known_flag: str = KNOWN_FLAG) -> list[Rule]:
+def order_rules(known_flag: str = KNOWN_FLAG, allow_null_product: bool = False) -> list[Rule]:
     """The order-feed rules. ``known_flag`` is a column that is non-NULL when the
-    product id exists in the catalog (see :func:`with_reference_flag`)."""
+    product id exists in the catalog (see :func:`with_reference_flag`). A NULL
+    product id is rejected unless ``allow_null_product`` is set."""
+
+    def unknown_product() -> Column:
+        unknown = F.col(known_flag).isNull()
+        return unknown & F.col("product_id").isNotNull() if allow_null_product else unknown
+
     return [
         Rule("missing_order_id", lambda: F.col("order_id").isNull()),
         Rule("missing_customer_id", lambda: blank_after_space_trim("customer_id")),
         Rule("invalid_quantity", lambda: F.col("quantity").isNull() | (F.col("quantity") <= 0)),
-        Rule("unknown_product", lambda: F.col(known_flag).isNull()),
+        Rule("unknown_product", unknown_product),
         Rule("invalid_order_date", lambda: F.col("order_date").isNull()),
     ]
 
@@ -66,10 +72,10 @@ def tag_first_failure(df: DataFrame, rules: Sequence[Rule], reason_col: str = "r
     return df.withColumn(reason_col, reason)
 
 
-def tag_reject_reason(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def tag_reject_reason(orders: DataFrame, catalog: DataFrame, allow_null_product: bool = False) -> DataFrame:
     """Tag each order row with its first failing rule; columns are otherwise unchanged."""
     flagged = with_reference_flag(orders, catalog, "product_id", "product_id", KNOWN_FLAG)
-    tagged = tag_first_failure(flagged, order_rules(KNOWN_FLAG))
+    tagged = tag_first_failure(flagged, order_rules(KNOWN_FLAG, allow_null_product))
     return tagged.select(*orders.columns, "reject_reason")
 
 
@@ -155,12 +161,18 @@ def column_profile(df: DataFrame) -> DataFrame:
     share of rows costs no more than any other.
     """
     text_cols = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+    instants = {f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp"}
+
+    def exact_text(c: str) -> Column:
+        # Instants compare by their microseconds, whatever the session time zone.
+        return F.unix_micros(F.col(c)).cast("string") if c in instants else F.col(c).cast("string")
+
     cells = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(c).alias("column_name"),
-                    F.col(c).cast("string").alias("value"),
+                    exact_text(c).alias("value"),
                     F.lit(c in text_cols).alias("is_text"),
                 )
                 for c in df.columns

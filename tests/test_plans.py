@@ -26,3 +26,13 @@ def test_delta_filter_and_projection_reach_the_scan(spark, tiny):
 def test_product_check_is_a_join_not_a_literal_list(spark, tiny):
     plan = _plan(quality_jobs.tag_reject_reason(spark, tiny))
     assert "Join" in plan and " IN (" not in plan
+
+
+def test_range_and_overlap_joins_never_pair_all_rows(spark, tiny):
+    from starmart.plans import history_jobs
+
+    for query in (history_jobs.point_in_time_join, history_jobs.city_mismatch_orders,
+                  history_jobs.scd2_integrity_check, quality_jobs.late_arrivals,
+                  history_jobs.fact_sales_versioned):
+        plan = _plan(query(spark, tiny))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, query.__name__

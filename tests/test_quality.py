@@ -116,3 +116,9 @@ def test_batch_counts_of_an_empty_delta(spark):
     empty = _orders(spark, []).withColumn("reject_reason", F.lit(None).cast("string"))
     row = quality.batch_counts(empty).first()
     assert (row.delta_rows, row.clean_rows, row.rejected_rows, row.fact_rows, row.is_empty) == (0, 0, 0, 0, True)
+
+
+def test_null_product_can_be_allowed(spark):
+    rows = [(1, "C1", "A", None, 1, dt.date(2024, 1, 1)), (2, "C1", "A", "P9", 1, dt.date(2024, 1, 1))]
+    tagged = quality.tag_reject_reason(_orders(spark, rows), _catalog(spark, ["P1"]), allow_null_product=True)
+    assert {r.order_id: r.reject_reason for r in tagged.collect()} == {1: None, 2: "unknown_product"}
