@@ -12,7 +12,10 @@ ranked in ranges instead:
 4. sort inside each range and add the offset to the position in the range.
 
 Inputs whose size is bounded by the calendar or another fixed domain may use
-a single ordered window instead (``bounded=True``).
+a single ordered window instead (``bounded=True``). Without that knowledge,
+``limit(n + 1).count()`` proves whether an input has at most ``n`` rows
+(``single_task_rows``); such an input is ranked in one ordered window, and
+anything larger takes the distributed path.
 """
 
 from __future__ import annotations
@@ -30,21 +33,28 @@ def _as_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def dense_keys(
     df: DataFrame,
     order: Sequence[Column | str],
     key_col: str,
     start: int = 0,
-    bounded: bool = False,
+    bounded: bool | None = None,
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``key_col`` = ``start`` + 1-based rank of each row in ``order``.
 
     String columns sort in code-point order and NULLs first unless a Column
     with another ordering is given. The order must be total (unique) for the
-    keys to be repeatable.
+    keys to be repeatable. ``bounded=None`` checks the input size first;
+    ``False`` always takes the distributed path.
     """
     cols = _as_columns(order)
+    if bounded is None:
+        bounded = df.limit(single_task_rows + 1).count() <= single_task_rows
     if bounded:
         return df.withColumn(key_col, F.lit(start).cast("bigint") + F.row_number().over(Window.orderBy(*cols)))
     spark = df.sparkSession

@@ -51,7 +51,7 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if parquet_io.table_exists(spark, path) else None
 
 
-def _extend_dimension(spark, path, candidates, natural, key_col, order=None, extra=None, bounded=False):
+def _extend_dimension(spark, path, candidates, natural, key_col, order=None, extra=None, bounded=None):
     """Append new members of a dimension; returns the stored dimension read back.
 
     ``bounded`` marks a dimension whose size is bounded by a fixed domain

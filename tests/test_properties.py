@@ -19,11 +19,12 @@ SLOW = settings(max_examples=15, deadline=None, suppress_health_check=[HealthChe
                 unique=True, max_size=40))
 def test_dense_keys_rank_in_code_point_order(spark, pairs):
     df = spark.createDataFrame(pairs, "customer_id string, city string")
-    got = [(r.customer_id, r.city) for r in dense_keys(df, ["customer_id", "city"], "k", partitions=3).orderBy("k").collect()]
     expected = sorted(pairs, key=lambda p: (p[0].encode("utf-8"), p[1] is not None, (p[1] or "").encode("utf-8")))
-    assert got == expected
-    keys = [r.k for r in dense_keys(df, ["customer_id", "city"], "k", partitions=3).collect()]
-    assert sorted(keys) == list(range(1, len(pairs) + 1))
+    for bounded in (False, None):
+        keyed = dense_keys(df, ["customer_id", "city"], "k", partitions=3, bounded=bounded)
+        got = [(r.customer_id, r.city) for r in keyed.orderBy("k").collect()]
+        assert got == expected
+        assert sorted(r.k for r in keyed.collect()) == list(range(1, len(pairs) + 1))
 
 
 @SLOW
