@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import quality, star
+from starmart.session import materialize
 from starmart.sources import tables
 
 ORDER_VERSION_COLUMNS = [c for c in tables.ORDER_COLUMNS if c != "source_file"]
@@ -37,6 +38,11 @@ def deduplicated_orders(spark: SparkSession, base_dir: str, arrived_before: str
     return latest_clean(tagged)
 
 
+def shared_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The de-duplicated clean orders, checkpointed for jobs that read them more than once."""
+    return materialize(deduplicated_orders(spark, base_dir))
+
+
 @dataclass
 class StarSchema:
     orders: DataFrame
@@ -61,9 +67,14 @@ def build_star(spark: SparkSession, orders: DataFrame, catalog: DataFrame, hot_s
 
 
 def warehouse(spark: SparkSession, base_dir: str) -> StarSchema:
-    """The star schema over the whole feed."""
+    """The star schema over the whole feed.
+
+    The de-duplicated orders feed three consumers (two dimensions and the
+    fact), so they are checkpointed once instead of re-running the
+    validation and de-duplication shuffle for each.
+    """
     feed = tables.order_feed(spark, base_dir)
-    orders = deduplicated_orders(spark, base_dir)
+    orders = shared_orders(spark, base_dir)
     return build_star(spark, orders, tables.product_catalog(spark, base_dir), hot_source=feed)
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import history, star
-from starmart.plans.common import STAR_SQL, deduplicated_orders, warehouse
+from starmart.plans.common import STAR_SQL, deduplicated_orders, shared_orders, warehouse
+from starmart.session import materialize
 from starmart.sources import tables
 
 log = logging.getLogger("starmart.history")
@@ -116,6 +117,11 @@ def merged_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return _merge(target, snapshot_dedup(spark, base_dir))
 
 
+def shared_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The merged master history, checkpointed for jobs that read it more than once."""
+    return materialize(merged_customer_history(spark, base_dir))
+
+
 def scd2_snapshot_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply every monthly snapshot, in date order, to the legacy versioned dimension.
 
@@ -164,7 +170,7 @@ SCD2_CUSTOMER_HISTORY_SQL = STAR_SQL + ", " + SCD2_CUSTOMER_HISTORY_CTE + "\nSEL
 
 def point_in_time_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each clean order with the customer version valid on its order date."""
-    orders = deduplicated_orders(spark, base_dir)
+    orders = shared_orders(spark, base_dir)
     hist = customer_history_from_orders(orders)
     hot = star.hot_customer_ids(tables.order_feed(spark, base_dir))
     joined = history.as_of_join(
@@ -256,14 +262,14 @@ def _orders_with_master(spark: SparkSession, base_dir: str, with_fact: bool) ->
     version valid on each order date; unmatched orders keep NULL version columns."""
     if with_fact:
         feed = tables.order_feed(spark, base_dir)
-        orders = deduplicated_orders(spark, base_dir)
+        orders = shared_orders(spark, base_dir)
         catalog = tables.product_catalog(spark, base_dir)
         fact = star.fact_sales(orders, star.dim_product(catalog), star.dim_customer(orders), star.dim_date(orders),
                                star.hot_customer_ids(feed), carry=["customer_id", "order_date", "customer_city"])
         facts = fact.select("order_id", "customer_id", "order_date", "customer_city", "revenue")
     else:
         facts = deduplicated_orders(spark, base_dir).select("order_id", "customer_id", "order_date", "customer_city")
-    master = merged_customer_history(spark, base_dir)
+    master = shared_master(spark, base_dir)
     hot = star.hot_customer_ids(tables.order_feed(spark, base_dir))
     return history.as_of_join(
         facts, master, "customer_id", "order_date", ["customer_key", "city", "segment"],
@@ -283,7 +289,7 @@ def city_mismatch_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmatched_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean orders that no master version covers on their order date, and why."""
     m = _orders_with_master(spark, base_dir, with_fact=False).where(F.col("customer_key").isNull())
-    known = merged_customer_history(spark, base_dir).select(F.col("customer_id").alias("_known")).distinct()
+    known = shared_master(spark, base_dir).select(F.col("customer_id").alias("_known")).distinct()
     j = m.join(known, m["customer_id"] == known["_known"], "left")
     return j.select(
         "order_id", "customer_id", "order_date",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import star
 from starmart.operators.keys import dense_keys
-from starmart.plans.common import STAR_SQL, deduplicated_orders, warehouse
+from starmart.plans.common import STAR_SQL, deduplicated_orders, shared_orders, warehouse
 from starmart.sources import tables
 
 MONEY = "decimal(38,2)"
@@ -146,7 +146,7 @@ ORDER BY revenue_rank LIMIT 10"""
 
 def _fact_with_order_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = tables.order_feed(spark, base_dir)
-    orders = deduplicated_orders(spark, base_dir)
+    orders = shared_orders(spark, base_dir)
     catalog = tables.product_catalog(spark, base_dir)
     products = star.dim_product(catalog)
     customers = star.dim_customer(orders)
