@@ -31,6 +31,12 @@ def frequent_values(df: DataFrame, col: str, min_share: float = 0.01) -> list:
     return [v for v in items if v is not None]
 
 
+def frequent_values_by_column(df: DataFrame, cols: Sequence[str], min_share: float = 0.01) -> dict[str, list]:
+    """:func:`frequent_values` for several columns in one pass over ``df``."""
+    row = df.select(*cols).stat.freqItems(list(cols), support=min_share).first()
+    return {c: [v for v in row[i] if v is not None] for i, c in enumerate(cols)}
+
+
 def _key_condition(big: DataFrame, small: DataFrame, keys: Sequence[tuple[str, str]], null_safe: set[str]) -> Column:
     cond = None
     for a, b in keys:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import frequent_values, salted_join
+from starmart.operators.joins import frequent_values, frequent_values_by_column, salted_join
 from starmart.operators.keys import dense_keys
 
 
@@ -83,6 +83,7 @@ def fact_sales(
     dates: DataFrame,
     hot_customers: Sequence[str] = (),
     carry: Sequence[str] = (),
+    hot_products: Sequence[str] = (),
 ) -> DataFrame:
     """One row per order with product, customer and date keys, quantity and revenue.
 
@@ -93,7 +94,10 @@ def fact_sales(
     """
     p = products.select(F.col("product_id").alias("_p_id"), "product_key", "unit_price")
     d = dates.select(F.col("date").alias("_d_date"), "date_key")
-    with_product = orders.join(p, orders["product_id"] == p["_p_id"], "inner")
+    with_product = salted_join(
+        orders, p, keys=[("product_id", "_p_id")], hot_col=("product_id", "_p_id"), hot_values=hot_products,
+        spread_by=["order_id"], how="inner",
+    )
     with_customer = attach_customer_keys(with_product, customers, hot_customers)
     with_date = with_customer.join(F.broadcast(d), with_customer["order_date"] == d["_d_date"], "inner")
     return with_date.select(
@@ -127,3 +131,8 @@ def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
 def hot_customer_ids(orders: DataFrame, min_share: float = 0.01) -> list[str]:
     """Customer ids that may hold at least ``min_share`` of the order rows."""
     return frequent_values(orders, "customer_id", min_share)
+
+
+def hot_keys(orders: DataFrame, min_share: float = 0.01) -> dict[str, list[str]]:
+    """Customer and product ids that may hold at least ``min_share`` of the rows, in one pass."""
+    return frequent_values_by_column(orders, ["customer_id", "product_id"], min_share)

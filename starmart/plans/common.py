@@ -61,8 +61,8 @@ def build_star(spark: SparkSession, orders: DataFrame, catalog: DataFrame, hot_s
     products = star.dim_product(catalog)
     customers = star.dim_customer(orders)
     dates = star.dim_date(orders)
-    hot = star.hot_customer_ids(hot_source) if hot_source is not None else []
-    fact = star.fact_sales(orders, products, customers, dates, hot)
+    hot = star.hot_keys(hot_source) if hot_source is not None else {"customer_id": [], "product_id": []}
+    fact = star.fact_sales(orders, products, customers, dates, hot["customer_id"], hot_products=hot["product_id"])
     return StarSchema(orders, products, customers, dates, fact)
 
 

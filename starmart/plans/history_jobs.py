@@ -264,8 +264,10 @@ def _orders_with_master(spark: SparkSession, base_dir: str, with_fact: bool) ->
         feed = tables.order_feed(spark, base_dir)
         orders = shared_orders(spark, base_dir)
         catalog = tables.product_catalog(spark, base_dir)
+        hot = star.hot_keys(feed)
         fact = star.fact_sales(orders, star.dim_product(catalog), star.dim_customer(orders), star.dim_date(orders),
-                               star.hot_customer_ids(feed), carry=["customer_id", "order_date", "customer_city"])
+                               hot["customer_id"], carry=["customer_id", "order_date", "customer_city"],
+                               hot_products=hot["product_id"])
         facts = fact.select("order_id", "customer_id", "order_date", "customer_city", "revenue")
     else:
         facts = deduplicated_orders(spark, base_dir).select("order_id", "customer_id", "order_date", "customer_city")

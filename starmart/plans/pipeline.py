@@ -134,7 +134,8 @@ def run_incremental(
         if stop_after == "dimensions":
             return report
 
-        fact = star.fact_sales(orders, products, customers, dates, star.hot_customer_ids(tagged))
+        hot = star.hot_keys(tagged)
+        fact = star.fact_sales(orders, products, customers, dates, hot["customer_id"], hot_products=hot["product_id"])
         dated = star.fact_with_date_parts(fact, dates)
         parquet_io.upsert_partitions(spark, dated, f"{root}/fact", "order_id", PARTITIONS)
         report.done.append("fact")

@@ -151,8 +151,10 @@ def _fact_with_order_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     products = star.dim_product(catalog)
     customers = star.dim_customer(orders)
     dates = star.dim_date(orders)
+    hot = star.hot_keys(feed)
     return star.fact_sales(
-        orders, products, customers, dates, star.hot_customer_ids(feed), carry=["customer_id", "order_date"]
+        orders, products, customers, dates, hot["customer_id"], carry=["customer_id", "order_date"],
+        hot_products=hot["product_id"],
     )
 
 
