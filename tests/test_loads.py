@@ -202,3 +202,36 @@ def test_history_over_batches_matches_day_by_day_loop(spark, odd):
     expected = sorted((v[0], c, v[1], v[2], v[3], v[4]) for c, hs in versions.items() for v in hs)
     got = sorted(tuple(r) for r in loads.scd2_history_over_batches(spark, odd).collect())
     assert got == expected
+
+
+def _state(spark, root):
+    from starmart.sources import control_log
+
+    def table(name, drop=()):
+        return _rows(spark.read.parquet(f"{root}/{name}").drop(*drop))
+
+    mark = control_log.read_mark(control_log.read_log(spark, f"{root}/control_log"))
+    return {
+        "fact": table("fact"),
+        "dim_product": table("dim_product"),
+        "dim_customer": table("dim_customer"),
+        "dim_date": table("dim_date"),
+        "quarantine": table("quarantine"),
+        "mark": mark,
+    }
+
+
+@pytest.mark.parametrize("step", ["quarantine", "dimensions", "fact", "mark"])
+def test_stopping_after_any_step_then_rerunning_converges(spark, tiny, step):
+    from starmart.plans import pipeline
+    from starmart.sources import tables
+
+    feed, catalog, seed = (tables.order_feed(spark, tiny), tables.product_catalog(spark, tiny),
+                           tables.load_marks(spark, tiny))
+    clean_root = new_work_dir(spark, "clean")
+    pipeline.run_incremental(spark, feed, catalog, clean_root, seed_log=seed)
+    root = new_work_dir(spark, "interrupted")
+    pipeline.run_incremental(spark, feed, catalog, root, seed_log=seed, stop_after=step)
+    pipeline.run_incremental(spark, feed, catalog, root, seed_log=seed)
+    pipeline.run_incremental(spark, feed, catalog, root, seed_log=seed)
+    assert _state(spark, root) == _state(spark, clean_root)
