@@ -57,10 +57,13 @@ def _extend_dimension(spark, path, candidates, natural, key_col, order=None, ext
     ``bounded`` marks a dimension whose size is bounded by a fixed domain
     (the calendar), which is keyed with a single ordered window."""
     stored = _read(spark, path)
+    start = 0
     if stored is None:
         stored = spark.createDataFrame([], candidates.select(F.lit(0).cast("bigint").alias(key_col), *natural).schema)
+    else:
+        start = max_key(stored, key_col)
     fresh = dense_keys(new_members(candidates, stored, natural), order or list(natural), key_col,
-                       start=max_key(stored, key_col), bounded=bounded)
+                       start=start, bounded=bounded)
     if extra is not None:
         fresh = extra(fresh)
     fresh.write.mode("append").parquet(path)

@@ -127,3 +127,21 @@ def test_integrity_overlaps_without_pairs(spark):
     assert got[("C1", "overlapping_ranges")] == 2
     assert got[("C2", "overlapping_ranges")] == 2
     assert got[("C2", "multiple_current")] == 2
+
+
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_merged_history_is_well_formed_outside_corrupt_customers(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    from starmart.sources import tables
+
+    corrupt = {r.customer_id for r in history.corrupt_keys(tables.customer_versions(spark, base)).collect()}
+    legacy_broken = {r.customer_id for r in history.integrity_violations(tables.customer_versions(spark, base)).collect()}
+    merged = h.scd2_snapshot_merge_job(spark, base)
+    broken = {r.customer_id for r in history.integrity_violations(merged).collect()}
+    assert broken <= corrupt | legacy_broken
+    current = merged.where("is_current").groupBy("customer_id").count().where("count <> 1").collect()
+    assert {r.customer_id for r in current} <= corrupt
+
+
+def test_derived_history_breaks_no_rule(spark, odd):
+    assert h.scd2_customer_history(spark, odd).transform(history.integrity_violations).count() == 0
