@@ -96,7 +96,12 @@ def upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_into(spark: SparkSession, path: str, stored_rows: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Create the stored table when missing, upsert the batch and write the result back."""
+    """Create the stored table when missing, upsert the batch and write the result back.
+
+    An unpartitioned table is rewritten as a whole; large tables should be
+    partitioned and upserted with :func:`parquet_io.upsert_partitions`,
+    which rewrites only the partitions a batch touches.
+    """
     from starmart.operators import incremental
 
     if stored_rows is not None and not parquet_io.table_exists(spark, path):
