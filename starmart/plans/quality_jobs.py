@@ -287,3 +287,43 @@ def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 QUARANTINE_SUMMARY_SQL = WITH_TAGGED + """SELECT source_file, reject_reason, count(*) AS rejected_rows,
        count(DISTINCT order_id) AS orders, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
 FROM tagged WHERE reject_reason IS NOT NULL GROUP BY 1, 2"""
+
+
+def late_fact_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean corrections that incremental loads skip: clean deliveries arriving after
+    a completed run had passed their order id, whose values differ from every
+    earlier clean delivery of the order (exact re-deliveries are left out).
+
+    These are the edits a mark-based load never applies; the list tells an
+    operator which stored facts are stale and which run passed them by.
+    """
+    version = ["customer_id", "customer_city", "product_id", "quantity", "order_date"]
+    clean = quality.clean_rows(tagged_feed(spark, base_dir)).where(F.col("order_id").isNotNull())
+    late = incremental.late_deliveries(clean, tables.load_marks(spark, base_dir)).select(
+        "order_id", "ingested_at", "passed_by")
+    skipped = clean.join(late, ["order_id", "ingested_at"]).select(
+        "order_id", "ingested_at", "passed_by", *version).distinct()
+    earlier = clean.select(*[F.col(c).alias(f"_e_{c}") for c in ["order_id", "ingested_at", *version]])
+    cond = (skipped["order_id"] == earlier["_e_order_id"]) & (earlier["_e_ingested_at"] < skipped["ingested_at"])
+    for c in version:
+        cond = cond & skipped[c].eqNullSafe(earlier[f"_e_{c}"])
+    return skipped.join(earlier, cond, "left_anti")
+
+
+LATE_FACT_CORRECTIONS_SQL = WITH_TAGGED + """, clean AS (SELECT * FROM tagged WHERE reject_reason IS NULL AND order_id IS NOT NULL),
+runs AS (SELECT DISTINCT run_id, mark, finished_at FROM load_marks
+         WHERE source = 'order_feed' AND status = 'completed' AND mark IS NOT NULL AND finished_at IS NOT NULL),
+late AS (SELECT order_id, ingested_at, passed_by FROM (
+           SELECT c.order_id, c.ingested_at, r.run_id AS passed_by,
+                  row_number() OVER (PARTITION BY c.order_id, c.ingested_at ORDER BY r.finished_at, r.run_id) AS rn
+           FROM clean c JOIN runs r ON r.finished_at < c.ingested_at AND r.mark >= c.order_id)
+         WHERE rn = 1)
+SELECT DISTINCT c.order_id, c.ingested_at, l.passed_by, c.customer_id, c.customer_city, c.product_id, c.quantity,
+       c.order_date
+FROM clean c JOIN late l ON l.order_id = c.order_id AND l.ingested_at = c.ingested_at
+WHERE NOT EXISTS (SELECT 1 FROM clean e WHERE e.order_id = c.order_id AND e.ingested_at < c.ingested_at
+                  AND e.customer_id IS NOT DISTINCT FROM c.customer_id
+                  AND e.customer_city IS NOT DISTINCT FROM c.customer_city
+                  AND e.product_id IS NOT DISTINCT FROM c.product_id
+                  AND e.quantity IS NOT DISTINCT FROM c.quantity
+                  AND e.order_date IS NOT DISTINCT FROM c.order_date)"""

@@ -32,6 +32,8 @@ CASES = [
     (q.batch_counts, q.BATCH_COUNTS_SQL),
     (q.watermark_state, q.WATERMARK_STATE_SQL),
     (q.late_arrivals, q.LATE_ARRIVALS_SQL),
+    (q.quarantine_summary, q.QUARANTINE_SUMMARY_SQL),
+    (q.late_fact_corrections, q.LATE_FACT_CORRECTIONS_SQL),
 ]
 
 
