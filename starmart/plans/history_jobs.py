@@ -412,3 +412,30 @@ def scd2_late_observation_rebuild(spark: SparkSession, base_dir: str) -> DataFra
         "order_id", "customer_id", "order_date", "old_customer_key",
         F.col("customer_key").alias("new_customer_key"), F.col("city").alias("master_city"),
     )
+
+
+def scd2_city_segment_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every monthly snapshot applied in date order with both city and segment tracked:
+    a change to either starts a new version, so segment moves are kept as history too."""
+    target = tables.customer_versions(spark, base_dir)
+    snaps = snapshot_dedup(spark, base_dir).select("snapshot_date", "customer_id", "city", "segment")
+    return history.merge_snapshots(target, snaps, tracked=("city", "segment"), carried=()).select(
+        *history.VERSION_COLUMNS)
+
+
+SCD2_CITY_SEGMENT_HISTORY_SQL = (
+    "WITH "
+    + MASTER_CTE.replace(
+        "SELECT customer_id, city, CAST(NULL AS VARCHAR) AS segment, CAST(NULL AS DATE) AS d, 0 AS stage",
+        "SELECT customer_id, city, segment, CAST(NULL AS DATE) AS d, 0 AS stage",
+    )
+    .replace(
+        "SELECT *, lag(stage) OVER w AS prev_stage, lag(city) OVER w AS prev_city",
+        "SELECT *, lag(stage) OVER w AS prev_stage, lag(city) OVER w AS prev_city, lag(segment) OVER w AS prev_segment",
+    )
+    .replace(
+        "(prev_stage IS NULL OR prev_city IS DISTINCT FROM city)",
+        "(prev_stage IS NULL OR prev_city IS DISTINCT FROM city OR prev_segment IS DISTINCT FROM segment)",
+    )
+    + "\nSELECT * FROM master"
+)

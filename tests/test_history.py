@@ -22,6 +22,9 @@ CASES = [
     (h.scd2_integrity_check, h.SCD2_INTEGRITY_CHECK_SQL),
     (h.dimension_as_of, h.DIMENSION_AS_OF_SQL),
     (h.product_price_history, h.PRODUCT_PRICE_HISTORY_SQL),
+    (h.scd2_snapshot_merge_job, h.SCD2_SNAPSHOT_MERGE_JOB_SQL),
+    (h.customer_moves, h.CUSTOMER_MOVES_SQL),
+    (h.scd2_city_segment_history, h.SCD2_CITY_SEGMENT_HISTORY_SQL),
 ]
 
 
