@@ -34,12 +34,20 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], files_per_partition: int = 1) -> DataFrame:
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    partition_cols: Sequence[str],
+    files_per_partition: int = 1,
+    sort_by: Sequence[str] = (),
+) -> DataFrame:
     """Replace the table at ``path`` with ``df`` partitioned by ``partition_cols``.
 
     Rows are clustered by partition before the write, so each partition is
     written by one task instead of by every task. ``files_per_partition`` > 1
     spreads every partition over that many tasks (and files) instead.
+    ``sort_by`` orders rows inside each file, which keeps Parquet's min/max
+    statistics tight so range filters on those columns skip row groups.
     """
     cols = list(partition_cols)
     if files_per_partition > 1:
@@ -47,6 +55,8 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], f
         clustered = df.repartition(files_per_partition, spread)
     else:
         clustered = df.repartition(*cols)
+    if sort_by:
+        clustered = clustered.sortWithinPartitions(*cols, *sort_by)
     (
         clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -191,18 +201,24 @@ def upsert_partitions(
     """
     cols = list(partition_cols)
     if not table_exists(spark, path):
-        write_partitioned(batch, path, cols)
+        write_partitioned(batch, path, cols, sort_by=[key])
         return []
     stored = spark.read.parquet(path)
+    bounds = batch.agg(F.min(key), F.max(key)).first()
+    if bounds[0] is None:
+        return []
+    # Rows are written sorted by key, so this range filter lets the reader skip
+    # row groups that cannot hold a batch key.
+    in_range = F.col(key).between(F.lit(bounds[0]), F.lit(bounds[1]))
     if newer_than is not None:
-        current = stored.select(F.col(key).alias("_cur_key"), F.col(newer_than).alias("_cur_ts"))
+        current = stored.where(in_range).select(F.col(key).alias("_cur_key"), F.col(newer_than).alias("_cur_ts"))
         batch = (
             batch.join(current, batch[key] == current["_cur_key"], "left")
             .where(F.col("_cur_ts").isNull() | (F.col(newer_than) > F.col("_cur_ts")))
             .drop("_cur_key", "_cur_ts")
         )
     keys = batch.select(key).distinct()
-    holders = stored.join(keys, key, "left_semi").select(*cols)
+    holders = stored.where(in_range).join(keys, key, "left_semi").select(*cols)
     touched = [tuple(r) for r in batch.select(*cols).unionByName(holders).distinct().collect()]
     in_touched = _partition_filter(cols, touched)
     kept = stored.where(in_touched).join(keys, key, "left_anti")
@@ -210,6 +226,7 @@ def upsert_partitions(
     present = {tuple(r) for r in result.select(*cols).distinct().collect()}
     (
         result.repartition(*cols)
+        .sortWithinPartitions(*cols, key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
