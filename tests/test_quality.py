@@ -124,3 +124,14 @@ def test_null_product_can_be_allowed(spark):
     rows = [(1, "C1", "A", None, 1, dt.date(2024, 1, 1)), (2, "C1", "A", "P9", 1, dt.date(2024, 1, 1))]
     tagged = quality.tag_reject_reason(_orders(spark, rows), _catalog(spark, ["P1"]), allow_null_product=True)
     assert {r.order_id: r.reject_reason for r in tagged.collect()} == {1: None, 2: "unknown_product"}
+
+
+def test_late_corrections_are_late_and_new(spark, odd):
+    got = q.late_fact_corrections(spark, odd)
+    late = q.late_arrivals(spark, odd).select("order_id", "ingested_at", "passed_by")
+    assert got.join(late, ["order_id", "ingested_at", "passed_by"], "left_anti").count() == 0
+    version = ["customer_id", "customer_city", "product_id", "quantity", "order_date"]
+    clean = q.clean_rows(spark, odd).select("order_id", F.col("ingested_at").alias("_at"), *version)
+    cond = [got[c].eqNullSafe(clean[c]) for c in ["order_id", *version]]
+    repeats = got.join(clean, [*cond, clean["_at"] < got["ingested_at"]], "left_semi")
+    assert got.count() > 0 and repeats.count() == 0
