@@ -128,8 +128,12 @@ def duplicate_groups(documents: DataFrame, **options) -> DataFrame:
     Exactly one row of a group is kept, also where rows or ids repeat. NULL ids count as the smallest.
     """
     named = staged(name_texts(documents, **options), "text-names")
-    best = named.groupBy("n_blocks", "name").agg(
-        F.max(F.struct("doc_id", "row")).alias("best"), F.count("*").alias("group_size")
+    # Settled first, the groups let Spark split the rows of a very large one when it joins them.
+    best = staged(
+        named.groupBy("n_blocks", "name").agg(
+            F.max(F.struct("doc_id", "row")).alias("best"), F.count("*").alias("group_size")
+        ),
+        "text-groups",
     )
     return named.join(best, ["n_blocks", "name"]).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
