@@ -96,11 +96,15 @@ def _entries(folded: str) -> set[str]:
     return stems | {f" {w} " for w in words if len(w) > 2}
 
 
+def _longest_words(folded: str) -> tuple[str, ...]:
+    return tuple(sorted(set(folded.split()), key=lambda w: (-len(w), w))[:3])
+
+
 def fit(texts: list[str], toxic: np.ndarray) -> Lexicon:
     """Learn a lexicon from folded texts. Without toxic examples nothing scores above zero."""
     held = np.arange(len(texts)) % CALIBRATION_SHARE == 0
-    # Copies of one text would make each of its words look typical: texts with the same longest word count once.
-    rows = {(max(texts[i].split(), key=lambda w: (len(w), w), default=""), toxic[i]): i for i in np.flatnonzero(~held)}
+    # Copies of one text would make each of its words look typical: texts with the same longest words count once.
+    rows = {(_longest_words(texts[i]), toxic[i]): i for i in np.flatnonzero(~held)}
     bad, good = ([texts[i] for (_, y), i in rows.items() if y == side] for side in (True, False))
     seen = Counter(e for text in bad for e in _entries(text))
     least = max(LEAST_DOCUMENTS, LEAST_SHARE * len(bad))
