@@ -12,6 +12,7 @@ from starmart.functions.expressions import (
     strict_decimal,
     strict_integer,
     utc_date,
+    utc_midnight,
 )
 
 __all__ = [
@@ -25,4 +26,5 @@ __all__ = [
     "strict_decimal",
     "strict_integer",
     "utc_date",
+    "utc_midnight",
 ]

@@ -14,15 +14,15 @@ from pyspark.sql.types import DataType
 
 MICROS_PER_DAY = 86_400_000_000
 
-# A comma separates fields when an even number of double quotes precedes it.
-# Java regexes only look ahead without bound, so the split runs on the reversed
-# line, where "precedes" becomes "follows".
-_SEPARATOR_IN_REVERSED = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED_FIELD = '^"(?:[^"]|"")*"$'
-_UNQUOTED_FIELD = '^[^"]*$'
-_ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_SIGNED_DIGITS = "^[+-]?[0-9]+$"
-_MONEY = "^-?[0-9]+([.][0-9]{1,2})?$"
+# Possessive quantifiers keep nothing to fall back to, so a field of any length
+# is matched in one forward pass. \z is the very end; $ would also match before a
+# final line terminator.
+_FIELD_AFTER_COMMA = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+_QUOTED_FIELD = r'^"(?:[^"]++|"")*+"\z'
+_UNQUOTED_FIELD = r'^[^"]*+\z'
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+_MONEY = r"^-?[0-9]+([.][0-9]{1,2})?\z"
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -31,6 +31,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def utc_midnight(day: str) -> Column:
+    """The start of a day written yyyy-mm-dd in UTC, whatever the session time zone."""
+    return F.timestamp_micros(F.unix_date(F.lit(day).cast("date")).cast("bigint") * F.lit(MICROS_PER_DAY))
+
+
 def blank_after_space_trim(c: Column | str) -> Column:
     """True when the value is NULL or empty once leading and trailing U+0020 are removed.
 
@@ -44,7 +49,7 @@ def blank_after_space_trim(c: Column | str) -> Column:
 def blank_after_whitespace_trim(c: Column | str) -> Column:
     """True for a non-NULL string made only of spaces, tabs, CR and LF (or empty)."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.rlike("^[ \t\r\n]*$")
+    return c.rlike("^[ \t\r\n]*+\\z")
 
 
 def null_safe_join_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
@@ -62,8 +67,7 @@ def csv_fields(line: Column) -> Column:
     Fields are returned raw (quotes still on). Quote state toggles at every
     double quote, so a doubled quote inside a quoted field keeps the state.
     """
-    parts = F.split(F.reverse(line), _SEPARATOR_IN_REVERSED, -1)
-    return F.reverse(F.transform(parts, lambda p: F.reverse(p)))
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), F.lit(1))
 
 
 def csv_field_well_formed(field: Column) -> Column:
@@ -73,7 +77,7 @@ def csv_field_well_formed(field: Column) -> Column:
 
 def csv_field_value(field: Column) -> Column:
     """Text of a well-formed raw field; an empty value is NULL."""
-    inner = F.regexp_replace(F.regexp_replace(field, '^"|"$', ""), '""', '"')
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     value = F.when(field.startswith('"'), inner).otherwise(field)
     return F.when(value == F.lit(""), F.lit(None).cast("string")).otherwise(value)
 

@@ -4,11 +4,12 @@ A few customers and products carry most orders. In a shuffle join every row
 of one key lands in one task, so a key with a third of the rows would make one
 task do a third of the work. The hot values are found with Spark's frequent
 items sketch (one pass over a single column; at most ``1 / share`` values come
-back). Rows of the large side with a hot value are spread over ``salts``
-sub-keys by a hash of columns that differ between their rows; the matching
-rows of the other side are repeated once per sub-key, which costs
-``salts`` × (rows of the hot keys) — bounded by the number of hot values,
-not by the data.
+back). By default a value is hot if it holds more than half the rows of an
+average shuffle partition, and is spread over as many sub-keys as there are
+partitions, so no value fills a task. Rows of the large side are spread by a
+hash of columns that differ between them; the matching rows of the other side
+are repeated once per sub-key, which is bounded by the number of hot values and
+partitions, not by the data.
 """
 
 from __future__ import annotations
@@ -19,21 +20,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+#: The frequent-items sketch finds no smaller shares.
+LEAST_SHARE = 1e-4
 
 
-def frequent_values(df: DataFrame, col: str, min_share: float = 0.01) -> list:
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_share(df: DataFrame) -> float:
+    """The share of all rows from which on one value weighs on a shuffle partition."""
+    return max(0.5 / _partitions(df), LEAST_SHARE)
+
+
+def frequent_values(df: DataFrame, col: str, min_share: float | None = None) -> list:
     """Values of ``col`` that may hold at least ``min_share`` of the rows.
 
     The sketch may return a few false positives and never misses a value above
     the share; NULL is left out.
     """
-    items = df.select(col).stat.freqItems([col], support=min_share).first()[0]
+    items = df.select(col).stat.freqItems([col], support=min_share or hot_share(df)).first()[0]
     return [v for v in items if v is not None]
 
 
-def frequent_values_by_column(df: DataFrame, cols: Sequence[str], min_share: float = 0.01) -> dict[str, list]:
+def frequent_values_by_column(df: DataFrame, cols: Sequence[str], min_share: float | None = None) -> dict[str, list]:
     """:func:`frequent_values` for several columns in one pass over ``df``."""
-    row = df.select(*cols).stat.freqItems(list(cols), support=min_share).first()
+    row = df.select(*cols).stat.freqItems(list(cols), support=min_share or hot_share(df)).first()
     return {c: [v for v in row[i] if v is not None] for i, c in enumerate(cols)}
 
 
@@ -53,7 +65,7 @@ def salted_join(
     hot_values: Sequence,
     spread_by: Sequence[str],
     how: str = "inner",
-    salts: int = 16,
+    salts: int | None = None,
     null_safe: Sequence[str] = (),
     extra: Column | None = None,
 ) -> DataFrame:
@@ -64,7 +76,7 @@ def salted_join(
     choice is repeatable when a task is retried. ``extra`` adds a non-equi
     condition (for range joins). Without hot values this is a plain join.
     """
-    ns = set(null_safe)
+    ns, salts = set(null_safe), salts or _partitions(big)
     if not hot_values:
         cond = _key_condition(big, small, keys, ns)
         return big.join(small, cond if extra is None else cond & extra, how)

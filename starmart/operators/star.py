@@ -23,10 +23,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, ) -> Dat
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def latest_products(catalog: DataFrame) -> DataFrame:
+    """Name, category and price of each product id from its latest catalog record."""
+    latest = latest_per_key(catalog.where(F.col("product_id").isNotNull()), ["product_id"], [F.col("updated_at").desc()])
+    return latest.select("product_id", "product_name", "category", "unit_price")
+
+
 def dim_product(catalog: DataFrame) -> DataFrame:
     """One row per product id from its latest catalog record, keyed by product id."""
-    latest = latest_per_key(catalog, ["product_id"], [F.col("updated_at").desc()])
-    keyed = dense_keys(latest.where(F.col("product_id").isNotNull()), ["product_id"], "product_key")
+    keyed = dense_keys(latest_products(catalog), ["product_id"], "product_key")
     return keyed.select("product_key", "product_id", "product_name", "category", "unit_price")
 
 
@@ -119,20 +124,23 @@ def fact_with_date_parts(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per category, largest first (NULL totals last), ties by category."""
-    p = products.select("product_key", "category")
+    return category_totals(fact.join(products.select("product_key", "category"), "product_key"))
+
+
+def category_totals(sales: DataFrame) -> DataFrame:
+    """Summed ``revenue`` of rows that carry their category, largest first."""
     return (
-        fact.join(p, "product_key")
-        .groupBy("category")
+        sales.groupBy("category")
         .agg(F.sum("revenue").alias("total_revenue"))
         .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("category").asc_nulls_first())
     )
 
 
-def hot_customer_ids(orders: DataFrame, min_share: float = 0.01) -> list[str]:
+def hot_customer_ids(orders: DataFrame, min_share: float | None = None) -> list[str]:
     """Customer ids that may hold at least ``min_share`` of the order rows."""
     return frequent_values(orders, "customer_id", min_share)
 
 
-def hot_keys(orders: DataFrame, min_share: float = 0.01) -> dict[str, list[str]]:
+def hot_keys(orders: DataFrame, min_share: float | None = None) -> dict[str, list[str]]:
     """Customer and product ids that may hold at least ``min_share`` of the rows, in one pass."""
     return frequent_values_by_column(orders, ["customer_id", "product_id"], min_share)

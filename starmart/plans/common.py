@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import utc_midnight
 from starmart.operators import quality, star
 from starmart.session import materialize
 from starmart.sources import tables
@@ -29,15 +30,25 @@ def latest_clean(tagged: DataFrame) -> DataFrame:
 
 def deduplicated_orders(spark: SparkSession, base_dir: str, arrived_before: str | None = None,
                         arrived_from: str | None = None) -> DataFrame:
-    """Latest clean delivery per order, optionally over an arrival window [from, before)."""
+    """Latest clean delivery per order, optionally of the UTC arrival days [from, before)."""
     tagged = tagged_feed(spark, base_dir)
     if arrived_from is not None:
-        tagged = tagged.where(F.col("ingested_at") >= F.to_timestamp(F.lit(arrived_from)))
+        tagged = tagged.where(F.col("ingested_at") >= utc_midnight(arrived_from))
     if arrived_before is not None:
-        tagged = tagged.where(F.col("ingested_at") < F.to_timestamp(F.lit(arrived_before)))
+        tagged = tagged.where(F.col("ingested_at") < utc_midnight(arrived_before))
     return latest_clean(tagged)
 
 
+def priced_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The de-duplicated clean orders with their product's latest name, category and price, and their revenue.
+
+    Same rows and revenue as the sales fact, without the keys that reports do not need.
+    """
+    products = star.latest_products(tables.product_catalog(spark, base_dir))
+    orders = deduplicated_orders(spark, base_dir).join(products, "product_id")
+    return orders.withColumn("revenue", F.col("quantity") * F.col("unit_price"))
+
+
 def shared_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """The de-duplicated clean orders, checkpointed for jobs that read them more than once."""
     return materialize(deduplicated_orders(spark, base_dir))

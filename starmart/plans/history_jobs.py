@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import history, star
-from starmart.plans.common import STAR_SQL, deduplicated_orders, shared_orders, warehouse
+from starmart.plans.common import STAR_SQL, deduplicated_orders, priced_orders, shared_orders, warehouse
 from starmart.session import materialize
 from starmart.sources import tables
 
@@ -257,21 +257,18 @@ SELECT product_id, updated_at AS valid_from,
 FROM m WHERE start"""
 
 
-def _orders_with_master(spark: SparkSession, base_dir: str, with_fact: bool) -> DataFrame:
-    """Clean orders (optionally with their fact revenue) joined to the merged master
+def _orders_with_master(
+    spark: SparkSession, base_dir: str, with_revenue: bool, master: DataFrame | None = None
+) -> DataFrame:
+    """Clean orders (optionally with their revenue) joined to the merged master
     version valid on each order date; unmatched orders keep NULL version columns."""
-    if with_fact:
-        feed = tables.order_feed(spark, base_dir)
-        orders = shared_orders(spark, base_dir)
-        catalog = tables.product_catalog(spark, base_dir)
-        hot = star.hot_keys(feed)
-        fact = star.fact_sales(orders, star.dim_product(catalog), star.dim_customer(orders), star.dim_date(orders),
-                               hot["customer_id"], carry=["customer_id", "order_date", "customer_city"],
-                               hot_products=hot["product_id"])
-        facts = fact.select("order_id", "customer_id", "order_date", "customer_city", "revenue")
+    columns = ["order_id", "customer_id", "order_date", "customer_city"]
+    if with_revenue:
+        facts = priced_orders(spark, base_dir).select(*columns, "revenue")
     else:
-        facts = deduplicated_orders(spark, base_dir).select("order_id", "customer_id", "order_date", "customer_city")
-    master = shared_master(spark, base_dir)
+        facts = deduplicated_orders(spark, base_dir).select(*columns)
+    if master is None:
+        master = shared_master(spark, base_dir)
     hot = star.hot_customer_ids(tables.order_feed(spark, base_dir))
     return history.as_of_join(
         facts, master, "customer_id", "order_date", ["customer_key", "city", "segment"],
@@ -281,7 +278,7 @@ def _orders_with_master(spark: SparkSession, base_dir: str, with_fact: bool) ->
 
 def city_mismatch_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean orders whose stated city differs from the master's city on the order date."""
-    m = _orders_with_master(spark, base_dir, with_fact=False)
+    m = _orders_with_master(spark, base_dir, with_revenue=False)
     return m.where(F.col("customer_key").isNotNull() & ~F.col("customer_city").eqNullSafe(F.col("city"))).select(
         "order_id", "customer_id", "order_date", F.col("customer_city").alias("order_city"),
         F.col("city").alias("master_city"),
@@ -290,8 +287,9 @@ def city_mismatch_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unmatched_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean orders that no master version covers on their order date, and why."""
-    m = _orders_with_master(spark, base_dir, with_fact=False).where(F.col("customer_key").isNull())
-    known = shared_master(spark, base_dir).select(F.col("customer_id").alias("_known")).distinct()
+    master = shared_master(spark, base_dir)
+    m = _orders_with_master(spark, base_dir, False, master).where(F.col("customer_key").isNull())
+    known = master.select(F.col("customer_id").alias("_known")).distinct()
     j = m.join(known, m["customer_id"] == known["_known"], "left")
     return j.select(
         "order_id", "customer_id", "order_date",
@@ -301,13 +299,13 @@ def unmatched_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_by_city_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per city as the master recorded it on each order's date (NULL: no match)."""
-    m = _orders_with_master(spark, base_dir, with_fact=True)
+    m = _orders_with_master(spark, base_dir, with_revenue=True)
     return m.groupBy("city").agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue"))
 
 
 def revenue_by_segment_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per customer segment valid at each order's date (NULL: no match)."""
-    m = _orders_with_master(spark, base_dir, with_fact=True)
+    m = _orders_with_master(spark, base_dir, with_revenue=True)
     return m.groupBy("segment").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("customer_id").alias("customers"),

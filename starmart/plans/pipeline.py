@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 from starmart.operators import incremental, quality, star
 from starmart.operators.keys import dense_keys, max_key, new_members
 from starmart.plans.common import latest_clean
+from starmart.session import materialize
 from starmart.sources import control_log, parquet_io
 
 log = logging.getLogger("starmart.pipeline")
 
 PARTITIONS = ["year", "month"]
+PRODUCT_ATTRIBUTES = ["product_name", "category", "unit_price"]
 STEPS = ("quarantine", "dimensions", "fact", "mark", "compact")
 
 
@@ -51,7 +53,7 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if parquet_io.table_exists(spark, path) else None
 
 
-def _extend_dimension(spark, path, candidates, natural, key_col, order=None, extra=None, bounded=None):
+def _extend_dimension(spark, path, candidates, natural, key_col, order=None, extra=None, bounded=False):
     """Append new members of a dimension; returns the stored dimension read back.
 
     ``bounded`` marks a dimension whose size is bounded by a fixed domain
@@ -71,13 +73,22 @@ def _extend_dimension(spark, path, candidates, natural, key_col, order=None, ext
 
 
 def store_dimensions(spark: SparkSession, root: str, orders: DataFrame, catalog: DataFrame):
-    """Append new products, (customer, city) pairs and dates; return the three stored dimensions."""
-    latest = star.dim_product(catalog)
+    """Append new products, (customer, city) pairs and dates; return the three dimensions.
+
+    Products keep their stored keys and carry the catalog's latest attributes,
+    so a changed price counts from this run on.
+    """
+    latest = star.latest_products(catalog)
     products = _extend_dimension(
         spark, f"{root}/dim_product", latest.select("product_id"), ["product_id"], "product_key",
-        extra=lambda fresh: fresh.join(latest.drop("product_key"), "product_id").select(
+        extra=lambda fresh: fresh.join(latest, "product_id").select(
             "product_key", "product_id", "product_name", "category", "unit_price"),
     )
+    stored = products.select("product_key", "product_id", *[F.col(c).alias(f"_{c}") for c in PRODUCT_ATTRIBUTES])
+    known = F.col("_listed").isNotNull()
+    products = stored.join(latest.withColumn("_listed", F.lit(True)), "product_id", "left").select(
+        "product_key", "product_id", *[F.when(known, F.col(c)).otherwise(F.col(f"_{c}")).alias(c) for c in PRODUCT_ATTRIBUTES]
+    )
     customers = _extend_dimension(
         spark, f"{root}/dim_customer", orders.select("customer_id", F.col("customer_city").alias("city")),
         ["customer_id", "city"], "customer_key",
@@ -121,17 +132,18 @@ def run_incremental(
         counts = quality.batch_counts(tagged).first()
         report.delta_rows, report.clean_rows, report.rejected_rows = (
             counts["delta_rows"], counts["clean_rows"], counts["rejected_rows"])
+        # Rows without an order id lie above no mark, so they are kept even when nothing else is new.
+        rejected_nulls = quality.rejected_rows(quality.tag_reject_reason(feed.where(F.col("order_id").isNull()), catalog))
+        parquet_io.append_new_rows(spark, quality.rejected_rows(tagged).unionByName(rejected_nulls), f"{root}/quarantine")
+        report.done.append("quarantine")
         if counts["is_empty"]:
             report.stopped_early = True
             report.new_mark = mark
             return report
-        rejected_nulls = quality.rejected_rows(quality.tag_reject_reason(feed.where(F.col("order_id").isNull()), catalog))
-        parquet_io.append_new_rows(spark, quality.rejected_rows(tagged).unionByName(rejected_nulls), f"{root}/quarantine")
-        report.done.append("quarantine")
         if stop_after == "quarantine":
             return report
 
-        orders = latest_clean(tagged)
+        orders = materialize(latest_clean(tagged))
         products, customers, dates = store_dimensions(spark, root, orders, catalog)
         report.done.append("dimensions")
         if stop_after == "dimensions":

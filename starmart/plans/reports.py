@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators import star
 from starmart.operators.keys import dense_keys
-from starmart.plans.common import STAR_SQL, deduplicated_orders, shared_orders, warehouse
+from starmart.plans.common import STAR_SQL, deduplicated_orders, priced_orders, warehouse
+from starmart.session import materialize
 from starmart.sources import tables
 
 MONEY = "decimal(38,2)"
 
 
+def _month() -> list[Column]:
+    return [F.year("order_date").alias("year"), F.month("order_date").alias("month")]
+
+
 def batch_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest clean delivery of every order id: the warehouse's input orders."""
     return deduplicated_orders(spark, base_dir)
@@ -71,8 +76,7 @@ FACT_WITH_DATE_PARTS_SQL = (
 
 def revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total revenue per product category, largest first: the headline report."""
-    w = warehouse(spark, base_dir)
-    return star.revenue_by_category(w.fact, w.dim_product).select(
+    return star.category_totals(priced_orders(spark, base_dir)).select(
         "category", F.col("total_revenue").cast(MONEY).alias("total_revenue")
     )
 
@@ -83,9 +87,7 @@ GROUP BY p.category ORDER BY total_revenue DESC NULLS LAST, p.category NULLS FIR
 
 
 def revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = warehouse(spark, base_dir)
-    dated = star.fact_with_date_parts(w.fact, w.dim_date)
-    return dated.groupBy("year", "month").agg(
+    return priced_orders(spark, base_dir).groupBy(*_month()).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("revenue").cast(MONEY).alias("revenue"),
@@ -98,12 +100,8 @@ FROM fact_dated GROUP BY year, month"""
 
 
 def revenue_by_category_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = warehouse(spark, base_dir)
-    dated = star.fact_with_date_parts(w.fact, w.dim_date)
-    return (
-        dated.join(w.dim_product.select("product_key", "category"), "product_key")
-        .groupBy("category", "year", "month")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue"))
+    return priced_orders(spark, base_dir).groupBy("category", *_month()).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue")
     )
 
 
@@ -115,12 +113,11 @@ GROUP BY p.category, f.year, f.month"""
 
 def top_products_by_revenue(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` products by revenue (ties by product id); all-NULL revenue left out."""
-    w = warehouse(spark, base_dir)
     per_product = (
-        w.fact.groupBy("product_key")
+        priced_orders(spark, base_dir)
+        .groupBy("product_id", "product_name", "category")
         .agg(F.sum("revenue").cast(MONEY).alias("total_revenue"), F.count(F.lit(1)).alias("orders"))
         .where(F.col("total_revenue").isNotNull())
-        .join(w.dim_product.select("product_key", "product_id", "product_name", "category"), "product_key")
     )
     order = [F.col("total_revenue").desc(), F.col("product_id").asc()]
     best = per_product.orderBy(*order).limit(top)
@@ -144,23 +141,8 @@ FROM (SELECT p.product_id, p.product_name, p.category,
 ORDER BY revenue_rank LIMIT 10"""
 
 
-def _fact_with_order_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    feed = tables.order_feed(spark, base_dir)
-    orders = shared_orders(spark, base_dir)
-    catalog = tables.product_catalog(spark, base_dir)
-    products = star.dim_product(catalog)
-    customers = star.dim_customer(orders)
-    dates = star.dim_date(orders)
-    hot = star.hot_keys(feed)
-    return star.fact_sales(
-        orders, products, customers, dates, hot["customer_id"], carry=["customer_id", "order_date"],
-        hot_products=hot["product_id"],
-    )
-
-
 def daily_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = _fact_with_order_columns(spark, base_dir)
-    return fact.groupBy("order_date").agg(
+    return priced_orders(spark, base_dir).groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("revenue").cast(MONEY).alias("revenue"),
@@ -174,8 +156,7 @@ FROM fact GROUP BY order_date"""
 
 
 def customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = _fact_with_order_columns(spark, base_dir)
-    return fact.groupBy("customer_id").agg(
+    return priced_orders(spark, base_dir).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("revenue").cast(MONEY).alias("revenue"),
@@ -251,8 +232,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str, rsd:
 
 def approx_order_revenue_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile of order revenue per category (rank error 1/accuracy)."""
-    w = warehouse(spark, base_dir)
-    priced = w.fact.where(F.col("revenue").isNotNull()).join(w.dim_product.select("product_key", "category"), "product_key")
+    priced = priced_orders(spark, base_dir).where(F.col("revenue").isNotNull())
     q = F.percentile_approx("revenue", [0.5, 0.9, 0.99], accuracy)
     return (
         priced.groupBy("category")
@@ -274,9 +254,8 @@ def approx_top_products(spark: SparkSession, base_dir: str, min_share: float = 0
     per product and partition; the result is exact, which is within any
     tolerance an estimate would be held to.
     """
-    orders = deduplicated_orders(spark, base_dir)
-    counts = orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = orders.count()
+    counts = materialize(deduplicated_orders(spark, base_dir).groupBy("product_id").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     return counts.where(F.col("n") >= F.lit(min_share * total)).select(
         "product_id", F.col("n").cast("double").alias("estimated_orders")
     )

@@ -1,14 +1,12 @@
 """Where jobs keep materialised intermediates and the tables they write.
 
 Everything lives under the session's checkpoint folder (``spark.checkpoint.dir``),
-which on a cluster is a shared file system every executor can reach. The folder
-is only chosen here when the session has none and runs in local mode, so that
-single-machine use works without extra configuration.
+which on a cluster is a shared file system every executor can reach. A session
+without one uses a folder in its warehouse, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,10 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

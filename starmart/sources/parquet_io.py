@@ -43,18 +43,18 @@ def write_partitioned(
 ) -> DataFrame:
     """Replace the table at ``path`` with ``df`` partitioned by ``partition_cols``.
 
-    Rows are clustered by partition before the write, so each partition is
-    written by one task instead of by every task. ``files_per_partition`` > 1
-    spreads every partition over that many tasks (and files) instead.
+    Rows are clustered by partition before the write, so a partition is not
+    written by every task; adaptive execution splits a large one over several.
+    ``files_per_partition`` > 1 spreads every partition over about that many files.
     ``sort_by`` orders rows inside each file, which keeps Parquet's min/max
     statistics tight so range filters on those columns skip row groups.
     """
     cols = list(partition_cols)
     if files_per_partition > 1:
-        spread = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
-        clustered = df.repartition(files_per_partition, spread)
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        clustered = df.repartition(tasks, *cols, F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition)))
     else:
-        clustered = df.repartition(*cols)
+        clustered = df.hint("rebalance", *cols)
     if sort_by:
         clustered = clustered.sortWithinPartitions(*cols, *sort_by)
     (
@@ -116,7 +116,7 @@ def compact(
         picked = term if picked is None else picked | term
     rows = table.where(picked)
     clustered = (
-        rows.repartition(*partition_cols)
+        rows.hint("rebalance", *partition_cols)
         if target_files == 1
         else rows.repartition(*[F.col(c) for c in partition_cols], F.pmod(F.xxhash64(*rows.columns), F.lit(target_files)))
     )
@@ -160,7 +160,7 @@ def append_new_rows(
             return
         stored = spark.read.parquet(path).where(F.col(partition_col).between(bounds[0], bounds[1]))
         batch = null_safe_anti_join(batch, stored, [*cols, partition_col])
-    batch.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+    batch.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def read_quarantine(spark: SparkSession, path: str, partition_col: str = QUARANTINE_PARTITION) -> DataFrame:
@@ -225,7 +225,7 @@ def upsert_partitions(
     result = kept.unionByName(batch.select(*stored.columns))
     present = {tuple(r) for r in result.select(*cols).distinct().collect()}
     (
-        result.repartition(*cols)
+        result.hint("rebalance", *cols)
         .sortWithinPartitions(*cols, key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -1,5 +1,8 @@
 """CSV line parsing against a character-by-character parser."""
 
+import datetime as dt
+import re
+
 import pandas as pd
 import pytest
 
@@ -60,6 +63,59 @@ def test_edge_lines(spark):
     assert (got[10].quantity, got[10].order_date, got[10].malformed) == (None, None, False)
 
 
-def test_normalize_dates_keeps_six_field_lines(spark, odd):
-    got = ingest.normalize_dates(spark, odd).collect()
-    assert got and all((r.valid is True) == (r.date_text is None or r.order_date is not None) for r in got)
+def _parsed(spark, texts):
+    rows = [(i, "f", i, text) for i, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, line string")
+    parsed = csv_lines.parse_lines(lines, csv_lines.ORDER_HEADER, csv_lines.ORDER_FIELDS)
+    return [r for _, r in sorted((r.line_id, r) for r in parsed.collect())]
+
+
+def test_long_quoted_fields(spark):
+    long, quotes = "x,y " * 25_000, '""' * 50_000
+    got = _parsed(spark, [f'1,C1,"{long}",P1,1,2024-01-01', f'2,C1,"{quotes}",P1,1,2024-01-01', f',"{long}'])
+    assert [r.malformed for r in got] == [False, False, True]
+    assert got[0].customer_city == long and got[1].customer_city == '"' * 50_000
+
+
+def test_line_terminators_inside_a_line_are_content(spark):
+    got = _parsed(
+        spark,
+        ["1,C1,A,P1,1,2024-01-01\r\r", "2,C1,A,P1,1,2024-01-01\u2028", '3,C1,"A"\u2028,P1,1,2024-01-01', "4,C1,A,P1,1\u0085,2024-01-01"],
+    )
+    assert all(r.malformed for r in got)
+
+
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_normalize_dates_match_brute_force(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    lines = pd.read_parquet(f"{base}/order_csv_lines.parquet")
+    expected = {}
+    for r in lines.itertuples():
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        fields = csv_split(text)
+        if text and text.lstrip("\ufeff") != csv_lines.ORDER_HEADER and len(fields) == 6:
+            raw = fields[5]
+            value = (raw[1:-1].replace('""', '"') if raw.startswith('"') else raw) or None
+            expected[r.line_id] = (value, iso_date(value))
+    got = {r.line_id: (r.date_text, r.order_date) for r in ingest.normalize_dates(spark, base).collect()}
+    assert got == expected
+
+
+def csv_split(text):
+    fields, quoted = [""], False
+    for c in text:
+        quoted ^= c == '"'
+        if c == "," and not quoted:
+            fields.append("")
+        else:
+            fields[-1] += c
+    return fields
+
+
+def iso_date(text):
+    if text is None or not re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return None

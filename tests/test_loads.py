@@ -2,13 +2,14 @@
 day-by-day brute forces for the one-pass replays."""
 
 import datetime as dt
+import decimal
 import os
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import loads, reports
+from starmart.plans import loads, pipeline, reports
 from starmart.plans.common import DEDUP_SQL, DIMENSIONS_SQL, TAGGED_SQL
 from starmart.plans.quality_jobs import MARK_SQL
 from starmart.session import new_work_dir
@@ -235,3 +236,38 @@ def test_stopping_after_any_step_then_rerunning_converges(spark, tiny, step):
     pipeline.run_incremental(spark, feed, catalog, root, seed_log=seed)
     pipeline.run_incremental(spark, feed, catalog, root, seed_log=seed)
     assert _state(spark, root) == _state(spark, clean_root)
+
+
+def test_second_run_uses_new_prices_and_keeps_rows_without_an_id(spark):
+    catalog_schema = "product_id string, product_name string, category string, unit_price decimal(12,2), updated_at timestamp"
+    feed_schema = ("order_id bigint, customer_id string, customer_city string, product_id string, quantity int, "
+                   "order_date date, ingested_at timestamp, source_file string")
+    day, root = dt.datetime(2024, 5, 1), new_work_dir(spark, "two-runs")
+
+    def catalog(price):
+        return spark.createDataFrame([("P1", "one", "toys", decimal.Decimal(price), day)], catalog_schema)
+
+    def orders(*ids):
+        return [(i, "C1", "Bonn", "P1", 2, day.date(), day, "f") for i in ids]
+
+    pipeline.run_incremental(spark, spark.createDataFrame(orders(1), feed_schema), catalog(3), root)
+    pipeline.run_incremental(spark, spark.createDataFrame(orders(1, 2), feed_schema), catalog(5), root)
+    fact = pipeline.stored_fact(spark, root)
+    assert {(r.order_id, int(r.revenue)) for r in fact.collect()} == {(1, 6), (2, 10)}
+    assert fact.select("product_key").distinct().count() == 1
+    last = pipeline.run_incremental(spark, spark.createDataFrame(orders(1, 2, None), feed_schema), catalog(5), root)
+    assert last.stopped_early
+    assert [r.reject_reason for r in parquet_io.read_quarantine(spark, f"{root}/quarantine").collect()] == ["missing_order_id"]
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark):
+    path, size = new_work_dir(spark, "split"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        rows = spark.range(200_000, numPartitions=8).selectExpr("id", "hash(id) AS v", "2024 AS year")
+        parquet_io.write_partitioned(rows, path, ["year"], sort_by=["id"])
+    finally:
+        spark.conf.set(size, before)
+    stored = parquet_io.partition_inventory(spark, path, ["year"]).first()
+    assert stored.row_count == 200_000 and stored.files > 1

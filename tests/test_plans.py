@@ -36,3 +36,9 @@ def test_range_and_overlap_joins_never_pair_all_rows(spark, tiny):
                   history_jobs.fact_sales_versioned):
         plan = _plan(query(spark, tiny))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, query.__name__
+
+
+def test_revenue_reports_build_no_dimensions(spark, tiny):
+    for query in (reports.revenue_by_category, reports.revenue_by_month, reports.top_products_by_revenue):
+        plan = _plan(query(spark, tiny))
+        assert "customer_key" not in plan and "date_key" not in plan and "customer_city" not in plan, query.__name__

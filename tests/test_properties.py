@@ -20,7 +20,7 @@ SLOW = settings(max_examples=15, deadline=None, suppress_health_check=[HealthChe
 def test_dense_keys_rank_in_code_point_order(spark, pairs):
     df = spark.createDataFrame(pairs, "customer_id string, city string")
     expected = sorted(pairs, key=lambda p: (p[0].encode("utf-8"), p[1] is not None, (p[1] or "").encode("utf-8")))
-    for bounded in (False, None):
+    for bounded in (False, True):
         keyed = dense_keys(df, ["customer_id", "city"], "k", partitions=3, bounded=bounded)
         got = [(r.customer_id, r.city) for r in keyed.orderBy("k").collect()]
         assert got == expected
