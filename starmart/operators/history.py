@@ -168,6 +168,82 @@ def merge_snapshots(
     )
 
 
+def merge_delivery(
+    target: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str], load_date: str
+) -> tuple[DataFrame, DataFrame]:
+    """Merge one delivery (one row per key) into a versioned table without a surrogate key.
+
+    New keys and changed tracked values (NULL equal to NULL) start a version on
+    ``load_date`` and expire the current one. A change is refused where the
+    current version starts after ``load_date``. Keys with several current
+    rows or a NULL current flag stay as they are. Returns the merged table and
+    the refused rows of the delivery.
+    """
+    day = F.lit(load_date).cast("date")
+    columns = [c for c in target.columns if c not in ("effective_date", "expiry_date", "is_current")]
+    incoming = incoming.select(*columns).join(corrupt_keys(target, key).select(key), key, "left_anti")
+    new = incoming.select(F.col(key).alias("_key"), F.struct(*columns).alias("_new"))
+    old = target.select(F.when(F.col("is_current"), F.col(key)).alias("_old_key"), F.struct(*target.columns).alias("_old"))
+    changed = F.lit(False)
+    for c in tracked:
+        changed = changed | ~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))
+    changed = F.col("_old").isNotNull() & F.col("_new").isNotNull() & changed
+    joined = old.join(new, F.col("_old_key") == F.col("_key"), "full_outer").withColumn(
+        "_status",
+        F.when(F.col("_old").isNull(), "new").when(changed & (F.col("_old.effective_date") > day), "refused")
+        .when(changed, "changed").otherwise("kept"),
+    )
+
+    def row(source: str, expiry: Column, current: Column, effective: Column) -> Column:
+        given = {"effective_date": effective, "expiry_date": expiry, "is_current": current}
+        return F.struct(*[given.get(c, F.col(f"{source}.{c}") if c in columns else None).alias(c) for c in target.columns])
+
+    expired = row("_old", day, F.lit(False), F.col("_old.effective_date"))
+    as_it_was = row("_old", F.col("_old.expiry_date"), F.col("_old.is_current"), F.col("_old.effective_date"))
+    started = row("_new", F.lit(None).cast("date"), F.lit(True), day)
+    rows = (
+        F.when(F.col("_status") == "new", F.array(started))
+        .when(F.col("_status") == "changed", F.array(expired, started))
+        .otherwise(F.array(as_it_was))
+    )
+    merged = joined.select(F.explode(rows).alias("_row")).select("_row.*")
+    return merged, joined.where(F.col("_status") == "refused").select("_new.*")
+
+
+def applied_changes(versions: DataFrame, opened_on: Column, closed_on: Column) -> DataFrame:
+    """Versions as the dates that opened and closed them left them, with that date as ``applied_on``.
+
+    A NULL date gives no row. :func:`state_after` reads the table of any date back.
+    """
+    dated = versions.withColumns({"_opened": opened_on, "_closed": closed_on})
+    as_opened = {"expiry_date": F.lit(None).cast("date"), "is_current": F.lit(True), "applied_on": F.col("_opened")}
+    columns = [*versions.columns, "applied_on"]
+    opened = dated.where(F.col("_opened").isNotNull()).withColumns(as_opened).select(*columns)
+    return opened.unionByName(
+        dated.where(F.col("_closed").isNotNull()).withColumn("applied_on", F.col("_closed")).select(*columns))
+
+
+def merge_changes(base: DataFrame, merged: DataFrame, key_col: str = "customer_key") -> DataFrame:
+    """The rows of ``base`` (no ``applied_on``) and what each snapshot date merged into it changed."""
+    was = base.select(F.col(key_col).alias("_key"), F.col("is_current").alias("_was"))
+    row = merged.join(was, merged[key_col] == was["_key"], "left")
+    fresh = F.col("_key").isNull()
+    changes = applied_changes(
+        row, F.when(fresh, F.col("effective_date")),
+        F.when(~F.col("is_current") & (fresh | F.col("_was")), F.col("expiry_date")),
+    )
+    stored = base.select(*merged.columns, F.lit(None).cast("date").alias("applied_on"))
+    return stored.unionByName(changes.select(*stored.columns))
+
+
+def state_after(changes: DataFrame, day: str, key_col: str = "customer_key") -> DataFrame:
+    """The versioned table as it stood after ``day`` was applied."""
+    seen = changes.where(F.col("applied_on").isNull() | (F.col("applied_on") <= F.lit(day).cast("date")))
+    w = Window.partitionBy(key_col).orderBy(F.col("applied_on").desc_nulls_last(), F.col("is_current"))
+    return seen.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop(
+        "_rn", "applied_on", "applied_month")
+
+
 def history_from_observations(
     observations: DataFrame,
     key: str = "customer_id",

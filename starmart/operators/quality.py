@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import blank_after_space_trim, blank_after_whitespace_trim, utc_date
+from starmart.operators.keys import dense_keys
+from starmart.session import materialize
 
 KNOWN_FLAG = "_known_product"
 
@@ -228,6 +230,45 @@ def resolved_rejections(tagged: DataFrame, key: str = "order_id") -> DataFrame:
     return joined.groupBy(key, "first_rejected_at", "reject_reason").agg(F.min("_clean_at").alias("resolved_at"))
 
 
+def quarantine_waits(tagged: DataFrame, key: str = "order_id") -> DataFrame:
+    """(reject_reason, wait) of each key ever rejected: microseconds from its first rejected
+    delivery to the next clean one, NULL while there is none."""
+    rejected = F.when(F.col("reject_reason").isNotNull(), F.struct("ingested_at", "reject_reason"))
+    first = tagged.where(F.col(key).isNotNull()).withColumn("_first", F.min(rejected).over(Window.partitionBy(key)))
+    resolved = F.col("reject_reason").isNull() & (F.col("ingested_at") > F.col("_first.ingested_at"))
+    return (
+        first.where(F.col("_first").isNotNull())
+        .groupBy(key, "_first").agg(F.min(F.when(resolved, F.col("ingested_at"))).alias("_at"))
+        .select(F.col("_first.reject_reason").alias("reject_reason"),
+                (F.unix_micros("_at") - F.unix_micros("_first.ingested_at")).alias("wait"))
+    )
+
+
+def wait_percentiles(waits: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Resolved and open keys per reason, and exact percentiles of the waits in hours.
+
+    Waits are ranked in ranges over all tasks and the wanted ranks looked up,
+    so no reason's waits meet in one task.
+    """
+    waits = materialize(waits)
+    ranked = dense_keys(waits.where(F.col("wait").isNotNull()), ["reject_reason", "wait"], "rank")
+    # One row a reason from here on.
+    totals = materialize(waits.groupBy("reject_reason").agg(
+        F.count("wait").alias("resolved_orders"), F.count_if(F.col("wait").isNull()).alias("open_orders")))
+    before = F.coalesce(
+        F.sum("resolved_orders").over(Window.orderBy("reject_reason").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    wanted = totals.withColumn("_before", before).where(F.col("resolved_orders") > 0).select(
+        F.explode(F.array(*[
+            F.struct(F.lit(p).alias("percent"), F.expr(f"_before + (resolved_orders * {p} + 99) div 100").alias("rank"))
+            for p in percents
+        ])).alias("w")
+    ).select("w.*")
+    found = ranked.join(F.broadcast(wanted), "rank").groupBy("reject_reason").agg(
+        *[(F.max(F.when(F.col("percent") == p, F.col("wait"))) / 3.6e9).alias(f"p{p}_hours") for p in percents])
+    return totals.join(found, "reject_reason", "left").select(
+        "reject_reason", "resolved_orders", "open_orders", *[f"p{p}_hours" for p in percents])
+
+
 class QualityGateError(RuntimeError):
     """Raised when a gate set to abort finds a flagged batch."""
 

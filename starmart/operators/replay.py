@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from starmart.functions import utc_date
 from starmart.operators.keys import dense_keys
+from starmart.session import materialize
 
 DAY = "arrival_date"
 
@@ -35,8 +36,7 @@ def daily_marks(tagged: DataFrame) -> DataFrame:
     or below the mark cannot raise it, the mark after *d* is the running max
     of every day's largest clean id.
     """
-    keyed = tagged.where(F.col("order_id").isNotNull())
-    per_day = keyed.groupBy(utc_date("ingested_at").alias(DAY)).agg(
+    per_day = tagged.groupBy(utc_date("ingested_at").alias(DAY)).agg(
         F.max(F.when(F.col("reject_reason").isNull(), F.col("order_id"))).alias("_top")
     )
     w = Window.orderBy(DAY)
@@ -75,6 +75,7 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("expiry_date", T.DateType()),
         T.StructField("is_current", T.BooleanType()),
         T.StructField("created_on", T.DateType()),
+        T.StructField("closed_on", T.DateType()),
         T.StructField("late", T.BooleanType()),
     ]
 )
@@ -89,7 +90,7 @@ def _replay_partition(batches):
     out: list[list] = []
     versions: list[list] = []
     current = None
-    eff = city = None
+    last = None
 
     def flush():
         out.extend([current, *v] for v in versions)
@@ -103,18 +104,16 @@ def _replay_partition(batches):
         for cid, day, date, value in zip(cids, days, dates, cities):
             if cid != current:
                 flush()
-                current, eff, city = cid, None, None
-            if eff is not None and date < eff:
-                versions.append([value, date, None, None, day, True])
+                current, last = cid, None
+            if last is not None and date < last[1]:
+                versions.append([value, date, None, None, day, None, True])
                 continue
-            if eff is not None and value == city:
-                continue
-            for v in reversed(versions):
-                if not v[5]:
-                    v[2], v[3] = date, False
-                    break
-            versions.append([value, date, None, True, day, False])
-            eff, city = date, value
+            if last is not None:
+                if value == last[0]:
+                    continue
+                last[2], last[3], last[5] = date, False, day
+            last = [value, date, None, True, day, None, False]
+            versions.append(last)
         if len(out) >= 50_000:
             yield pd.DataFrame(out, columns=HISTORY_SCHEMA.names)
             out = []
@@ -126,6 +125,8 @@ def _replay_partition(batches):
 def stepwise_history(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """City history maintained one arrival day at a time, and the late observations.
 
+    Versions carry the arrival days that opened and closed them (created_on, closed_on).
+
     Observations are one per (customer, arrival day, order date): the city of
     the delivery with the highest order id, then latest arrival. New versions
     are keyed after the maximum in (arrival day, customer, effective date)
@@ -135,10 +136,11 @@ def stepwise_history(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max_by("customer_city", F.struct("order_id", "ingested_at")).alias("city")
     )
     ordered = obs.repartition("customer_id").sortWithinPartitions("customer_id", DAY, "date")
-    replayed = ordered.mapInPandas(_replay_partition, HISTORY_SCHEMA)
+    replayed = materialize(ordered.mapInPandas(_replay_partition, HISTORY_SCHEMA))
     versions = replayed.where(~F.col("late"))
     keyed = dense_keys(versions, ["created_on", "customer_id", "effective_date"], "customer_key")
-    history = keyed.select("customer_key", "customer_id", "city", "effective_date", "expiry_date", "is_current")
+    history = keyed.select("customer_key", "customer_id", "city", "effective_date", "expiry_date", "is_current",
+                           "created_on", "closed_on")
     late = replayed.where(F.col("late")).select(
         "customer_id", "city", F.col("effective_date").alias("order_date"), F.col("created_on").alias(DAY)
     )

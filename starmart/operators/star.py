@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import frequent_values, frequent_values_by_column, salted_join
-from starmart.operators.keys import dense_keys
+from starmart.operators.keys import dense_keys, extend_keys
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, ) -> DataFrame:
@@ -35,6 +35,21 @@ def dim_product(catalog: DataFrame) -> DataFrame:
     return keyed.select("product_key", "product_id", "product_name", "category", "unit_price")
 
 
+def refresh_products(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The product dimension after a delivery (one row per product id).
+
+    A delivered product replaces the stored name, category and price together,
+    NULLs included; the others stay. Stored keys never change, and new products
+    are keyed above the stored maximum by product id.
+    """
+    attributes = ["product_name", "category", "unit_price"]
+    old = stored.select("product_id", F.struct(*attributes).alias("_old"))
+    new = incoming.select("product_id", F.struct(*attributes).alias("_new"))
+    keys = extend_keys(stored, incoming, ["product_id"], "product_key")
+    joined = keys.join(old, "product_id", "left").join(new, "product_id", "left")
+    return joined.withColumn("_kept", F.coalesce("_new", "_old")).select("product_key", "product_id", "_kept.*")
+
+
 def dim_customer(orders: DataFrame, city_col: str = "customer_city") -> DataFrame:
     """One row per distinct (customer id, city) pair, keyed by (id, city), NULL city first."""
     pairs = orders.select("customer_id", F.col(city_col).alias("city")).distinct()

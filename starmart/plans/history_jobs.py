@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators import history, star
 from starmart.plans.common import STAR_SQL, deduplicated_orders, priced_orders, shared_orders, warehouse
-from starmart.session import materialize
-from starmart.sources import tables
+from starmart.session import materialize, new_work_dir
+from starmart.sources import parquet_io, tables
 
 log = logging.getLogger("starmart.history")
 
@@ -125,13 +125,19 @@ def shared_master(spark: SparkSession, base_dir: str) -> DataFrame:
 def scd2_snapshot_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply every monthly snapshot, in date order, to the legacy versioned dimension.
 
-    Corrupt target customers are reported and passed through unchanged.
+    Corrupt target customers are reported and passed through unchanged. The
+    changes of every date are stored, so ``history.state_after`` gives the
+    dimension as it stood after any of them.
     """
     target = tables.customer_versions(spark, base_dir)
     bad = history.corrupt_keys(target).agg(F.count(F.lit(1)).alias("n"), F.min("customer_id").alias("first")).first()
     if bad["n"]:
         log.warning("snapshot merge: %d corrupt target customer(s) passed through, first %s", bad["n"], bad["first"])
-    return merged_customer_history(spark, base_dir)
+    merged = shared_master(spark, base_dir)
+    path = new_work_dir(spark, "customer-versions")
+    parquet_io.write_changes(history.merge_changes(target, merged), path)
+    log.info("snapshot merge: changes of every date stored at %s", path)
+    return merged
 
 
 def customer_moves(spark: SparkSession, base_dir: str) -> DataFrame:

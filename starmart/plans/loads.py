@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import utc_date
-from starmart.operators import quality, replay, star
+from starmart.operators import history, quality, replay, star
 from starmart.operators.keys import extend_keys
 from starmart.plans import pipeline
 from starmart.plans.common import (
@@ -25,7 +25,7 @@ from starmart.plans.common import (
     tagged_feed,
     warehouse,
 )
-from starmart.session import new_work_dir
+from starmart.session import materialize, new_work_dir
 from starmart.sources import control_log, parquet_io, tables
 
 log = logging.getLogger("starmart.loads")
@@ -175,24 +175,32 @@ def daily_load_with_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return pipeline.stored_fact(spark, root, with_parts=True)
 
 
-def replay_arrival_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The incremental load applied once per arrival day over the whole feed.
+NATURAL_FACT = ["order_id", "customer_id", "customer_city", "product_id", "quantity", "order_date", "revenue"]
 
-    Stores the product and customer dimensions (keys given on first
-    appearance) and one completed run per day in the control log, and returns
-    the final fact in natural-key form.
-    """
-    root = new_work_dir(spark, "replay")
+
+def _with_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders in natural-key form with their revenue (NULL without a price), by year and month."""
+    return orders.join(products.select("product_id", "unit_price"), "product_id", "left").withColumns({
+        "revenue": F.col("quantity") * F.col("unit_price"),
+        "year": F.year("order_date"), "month": F.month("order_date"),
+    }).select(*NATURAL_FACT, *PARTITIONS)
+
+
+def replay_into(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Store what daily incremental loads over the whole feed leave at ``root``: the dimensions
+    (keys given on first appearance), the fact by year and month, then one completed run a day."""
     tagged = tagged_feed(spark, base_dir)
-    marks = replay.daily_marks(tagged)
-    loaded = replay.daily_deltas(tagged, marks).where(F.col("reject_reason").isNull())
-    final = star.latest_per_key(loaded, ["order_id"], [F.col("ingested_at").desc()])
-    products = star.dim_product(tables.product_catalog(spark, base_dir))
-    products.write.parquet(f"{root}/dim_product")
+    marks = materialize(replay.daily_marks(tagged))
+    delta = replay.daily_deltas(tagged, marks).where(F.col("reject_reason").isNull())
+    # What each day's run upserts: the latest clean delivery of an order in that day's delta.
+    upserted = materialize(star.latest_per_key(delta, ["order_id", replay.DAY], [F.col("ingested_at").desc()]))
+    products = parquet_io.replace_table(star.dim_product(tables.product_catalog(spark, base_dir)), f"{root}/dim_product")
     replay.first_appearance_keys(
-        loaded.select("customer_id", F.col("customer_city").alias("city"), replay.DAY), ["customer_id", "city"],
+        upserted.select("customer_id", F.col("customer_city").alias("city"), replay.DAY), ["customer_id", "city"],
         "customer_key",
     ).write.parquet(f"{root}/dim_customer")
+    final = star.latest_per_key(upserted, ["order_id"], [F.col(replay.DAY).desc()])
+    fact = parquet_io.write_partitioned(_with_revenue(final, products), f"{root}/fact", PARTITIONS, sort_by=["order_id"])
     runs = marks.select(
         F.concat(F.lit("replay-"), F.col(replay.DAY).cast("string")).alias("run_id"),
         F.lit("order_feed").alias("source"),
@@ -202,11 +210,41 @@ def replay_arrival_batches(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col(replay.DAY).cast("timestamp").alias("finished_at"),
     )
     control_log.append_runs(runs, f"{root}/control_log")
-    prices = spark.read.parquet(f"{root}/dim_product").select("product_id", "unit_price")
-    return final.join(prices, "product_id", "left").select(
-        "order_id", "customer_id", "customer_city", "product_id", "quantity", "order_date",
-        (F.col("quantity") * F.col("unit_price")).alias("revenue"),
+    return fact
+
+
+def replay_arrival_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact that the incremental load, applied once per arrival day over the whole feed, has stored."""
+    return replay_into(spark, base_dir, new_work_dir(spark, "replay")).select(*NATURAL_FACT)
+
+
+def backfill_skipped(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Bring the fact at ``root`` to the latest clean deliveries and return what had to change.
+
+    Only the months of changed orders are rewritten, no order is removed, and
+    the load mark stays. A second run finds nothing to change.
+    """
+    compared = ["customer_id", "customer_city", "product_id", "quantity", "order_date"]
+    true = _with_revenue(deduplicated_orders(spark, base_dir), spark.read.parquet(f"{root}/dim_product"))
+    stored = spark.read.parquet(f"{root}/fact").select(
+        F.col("order_id").alias("_id"), F.struct(*compared).alias("_stored"), F.col("revenue").alias("old_revenue"))
+    changed = materialize(
+        true.join(stored, true["order_id"] == stored["_id"], "left")
+        .where(~F.struct(*compared).eqNullSafe(F.col("_stored")))
     )
+    parquet_io.upsert_partitions(spark, changed.select(*true.columns), f"{root}/fact", "order_id", PARTITIONS)
+    return changed.select(
+        "order_id", F.when(F.col("_id").isNull(), "added").otherwise("corrected").alias("change"),
+        F.col("_stored.order_date").alias("old_order_date"), F.col("order_date").alias("new_order_date"),
+        "old_revenue", F.col("revenue").alias("new_revenue"),
+    )
+
+
+def skipped_delivery_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repair the fact of months of daily loads with the clean deliveries that their marks skipped."""
+    root = new_work_dir(spark, "replay")
+    replay_into(spark, base_dir, root)
+    return backfill_skipped(spark, base_dir, root)
 
 
 def customer_keys_over_batches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,13 +256,19 @@ def customer_keys_over_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scd2_history_over_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customer city history maintained one arrival day at a time; late observations
-    are quarantined."""
+    """Customer city history maintained one arrival day at a time.
+
+    Late observations are quarantined. The changes of every day are stored, so
+    ``history.state_after`` gives the history as it stood after any of them.
+    """
     root = new_work_dir(spark, "history")
-    history, late = replay.stepwise_history(quality.clean_rows(tagged_feed(spark, base_dir)))
+    dated, late = replay.stepwise_history(quality.clean_rows(tagged_feed(spark, base_dir)))
     late.write.parquet(f"{root}/late_observations")
-    history.write.parquet(f"{root}/customer_history")
-    return spark.read.parquet(f"{root}/customer_history")
+    dated = parquet_io.replace_table(dated, f"{root}/customer_history")
+    versions = dated.drop("created_on", "closed_on")
+    changes = history.applied_changes(dated, F.col("created_on"), F.col("closed_on"))
+    parquet_io.write_changes(changes.drop("created_on", "closed_on"), f"{root}/changes")
+    return versions
 
 
 # Reference SQL (DuckDB) for the loading jobs.
@@ -286,3 +330,11 @@ prices AS (SELECT product_id, unit_price FROM (
 SELECT f.order_id, f.customer_id, f.customer_city, f.product_id, f.quantity, f.order_date,
        f.quantity * p.unit_price AS revenue
 FROM final f LEFT JOIN prices p ON p.product_id = f.product_id"""
+
+SKIPPED_DELIVERY_BACKFILL_SQL = "WITH stored AS (" + REPLAY_ARRIVAL_BATCHES_SQL + "),\n" + STAR_SQL.removeprefix("WITH ") + """
+SELECT o.order_id, CASE WHEN s.order_id IS NULL THEN 'added' ELSE 'corrected' END AS change,
+       s.order_date AS old_order_date, o.order_date AS new_order_date, s.revenue AS old_revenue,
+       o.quantity * p.unit_price AS new_revenue
+FROM dedup o LEFT JOIN stored s ON s.order_id = o.order_id LEFT JOIN dim_product p ON p.product_id = o.product_id
+WHERE s.order_id IS NULL OR (o.customer_id, o.customer_city, o.product_id, o.quantity, o.order_date)
+      IS DISTINCT FROM (s.customer_id, s.customer_city, s.product_id, s.quantity, s.order_date)"""

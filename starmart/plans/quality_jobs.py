@@ -197,6 +197,27 @@ FROM first_reject f JOIN tagged t
 GROUP BY 1, 2, 3"""
 
 
+def quarantine_aging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reject reason, how long quarantined orders wait for a clean delivery, and how many still do."""
+    return quality.wait_percentiles(quality.quarantine_waits(tagged_feed(spark, base_dir)))
+
+
+QUARANTINE_AGING_SQL = WITH_TAGGED + """, first_reject AS (
+  SELECT order_id, min(ingested_at) AS at, arg_min(reject_reason, ingested_at) AS reject_reason
+  FROM tagged WHERE reject_reason IS NOT NULL AND order_id IS NOT NULL GROUP BY 1),
+waits AS (
+  SELECT f.reject_reason, f.order_id, epoch_us(min(t.ingested_at)) - epoch_us(any_value(f.at)) AS wait
+  FROM first_reject f LEFT JOIN tagged t ON t.order_id = f.order_id AND t.reject_reason IS NULL AND t.ingested_at > f.at
+  GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY reject_reason ORDER BY wait NULLS LAST) AS rn,
+                  count(wait) OVER (PARTITION BY reject_reason) AS n FROM waits)
+SELECT reject_reason, count(wait) AS resolved_orders, count(*) - count(wait) AS open_orders,
+       min(wait) FILTER (WHERE rn * 100 >= n * 50) / 3.6e9::DOUBLE AS p50_hours,
+       min(wait) FILTER (WHERE rn * 100 >= n * 90) / 3.6e9::DOUBLE AS p90_hours,
+       min(wait) FILTER (WHERE rn * 100 >= n * 99) / 3.6e9::DOUBLE AS p99_hours
+FROM ranked GROUP BY 1"""
+
+
 MARK_SQL = """(SELECT max(mark) FROM load_marks WHERE source = 'order_feed' AND status = 'completed')"""
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.operators import star
+from starmart.operators import quality, star
 from starmart.operators.keys import dense_keys
-from starmart.plans.common import STAR_SQL, deduplicated_orders, priced_orders, warehouse
+from starmart.plans.common import STAR_SQL, deduplicated_orders, priced_orders, tagged_feed, warehouse
 from starmart.session import materialize
 from starmart.sources import tables
 
@@ -261,6 +261,115 @@ def approx_top_products(spark: SparkSession, base_dir: str, min_share: float = 0
     )
 
 
+def category_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of categories that the same customers buy, with their lift (above 1: more often than chance).
+
+    Customers with the same set of categories are counted first, so pairs are
+    formed once per distinct set and never per customer.
+    """
+    orders = priced_orders(spark, base_dir).where(F.col("category").isNotNull())
+    bought = orders.groupBy("customer_id").agg(F.array_sort(F.collect_set("category")).alias("categories"))
+    sets = materialize(bought.groupBy("categories").agg(F.count(F.lit(1)).alias("n")))
+    customers = sets.agg(F.sum("n")).first()[0]
+    buyers = sets.select(F.explode("categories").alias("category"), "n").groupBy("category").agg(F.sum("n").alias("n"))
+    pairs = F.expr("""flatten(transform(categories, (a, i) ->
+        transform(slice(categories, i + 2, size(categories)), b -> struct(a AS category_a, b AS category_b))))""")
+    both = (
+        sets.select(F.explode(pairs).alias("pair"), "n").groupBy("pair.category_a", "pair.category_b")
+        .agg(F.sum("n").alias("customers_both"))
+    )
+    expected = F.col("_a").cast("double") * F.col("_b")
+    return (
+        both.join(buyers.select(F.col("category").alias("category_a"), F.col("n").alias("_a")), "category_a")
+        .join(buyers.select(F.col("category").alias("category_b"), F.col("n").alias("_b")), "category_b")
+        .select("category_a", "category_b", "customers_both",
+                (F.col("customers_both").cast("double") * F.lit(customers) / expected).alias("lift"))
+    )
+
+
+CATEGORY_AFFINITY_SQL = STAR_SQL + """, bought AS (
+  SELECT DISTINCT o.customer_id, p.category FROM dedup o JOIN dim_product p USING (product_id) WHERE p.category IS NOT NULL),
+buyers AS (SELECT category, count(*) AS n FROM bought GROUP BY 1)
+SELECT a.category AS category_a, b.category AS category_b, count(*) AS customers_both,
+       count(*) * (SELECT count(DISTINCT customer_id) FROM bought)::DOUBLE / (any_value(x.n) * any_value(y.n)) AS lift
+FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.category < b.category
+JOIN buyers x ON x.category = a.category JOIN buyers y ON y.category = b.category
+GROUP BY 1, 2"""
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in each later month."""
+    months = deduplicated_orders(spark, base_dir).select("customer_id", F.trunc("order_date", "month").alias("month"))
+    active = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"), F.collect_set("month").alias("months"))
+    counts = (
+        active.select("cohort_month", F.explode("months").alias("month"))
+        .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("customers"))
+    )
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    # Every customer of a cohort orders in its first month. One row a month and cohort: bounded by the calendar.
+    everyone = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", since.alias("months_since"), "customers", everyone.alias("cohort_customers")).withColumn(
+        "retention", F.col("customers") / F.col("cohort_customers"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = STAR_SQL + """, first_month AS (
+  SELECT customer_id, date_trunc('month', min(order_date)) AS cohort_month FROM dedup GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM first_month GROUP BY 1)
+SELECT CAST(f.cohort_month AS DATE) AS cohort_month,
+       CAST(date_diff('month', f.cohort_month, date_trunc('month', o.order_date)) AS INTEGER) AS months_since,
+       count(DISTINCT o.customer_id) AS customers, any_value(s.cohort_customers) AS cohort_customers,
+       count(DISTINCT o.customer_id) / any_value(s.cohort_customers) AS retention
+FROM dedup o JOIN first_month f USING (customer_id) JOIN sizes s ON s.cohort_month = f.cohort_month
+GROUP BY 1, 2"""
+
+
+def revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's orders and revenue as known when the month closed, and as known now.
+
+    A delivery is an order's state from its arrival until the next clean one, so
+    one window over the order's deliveries says which state held at the close.
+    """
+    clean = quality.clean_rows(tagged_feed(spark, base_dir))
+    following = F.lead("ingested_at").over(Window.partitionBy("order_id").orderBy("ingested_at"))
+    close = F.timestamp_seconds(F.unix_date(F.add_months(F.trunc("order_date", "month"), 1)).cast("bigint") * 86400)
+    states = clean.withColumns({"_next": following, "_close": close}).select(
+        "product_id", "quantity", *_month(), F.col("_next").isNull().alias("now"),
+        ((F.col("ingested_at") < F.col("_close")) & (F.col("_next").isNull() | (F.col("_next") >= F.col("_close"))))
+        .alias("at_close"),
+    ).where("now OR at_close")
+    products = star.latest_products(tables.product_catalog(spark, base_dir)).select("product_id", "unit_price")
+    priced = states.join(products, "product_id").withColumn("revenue", F.col("quantity") * F.col("unit_price"))
+    sums = [
+        column
+        for state in ("at_close", "now")
+        for column in (
+            F.count_if(state).alias(f"orders_{state}"),
+            F.sum(F.when(F.col(state), F.col("revenue"))).cast(MONEY).alias(f"revenue_{state}"),
+        )
+    ]
+    return priced.groupBy("year", "month").agg(*sums)
+
+
+REVENUE_RESTATEMENT_SQL = STAR_SQL + """, months AS (
+  SELECT DISTINCT date_trunc('month', order_date) AS m FROM tagged WHERE reject_reason IS NULL),
+closed AS (
+  SELECT m, order_date, quantity, product_id FROM (
+    SELECT m, t.*, row_number() OVER (PARTITION BY m, order_id ORDER BY ingested_at DESC) AS rn
+    FROM months JOIN tagged t ON t.reject_reason IS NULL
+     AND timezone('UTC', t.ingested_at) < m + INTERVAL 1 MONTH)
+  WHERE rn = 1 AND date_trunc('month', order_date) = m),
+states AS (
+  SELECT order_date, quantity, product_id, 'close' AS state FROM closed
+  UNION ALL SELECT order_date, quantity, product_id, 'now' FROM dedup)
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       count(*) FILTER (WHERE state = 'close') AS orders_at_close,
+       CAST(sum(quantity * unit_price) FILTER (WHERE state = 'close') AS DECIMAL(38,2)) AS revenue_at_close,
+       count(*) FILTER (WHERE state = 'now') AS orders_now,
+       CAST(sum(quantity * unit_price) FILTER (WHERE state = 'now') AS DECIMAL(38,2)) AS revenue_now
+FROM states JOIN dim_product USING (product_id) GROUP BY 1, 2"""
+
+
 def star_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Referential and key checks of the built star schema: one row per check with
     the number of violating rows (0 everywhere for a sound build)."""

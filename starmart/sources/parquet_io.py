@@ -240,6 +240,11 @@ def upsert_partitions(
     return touched
 
 
+def write_changes(changes: DataFrame, path: str) -> DataFrame:
+    """Store the changes of a versioned table by the month they were applied in, and read them back."""
+    return write_partitioned(changes.withColumn("applied_month", F.trunc("applied_on", "month")), path, ["applied_month"])
+
+
 def replace_from(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` even when ``df`` reads from it.
 

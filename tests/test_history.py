@@ -7,6 +7,7 @@ import pytest
 
 from starmart.operators import history
 from starmart.plans import history_jobs as h
+from starmart.sources import tables
 from tests.brute_force import merge_snapshots_stepwise
 from tests.oracle import assert_same
 
@@ -46,6 +47,16 @@ def test_snapshot_job_equals_stepwise_merges(spark, request, folder):
     assert got == expected
 
 
+def test_any_snapshot_date_can_be_read_back(spark, odd):
+    versions = pd.read_parquet(f"{odd}/customer_versions.parquet")
+    snaps = h.snapshot_dedup(spark, odd).toPandas()
+    changes = history.merge_changes(tables.customer_versions(spark, odd), h.merged_customer_history(spark, odd)).cache()
+    for day in ("2022-12-31", "2023-04-01", "2025-07-15"):
+        until = snaps[snaps["snapshot_date"] <= dt.date.fromisoformat(day)]
+        expected = sorted(merge_snapshots_stepwise(versions, until), key=lambda r: r[0])
+        assert sorted(map(tuple, history.state_after(changes, day).collect()), key=lambda r: r[0]) == expected, day
+
+
 def _versions(spark, rows):
     return spark.createDataFrame(
         rows, "customer_key bigint, customer_id string, city string, segment string, "

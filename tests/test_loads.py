@@ -205,6 +205,20 @@ def test_history_over_batches_matches_day_by_day_loop(spark, odd):
     assert got == expected
 
 
+def test_backfill_repairs_the_fact_once(spark, odd):
+    root = new_work_dir(spark, "replay")
+    loads.replay_into(spark, odd, root)
+    log = _rows(spark.read.parquet(f"{root}/control_log"))
+    changes = loads.backfill_skipped(spark, odd, root)
+    columns, expected = duckdb_rows(odd, loads.SKIPPED_DELIVERY_BACKFILL_SQL)
+    assert changes.columns == columns and _rows(changes) == sorted(expected, key=repr)
+    fact = spark.read.parquet(f"{root}/fact")
+    orders = reports.batch_dedup(spark, odd).drop("ingested_at")
+    assert _rows(fact.select(*orders.columns)) == _rows(orders)
+    assert loads.backfill_skipped(spark, odd, root).count() == 0
+    assert _rows(spark.read.parquet(f"{root}/control_log")) == log
+
+
 def _state(spark, root):
     from starmart.sources import control_log
 

@@ -27,6 +27,7 @@ CASES = [
     (q.natural_key_check, q.NATURAL_KEY_CHECK_SQL),
     (q.quarantine_table, q.QUARANTINE_TABLE_SQL),
     (q.quarantine_reprocess, q.QUARANTINE_REPROCESS_SQL),
+    (q.quarantine_aging, q.QUARANTINE_AGING_SQL),
     (q.incremental_filter, q.INCREMENTAL_FILTER_SQL),
     (q.high_watermark, q.HIGH_WATERMARK_SQL),
     (q.batch_counts, q.BATCH_COUNTS_SQL),

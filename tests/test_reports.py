@@ -20,6 +20,9 @@ CASES = [
     (reports.daily_sales_summary, reports.DAILY_SALES_SUMMARY_SQL, False),
     (reports.customer_order_summary, reports.CUSTOMER_ORDER_SUMMARY_SQL, False),
     (reports.revenue_reconciliation, reports.REVENUE_RECONCILIATION_SQL, False),
+    (reports.category_affinity, reports.CATEGORY_AFFINITY_SQL, False),
+    (reports.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL, False),
+    (reports.revenue_restatement, reports.REVENUE_RESTATEMENT_SQL, False),
 ]
 
 
