@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators import quality, star
 from starmart.operators.keys import dense_keys
-from starmart.plans.common import STAR_SQL, deduplicated_orders, priced_orders, tagged_feed, warehouse
-from starmart.session import materialize
-from starmart.sources import tables
+from starmart.plans.common import STAR_SQL, StarSchema, deduplicated_orders, priced_orders, tagged_feed, warehouse
+from starmart.session import materialize, new_work_dir
+from starmart.sources import parquet_io, tables
 
 MONEY = "decimal(38,2)"
 
@@ -371,11 +371,21 @@ FROM states JOIN dim_product USING (product_id) GROUP BY 1, 2"""
 
 
 def star_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Referential and key checks of the built star schema: one row per check with
-    the number of violating rows (0 everywhere for a sound build)."""
+    """Store the star schema, read it back and count what breaks it, one row per check (0 everywhere if sound)."""
     w = warehouse(spark, base_dir)
+    root = new_work_dir(spark, "star")
+    parts = {"fact": w.fact, "dim_product": w.dim_product, "dim_customer": w.dim_customer, "dim_date": w.dim_date}
+    stored = {name: parquet_io.replace_table(df, f"{root}/{name}") for name, df in parts.items()}
+    return star_violations(StarSchema(orders=w.orders, **stored))
+
+
+def star_violations(w: StarSchema) -> DataFrame:
+    """Orphan keys, repeated members and orders, and differences between the fact's and the clean order ids."""
     fact = w.fact
 
+    def absent(ids: DataFrame, present: DataFrame) -> DataFrame:
+        return ids.join(present.select("order_id"), "order_id", "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+
     def orphans(dim: DataFrame, key: str) -> DataFrame:
         return fact.join(dim.select(key), key, "left_anti").agg(F.count(F.lit(1)).alias("violations"))
 
@@ -388,6 +398,8 @@ def star_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame:
         ("fact_customer_key_orphans", orphans(w.dim_customer, "customer_key")),
         ("fact_date_key_orphans", orphans(w.dim_date, "date_key")),
         ("fact_repeated_order_ids", repeated(fact, ["order_id"])),
+        ("fact_missing_orders", absent(w.orders, fact)),
+        ("fact_unknown_orders", absent(fact, w.orders)),
         ("dim_product_repeated_ids", repeated(w.dim_product, ["product_id"])),
         ("dim_customer_repeated_pairs", repeated(
             w.dim_customer.select("customer_id", F.coalesce("city", F.lit("\u0000")).alias("city")),
@@ -407,6 +419,8 @@ UNION ALL SELECT 'fact_customer_key_orphans',
        count(*) FILTER (WHERE customer_key NOT IN (SELECT customer_key FROM dim_customer)) FROM fact
 UNION ALL SELECT 'fact_date_key_orphans', count(*) FILTER (WHERE date_key NOT IN (SELECT date_key FROM dim_date)) FROM fact
 UNION ALL SELECT 'fact_repeated_order_ids', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM fact GROUP BY order_id HAVING count(*) > 1)
+UNION ALL SELECT 'fact_missing_orders', count(*) FROM dedup WHERE order_id NOT IN (SELECT order_id FROM fact)
+UNION ALL SELECT 'fact_unknown_orders', count(*) FROM fact WHERE order_id NOT IN (SELECT order_id FROM dedup)
 UNION ALL SELECT 'dim_product_repeated_ids', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_product GROUP BY product_id HAVING count(*) > 1)
 UNION ALL SELECT 'dim_customer_repeated_pairs', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_customer GROUP BY customer_id, city HAVING count(*) > 1)
 UNION ALL SELECT 'dim_date_repeated_dates', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_date GROUP BY date HAVING count(*) > 1)"""

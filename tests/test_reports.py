@@ -1,8 +1,11 @@
 """Star schema and reports against their reference SQL."""
 
+from dataclasses import replace
+
 import pytest
 
 from starmart.plans import reports
+from starmart.plans.common import warehouse
 from tests.oracle import assert_same
 
 CASES = [
@@ -20,6 +23,7 @@ CASES = [
     (reports.daily_sales_summary, reports.DAILY_SALES_SUMMARY_SQL, False),
     (reports.customer_order_summary, reports.CUSTOMER_ORDER_SUMMARY_SQL, False),
     (reports.revenue_reconciliation, reports.REVENUE_RECONCILIATION_SQL, False),
+    (reports.star_integrity_check, reports.STAR_INTEGRITY_CHECK_SQL, False),
     (reports.category_affinity, reports.CATEGORY_AFFINITY_SQL, False),
     (reports.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL, False),
     (reports.revenue_restatement, reports.REVENUE_RESTATEMENT_SQL, False),
@@ -42,3 +46,12 @@ def test_fact_has_one_row_per_clean_order(spark, odd):
 def test_reconciliation_matches_every_month(spark, odd):
     rows = reports.revenue_reconciliation(spark, odd).collect()
     assert rows and all(r.matched for r in rows)
+
+
+def test_lost_orders_and_dimension_rows_are_reported(spark, tiny):
+    w = warehouse(spark, tiny)
+    lost = w.fact.agg({"order_id": "min"}).first()[0]
+    broken = replace(w, fact=w.fact.where(f"order_id <> {lost}"), dim_product=w.dim_product.where("product_key > 1"))
+    found = {r.check_name: r.violations for r in reports.star_violations(broken).collect()}
+    assert found["fact_missing_orders"] == 1 and found["fact_unknown_orders"] == 0
+    assert found["fact_product_key_orphans"] == broken.fact.where("product_key = 1").count()
