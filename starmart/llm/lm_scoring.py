@@ -1,12 +1,12 @@
-"""Probability of texts under a language model of words and their spellings.
-
-Words count as often as the training texts hold them. The share kept for unseen
-words follows their spelling: every way to put a word together from the pieces
-of an existing vocabulary adds its probability, summed by a forward recursion in
-log space. The vocabulary's own scores weight the segmentations of all training
-words, and the pieces expected from those give the probabilities for new ones.
-Counts cover all training texts; the most frequent words reach every task, and
-the rest are looked up with a join.
+"""Probability of texts under a language model of word spellings.
+
+Every way to put a word together from the pieces of an existing vocabulary adds
+to the word's probability, summed by a forward recursion in log space. The
+pieces' own probabilities are fitted to the training texts by expectation
+maximisation: the vocabulary's ranks weight the first segmentations, and the
+uses expected over all training words, as often as the texts hold them, weight
+the next ones until the fit no longer improves. The most frequent words reach
+every task, and the rest are looked up with a join.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,8 @@ FREQUENT_WORDS = 1 << 17
 COUNTED_AT_ONCE = 1 << 18
 #: Steps by which word counts are compared to find the frequent ones.
 STEPS_PER_DOUBLING = 8
+#: The fit ends when a round raises the mean log probability of a training word by less.
+LEAST_GAIN = 0.01
 #: Stands for the end of a text; no word is empty.
 END = b""
 
@@ -37,78 +41,133 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(ASCII_LOWER).split()
 
 
+class Pieces:
+    """Finds every piece that starts anywhere in a text by walking a trie from all places at once."""
+
+    def __init__(self, pieces: dict[str, int]):
+        prefixes = sorted({p[:n] for p in pieces for n in range(1, len(p) + 1)}, key=lambda p: (len(p), p))
+        nodes = {"": 0} | {p: i for i, p in enumerate(prefixes, 1)}
+        # In this order a node's number follows from where its parent and last character stand in the sorted branches.
+        self.branches = np.array([nodes[p[:-1]] << 21 | ord(p[-1]) for p in prefixes])
+        self.piece = np.array([pieces.get(p, -1) for p in nodes])
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """Start, end and number of each piece, as three rows; the last character must be in no piece."""
+        at, node, size, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, []
+        while len(at):
+            branch = node << 21 | codes[at + size]
+            place = np.minimum(np.searchsorted(self.branches, branch), len(self.branches) - 1)
+            on = self.branches[place] == branch
+            at, node, size = at[on], place[on] + 1, size + 1
+            piece = self.piece[node]
+            whole = piece >= 0
+            found.append(np.stack([at[whole], at[whole] + size, piece[whole]]))
+        return np.concatenate(found, axis=1)
+
+
+@cache
+def _vocabulary(model: bytes) -> tuple[dict[str, float], Pieces]:
+    """Weights of the pieces by their rank, and a search for all pieces but single bytes.
+
+    A vocabulary score is minus the rank of its piece. Frequencies fall with
+    rank as 1 / (rank + 1) does.
+    """
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+    ids = [i for i in range(pieces.get_piece_size()) if not (pieces.is_control(i) or pieces.is_unknown(i))]
+    search = Pieces({pieces.id_to_piece(i): n for n, i in enumerate(ids) if not pieces.is_byte(i)})
+    return {pieces.id_to_piece(i): 1 / (1 - pieces.get_score(i)) for i in ids}, search
+
+
+class Lattice:
+    """All segmentations of some words: steps (start, end, piece) between the places of their joined text.
+
+    Steps are in order of the characters before their end, so those of one
+    ``level`` only build on earlier levels, whichever word they belong to.
+    """
+
+    def __init__(self, spelling: Spelling, words: list[str]):
+        # No piece holds a space, so none reaches into the next word.
+        text = "".join(f"▁{word} " for word in words)
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        self.first = np.cumsum(sizes) - sizes
+        self.last = self.first + sizes - 1
+        start, end, piece = spelling.search.find(codes)
+        # Characters that are no piece are spelled in bytes.
+        self.others = sorted(set(text) - spelling.log.keys() - {" "})
+        if self.others:
+            others = np.array([ord(c) for c in self.others])
+            at = np.flatnonzero(np.isin(codes, others))
+            start, end = np.append(start, at), np.append(end, at + 1)
+            piece = np.append(piece, len(spelling.log) + np.searchsorted(others, codes[at]))
+        depth = end - np.repeat(self.first, sizes)[end]
+        order = np.lexsort((end, depth))
+        self.start, self.end, self.piece, depth = start[order], end[order], piece[order], depth[order]
+        bounds = np.flatnonzero(np.diff(depth, prepend=-1, append=-1)).tolist()
+        self.levels = [slice(a, b) for a, b in zip(bounds, bounds[1:])]
+        spelled = [sum(spelling.log[b] for b in _byte_pieces(c)) for c in self.others]
+        self.step = np.append(spelling.logs, spelled)[self.piece]
+        self.forward = np.full(len(text), -np.inf)
+        self.forward[self.first] = 0.0
+        for level in self.levels:
+            ends = self.end[level]
+            firsts = np.flatnonzero(np.diff(ends, prepend=-1))
+            reached = self.forward[self.start[level]] + self.step[level]
+            self.forward[ends[firsts]] = np.logaddexp.reduceat(reached, firsts)
+
+    def uses(self, counts: np.ndarray) -> np.ndarray:
+        """Expected uses of each piece, then of ``others``, in words that occur ``counts`` times."""
+        passing = np.zeros(len(self.forward))
+        passing[self.last] = counts
+        share = np.exp(self.forward[self.start] + self.step - self.forward[self.end])
+        for level in reversed(self.levels):
+            share[level] *= passing[self.end[level]]
+            # A word's steps to one place all start at different ones.
+            passing[self.start[level]] += share[level]
+        return np.bincount(self.piece, share)
+
+
+def _byte_pieces(character: str) -> list[str]:
+    return [f"<0x{byte:02X}>" for byte in character.encode("utf-8", "surrogatepass")]
+
+
 class Spelling:
     """Probability of a word over all its segmentations into vocabulary pieces.
 
-    A vocabulary score is minus the rank of its piece. Frequencies fall with
-    rank as 1 / (rank + 1) does, which gives each piece its probability.
-    ``expected`` counts of pieces, if given, outweigh that a hundredfold.
+    ``expected`` counts of pieces, if given, outweigh the vocabulary's ranks a
+    hundredfold. A word begins with a piece marked as a beginning and ends where
+    the next such piece follows, so the probabilities of all words add up to 1.
     """
 
     def __init__(self, model: bytes, expected: dict[str, float] | None = None):
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        weights = {
-            pieces.id_to_piece(i): 1 / (1 - pieces.get_score(i))
-            for i in range(pieces.get_piece_size())
-            if not (pieces.is_control(i) or pieces.is_unknown(i))
-        }
+        weights, self.search = _vocabulary(model)
         if expected:
             prior = sum(expected.values()) / 100 / sum(weights.values())
             weights = {piece: expected.get(piece, 0.0) + prior * w for piece, w in weights.items()}
         total = sum(weights.values())
         self.log = {piece: math.log(w / total) for piece, w in weights.items()}
-        self.starts = {piece[:n] for piece in weights for n in range(1, len(piece) + 1)}
-        # A word begins with a piece marked as a beginning and ends where the next such piece would follow.
-        self.stop = math.log(sum(w for piece, w in weights.items() if piece[0] == "▁") / total)
-
-    def expected_pieces(self, word: str) -> dict[str, float]:
-        """How often each piece is used on average over the word's segmentations.
-
-        Empty for a word that no pieces spell, or whose probability rounds to zero.
-        """
-        text = "▁" + word
-        forward, backward = [1.0] + [0.0] * len(text), [0.0] * len(text) + [1.0]
-        steps = []
-        for i in range(len(text)):
-            if not forward[i]:
-                continue
-            for j in range(i + 1, len(text) + 1):
-                piece = text[i:j]
-                if piece not in self.starts:
-                    break
-                if piece in self.log:
-                    steps.append((i, j, piece, math.exp(self.log[piece])))
-                    forward[j] += forward[i] * steps[-1][3]
-        if not forward[-1]:
-            return {}
-        for i, j, _, p in reversed(steps):
-            backward[i] += p * backward[j]
-        used: dict[str, float] = {}
-        for i, j, piece, p in steps:
-            used[piece] = used.get(piece, 0.0) + forward[i] * p * backward[j] / forward[-1]
-        return used
+        self.logs = np.fromiter(self.log.values(), float, len(self.log))
+
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        if not words:
+            return np.zeros(0)
+        lattice = Lattice(self, words)
+        return lattice.forward[lattice.last]
 
     def log_probability(self, word: str) -> float:
-        text = "▁" + word
-        reached: list[list[float]] = [[] for _ in range(len(text) + 1)]
-        reached[0].append(-self.stop)
-        for i in range(len(text)):
-            terms, reached[i] = reached[i], []
-            if not terms:
-                continue
-            most = max(terms)
-            here = most if len(terms) == 1 else most + math.log(sum(math.exp(t - most) for t in terms))
-            for j in range(i + 1, len(text) + 1):
-                piece = text[i:j]
-                if piece not in self.starts:
-                    break
-                if piece in self.log:
-                    reached[j].append(here + self.log[piece])
-            if text[i] not in self.log:
-                spelled = sum(self.log[f"<0x{byte:02X}>"] for byte in text[i].encode("utf-8", "surrogatepass"))
-                reached[i + 1].append(here + spelled)
-        most = max(reached[-1])
-        return most + math.log(sum(math.exp(t - most) for t in reached[-1])) + self.stop
+        return float(self.log_probabilities([word])[0])
+
+    def expected_pieces(self, words: list[str], counts: np.ndarray) -> tuple[dict[str, float], float]:
+        """How often each piece is used on average over all segmentations, and the words' log probability."""
+        if not words:
+            return {}, 0.0
+        lattice = Lattice(self, words)
+        uses = lattice.uses(counts)
+        used = Counter({piece: n for piece, n in zip(self.log, uses.tolist()) if n})
+        for character, n in zip(lattice.others, uses[len(self.log) :].tolist()):
+            for piece in _byte_pieces(character):
+                used[piece] += n
+        return dict(used), float(lattice.forward[lattice.last] @ counts)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -137,29 +196,41 @@ def count_words(texts: DataFrame) -> DataFrame:
     return found.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("count").alias("count"))
 
 
-def expected_pieces(words: DataFrame, model: bytes) -> dict[str, float]:
-    """Expected uses of each vocabulary piece over the distinct words of a table."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        spelling, used = Spelling(model), Counter()
-        for batch in batches:
-            for word in batch["word"]:
-                used.update(spelling.expected_pieces(word))
-        yield pd.DataFrame({"piece": list(used.keys()), "n": list(used.values())}).astype({"piece": object, "n": float})
-
-    pieces = words.select("word").mapInPandas(count, "piece string, n double").groupBy("piece").agg(F.sum("n"))
-    return dict(map(tuple, pieces.collect()))
+def fit_pieces(words: DataFrame, model: bytes) -> dict[str, float]:
+    """Expected uses of each vocabulary piece in training words (word, count), once the fit has settled."""
+
+    def one_round(expected: dict[str, float]) -> dict[str, float]:
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            spelling, used = Spelling(model, expected), Counter()
+            for batch in batches:
+                uses, fit = spelling.expected_pieces(batch["word"].tolist(), batch["count"].to_numpy(float))
+                used.update(uses)
+                used[""] += fit
+            yield pd.DataFrame({"piece": list(used.keys()), "n": list(used.values())}).astype({"piece": object, "n": float})
+
+        pieces = words.select("word", "count").mapInPandas(count, "piece string, n double").groupBy("piece").agg(F.sum("n"))
+        return dict(map(tuple, pieces.collect()))
+
+    total = words.agg(F.sum("count")).first()[0]
+    expected: dict[str, float] = {}
+    fit = -math.inf
+    while total:
+        expected = one_round(expected)
+        before, fit = fit, expected.pop("") / total
+        if fit - before < LEAST_GAIN:
+            break
+    return expected
 
 
 def _spelled(word: Column, model: bytes, expected: dict[str, float]) -> Column:
-    """Log probability of a word's spelling; 0 for NULL."""
+    """Log probability of a word's spelling."""
     built: list[Spelling] = []
 
     @F.pandas_udf("double")
     def spell(words: pd.Series) -> pd.Series:
         if not built:
             built.append(Spelling(model, expected))
-        return pd.Series([built[0].log_probability(w) if w else 0.0 for w in words], dtype="float64")
+        return pd.Series(built[0].log_probabilities(words.tolist()), dtype="float64")
 
     return spell(word)
 
@@ -208,13 +279,13 @@ def score_texts(documents: DataFrame, learn: Column, model: bytes, frequent_word
     step = F.floor(F.log2("count") * STEPS_PER_DOUBLING)
     words = staged(count_words(documents.select("text", learn.alias("learn"))).withColumn("step", step), "words")
     seen = F.col("count") > 0
-    total, distinct = words.filter(seen).agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    expected = expected_pieces(words.filter(seen & (F.col("word") != "")), model)
-    # Unseen words share as much as there are distinct ones; the end of a text has one count more.
-    reserve = distinct + 1
-    spelling = _spelled(F.when(~seen, F.col("word")), model, expected) / math.log(10)
-    chance = F.when(F.col("word") == "", F.log10(F.col("count") + 1)).when(seen, F.log10("count"))
-    chance = chance.otherwise(math.log10(reserve) + spelling) - math.log10(total + reserve + 1)
+    ends = F.sum(F.when(F.col("word") == "", F.col("count")))
+    sums = [F.coalesce(c, F.lit(0)) for c in (F.sum("count"), ends)]
+    total, ended, distinct = words.filter(seen).agg(*sums, F.count("*")).first()
+    expected = fit_pieces(words.filter(seen & (F.col("word") != "")), model)
+    # A text ends or goes on with a word; each has one count more.
+    word = math.log10(total - ended + 1) + _spelled(F.col("word"), model, expected) / math.log(10)
+    chance = F.when(F.col("word") == "", math.log10(ended + 1)).otherwise(word) - math.log10(total + 2)
     base = F.log10(F.col("count") + 1) - math.log10(total + distinct + 1)
     logs = [seen.cast("int").alias("known"), base.alias("base"), chance.alias("chance")]
     least = _frequent_from(words, frequent_words)

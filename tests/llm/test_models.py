@@ -80,3 +80,17 @@ def test_scoring_without_training_texts(spark):
     row = lm_scoring.score_texts(documents, F.lit(False), lm_scoring.read_pieces()).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and math.isfinite(row.score)
     assert lm_scoring.score_texts(documents.limit(0), F.lit(True), lm_scoring.read_pieces()).count() == 0
+
+
+def test_known_words_are_scored_by_their_spelling(spark):
+    rows = [(1, "reader reader reader reading"), (2, "reader"), (3, "reading"), (4, "readers")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    model = lm_scoring.read_pieces()
+    words = spark.createDataFrame([("reader", 3), ("reading", 1)], "word string, count long")
+    spelling = lm_scoring.Spelling(model, lm_scoring.fit_pieces(words, model))
+    got = {r.doc_id: r.score for r in lm_scoring.score_texts(documents, F.col("doc_id") == 1, model).collect()}
+    for doc_id, word in rows[1:]:
+        # Four words and one end of a text were counted, and one more of each.
+        expected = math.log10(5 / 7) + spelling.log_probability(word) / math.log(10) + math.log10(2 / 7)
+        assert math.isclose(got[doc_id], expected, rel_tol=1e-9)
+    assert got[2] > got[3] > got[4]
