@@ -94,3 +94,11 @@ def test_known_words_are_scored_by_their_spelling(spark):
         expected = math.log10(5 / 7) + spelling.log_probability(word) / math.log(10) + math.log10(2 / 7)
         assert math.isclose(got[doc_id], expected, rel_tol=1e-9)
     assert got[2] > got[3] > got[4]
+
+
+def test_long_words_and_unknown_characters_count_towards_the_pieces():
+    spelling = lm_scoring.Spelling(lm_scoring.read_pieces())
+    used, fit = spelling.expected_pieces(["xyz" * 2000], np.array([2.0]))
+    assert math.isclose(sum(len(piece) * n for piece, n in used.items()), 2 * 6001, rel_tol=1e-6) and math.isfinite(fit)
+    used, _ = spelling.expected_pieces(["\U0001f9ff", "a"], np.array([3.0, 1.0]))
+    assert all(math.isclose(used[f"<0x{byte:02X}>"], 3) for byte in "\U0001f9ff".encode())
