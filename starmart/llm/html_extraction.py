@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.common import free_name, staged, table
 
-#: Pages of a host that an element must recur on to count as part of the site's template.
-TEMPLATE_PAGES = 10
+#: Distinct pages of a host, and share of them, that an element must recur on to count as part of the site's template.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.3
 
 NODE = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -37,6 +37,7 @@ INLINE = frozenset(
 #: Opening one of these ends an open element of the same tag.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 MAIN = frozenset(["article", "main"])
+ROOTS = frozenset(["html", "body"])
 ASIDE_TAGS = frozenset("head nav footer aside form button select menu dialog iframe object".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search alert dialog form menu menubar".split())
 ASIDE_WORDS = frozenset(
@@ -61,7 +62,7 @@ class Element:
         """Whether tag, role or class mark the element as something beside the main text."""
         if self.tag in ASIDE_TAGS or self.tag == "header" and not self.in_main:
             return True
-        if self.tag in MAIN or self.tag in ("html", "body") or not self.attributes:
+        if self.tag in MAIN or self.tag in ROOTS or not self.attributes:
             return False
         for name, *values in ATTRIBUTE.findall(self.attributes):
             words = set(re.split(r"[^a-z]+", "".join(values).lower()))
@@ -107,22 +108,29 @@ def parse(source: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
     return elements, markup
 
 
+#: Stands among the parts of a page for the page itself.
+PAGE = 0
+
+
 def _digest(source: str, element: Element) -> int:
     return xxhash.xxh3_64_intdigest(source[element.start : element.end].encode("utf-8", "surrogatepass")) >> 1
 
 
-def subtree_hashes(source: str | None) -> list[int]:
-    """Distinct hashes of a page's elements outside its main text; text that an article repeats is no template."""
+def page_parts(source: str | None) -> tuple[int, list[int]]:
+    """A number for the page's content, and PAGE with the distinct hashes of its elements outside the main text.
+
+    Pages with the same main text have the same number, whatever surrounds it.
+    """
     source = source or ""
     elements, _ = parse(source)
     holds_main = [e for e in elements if e.tag in MAIN]
-    return sorted(
-        {
-            _digest(source, e)
-            for e in elements
-            if not e.in_main and e.tag not in INLINE and not any(e.start <= m.start < e.end for m in holds_main)
-        }
-    )
+    parts = {
+        _digest(source, e)
+        for e in elements
+        if not e.in_main and e.tag not in INLINE | ROOTS and not any(e.start <= m.start < e.end for m in holds_main)
+    }
+    content = "".join(source[e.start : e.end] for e in holds_main if not e.in_main) or source
+    return _digest(content, Element("", "", 0, len(content))), [PAGE, *sorted(parts)]
 
 
 def main_text(source: str | None, templates: frozenset[int] = frozenset()) -> str:
@@ -134,7 +142,7 @@ def main_text(source: str | None, templates: frozenset[int] = frozenset()) -> st
     for e in elements:
         if e.start < until:
             continue
-        if e.aside or templates and not e.in_main and e.tag not in MAIN and _digest(source, e) in templates:
+        if e.aside or templates and not e.in_main and e.tag not in MAIN | ROOTS and _digest(source, e) in templates:
             hidden.append((e.start, e.end))
             until = e.end
     shown = [(m.start, m.end) for m in mains] or [(0, len(source))]
@@ -165,23 +173,27 @@ def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def site_templates(pages: DataFrame, least_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """(host, templates): hashes of the elements that at least ``least_pages`` pages of a host hold."""
+def site_templates(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, least_share: float = TEMPLATE_SHARE) -> DataFrame:
+    """(host, templates): hashes of the elements that recur on enough of a host's distinct pages."""
 
-    @F.pandas_udf("array<long>")
-    def hashes(sources: pd.Series) -> pd.Series:
-        return sources.map(subtree_hashes)
+    @F.pandas_udf("page long, parts array<long>")
+    def parts(sources: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([page_parts(s) for s in sources], columns=["page", "parts"])
 
-    parts = pages.select(_host(F.col("url")).alias("host"), F.explode(hashes("html")).alias("part"))
-    recurring = parts.groupBy("host", "part").count().filter(F.col("count") >= least_pages)
-    return recurring.groupBy("host").agg(F.collect_list("part").alias("templates"))
+    found = pages.select(_host(F.col("url")).alias("host"), parts("html").alias("p"))
+    held = found.select("host", "p.page", F.explode("p.parts").alias("part"))
+    counts = held.groupBy("host", "part").agg(F.count_distinct("page").alias("n"))
+    recurring = staged(counts.filter(F.col("n") >= least_pages), "parts")
+    totals = recurring.filter(F.col("part") == PAGE).select("host", F.col("n").alias("pages"))
+    templates = recurring.filter(F.col("part") != PAGE).join(totals, "host").filter(F.col("n") >= least_share * F.col("pages"))
+    return templates.groupBy("host").agg(F.collect_list("part").alias("templates"))
 
 
 def extract_text(pages: DataFrame, result: str = "text", least_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """``pages`` (url, html and any other columns) with the main text of each row.
 
     NULL html counts as empty and gives an empty text. Pages without a host
-    form a group of their own. Repeated rows count as pages each.
+    form a group of their own. Copies of a page count once towards its site's template.
     """
 
     @F.pandas_udf("string")

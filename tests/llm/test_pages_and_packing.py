@@ -40,6 +40,20 @@ def test_repeated_articles_are_kept(spark):
     assert {r.text for r in found.collect()} == {"The same article"}
 
 
+def _texts(spark, sources):
+    rows = [(i, "http://a.example/", source) for i, source in enumerate(sources)]
+    found = html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_copies_and_small_shares_make_no_template(spark):
+    copies = ["<html><body><p>One page</p></body></html>"] * 12
+    others = [f"<p>Story {i}</p>{'<p>Often quoted</p>' if i < 10 else ''}" for i in range(50)]
+    texts = _texts(spark, copies + others)
+    assert texts[:12] == ["One page"] * 12
+    assert texts[12:] == [f"Story {i}" + "\n\nOften quoted" * (i < 10) for i in range(50)]
+
+
 def test_packing_round_trip(spark):
     texts = {1: "words and words " * 900, 2: None, 3: "", 4: "a short text", 5: "<|endoftext|> é 字 " * 40, 6: "x" * 50_000, 7: " " * 5000}
     documents = spark.createDataFrame([*texts.items(), (4, "a short text")], "doc_id long, text string")
