@@ -38,6 +38,8 @@ INLINE = frozenset(
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 MAIN = frozenset(["article", "main"])
 ROOTS = frozenset(["html", "body"])
+#: In a main text, these recur on many pages with real content, such as a heading "Summary" or a cell "Yes".
+LABELS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption summary".split())
 ASIDE_TAGS = frozenset("head nav footer aside form button select menu dialog iframe object".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search alert dialog form menu menubar".split())
 ASIDE_WORDS = frozenset(
@@ -108,29 +110,32 @@ def parse(source: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
     return elements, markup
 
 
-#: Stands among the parts of a page for the page itself.
-PAGE = 0
+#: Stand among the parts of a page for the page itself and for its main text.
+PAGE, MAIN_TEXT = 0, 1
 
 
-def _digest(source: str, element: Element) -> int:
-    return xxhash.xxh3_64_intdigest(source[element.start : element.end].encode("utf-8", "surrogatepass")) >> 1
+def _digest(source: str, start: int, end: int) -> int:
+    return xxhash.xxh3_64_intdigest(source[start:end].encode("utf-8", "surrogatepass")) >> 1
+
+
+def _part(source: str, element: Element) -> int | None:
+    """Hash of an element that may be part of a template; its last bit says whether it is in the main text."""
+    if element.tag in INLINE or element.tag in ROOTS or element.tag in MAIN or element.in_main and element.tag in LABELS:
+        return None
+    return _digest(source, element.start, element.end) & ~1 | element.in_main
 
 
 def page_parts(source: str | None) -> tuple[int, list[int]]:
-    """A number for the page's content, and PAGE with the distinct hashes of its elements outside the main text.
+    """A number for the page's content, and the distinct hashes of its elements with PAGE and, if it has one, MAIN_TEXT.
 
     Pages with the same main text have the same number, whatever surrounds it.
     """
     source = source or ""
     elements, _ = parse(source)
-    holds_main = [e for e in elements if e.tag in MAIN]
-    parts = {
-        _digest(source, e)
-        for e in elements
-        if not e.in_main and e.tag not in INLINE | ROOTS and not any(e.start <= m.start < e.end for m in holds_main)
-    }
-    content = "".join(source[e.start : e.end] for e in holds_main if not e.in_main) or source
-    return _digest(content, Element("", "", 0, len(content))), [PAGE, *sorted(parts)]
+    mains = [e for e in elements if e.tag in MAIN]
+    parts = {_part(source, e) for e in elements if not any(e.start <= m.start < e.end for m in mains)} - {None}
+    content = "".join(source[e.start : e.end] for e in mains if not e.in_main) or source
+    return _digest(content, 0, len(content)), [PAGE, *[MAIN_TEXT] * bool(mains), *sorted(parts)]
 
 
 def main_text(source: str | None, templates: frozenset[int] = frozenset()) -> str:
@@ -142,7 +147,7 @@ def main_text(source: str | None, templates: frozenset[int] = frozenset()) -> st
     for e in elements:
         if e.start < until:
             continue
-        if e.aside or templates and not e.in_main and e.tag not in MAIN | ROOTS and _digest(source, e) in templates:
+        if e.aside or templates and _part(source, e) in templates:
             hidden.append((e.start, e.end))
             until = e.end
     shown = [(m.start, m.end) for m in mains] or [(0, len(source))]
@@ -184,8 +189,11 @@ def site_templates(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, least_sh
     held = found.select("host", "p.page", F.explode("p.parts").alias("part"))
     counts = held.groupBy("host", "part").agg(F.count_distinct("page").alias("n"))
     recurring = staged(counts.filter(F.col("n") >= least_pages), "parts")
-    totals = recurring.filter(F.col("part") == PAGE).select("host", F.col("n").alias("pages"))
-    templates = recurring.filter(F.col("part") != PAGE).join(totals, "host").filter(F.col("n") >= least_share * F.col("pages"))
+    # Elements of main texts are set against the pages that have one, others against all pages.
+    inside, marks = F.col("part").bitwiseAND(1).alias("inside"), F.col("part").isin(PAGE, MAIN_TEXT)
+    totals = recurring.filter(marks).select("host", inside, F.col("n").alias("pages"))
+    templates = recurring.filter(~marks).select("host", inside, "part", "n").join(totals, ["host", "inside"])
+    templates = templates.filter(F.col("n") >= least_share * F.col("pages"))
     return templates.groupBy("host").agg(F.collect_list("part").alias("templates"))
 
 

@@ -54,6 +54,11 @@ def test_copies_and_small_shares_make_no_template(spark):
     assert texts[12:] == [f"Story {i}" + "\n\nOften quoted" * (i < 10) for i in range(50)]
 
 
+def test_notices_repeated_inside_articles_are_removed(spark):
+    article = "<article><h2>Summary</h2><p>Story {}</p><div class='x7'><p>Join our club</p></div></article>"
+    assert _texts(spark, [article.format(i) for i in range(12)]) == [f"Summary\n\nStory {i}" for i in range(12)]
+
+
 def test_packing_round_trip(spark):
     texts = {1: "words and words " * 900, 2: None, 3: "", 4: "a short text", 5: "<|endoftext|> é 字 " * 40, 6: "x" * 50_000, 7: " " * 5000}
     documents = spark.createDataFrame([*texts.items(), (4, "a short text")], "doc_id long, text string")
