@@ -47,6 +47,13 @@ ASIDE_WORDS = frozenset(
     "consent footer header masthead menu nav navbar navigation newsletter notice notices popup promo promoted "
     "promotion related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Listed words that also name parts of an article, and those that ids of its sections have as their subject.
+ARTICLE_WORDS = frozenset("header masthead banner notice notices".split())
+SUBJECT_WORDS = frozenset(
+    "advertising advertisement comment consent cookie cookies menu navigation promotion sharing social sponsor".split()
+)
+ASIDE_CLASSES = ASIDE_WORDS - ARTICLE_WORDS
+ASIDE_IDS = ASIDE_CLASSES - SUBJECT_WORDS
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 
@@ -67,8 +74,14 @@ class Element:
         if self.tag in MAIN or self.tag in ROOTS or not self.attributes:
             return False
         for name, *values in ATTRIBUTE.findall(self.attributes):
-            words = set(re.split(r"[^a-z]+", "".join(values).lower()))
-            if words & (ASIDE_ROLES if name.lower() == "role" else ASIDE_WORDS):
+            name, value = name.lower(), "".join(values).lower()
+            if name == "role":
+                listed, words = ASIDE_ROLES, value.split()
+            elif self.in_main:
+                listed, words = ASIDE_IDS if name == "id" else ASIDE_CLASSES, value.split()
+            else:
+                listed, words = ASIDE_WORDS, re.split(r"[^a-z]+", value)
+            if not listed.isdisjoint(words):
                 return True
         return False
 

@@ -59,6 +59,15 @@ def test_notices_repeated_inside_articles_are_removed(spark):
     assert _texts(spark, [article.format(i) for i in range(12)]) == [f"Summary\n\nStory {i}" for i in range(12)]
 
 
+def test_parts_of_an_article_named_like_asides_are_kept():
+    page = (
+        "<article><header class='entry-header'><h1>Title</h1></header><div class='section-header'>Part</div>"
+        "<section id='social'><p>Social life</p></section><section id='notice-period'><p>A month</p></section>"
+        "<div class='box share'>Tweet</div></article>"
+    )
+    assert html_extraction.main_text(page) == "Title\n\nPart\n\nSocial life\n\nA month"
+
+
 def test_packing_round_trip(spark):
     texts = {1: "words and words " * 900, 2: None, 3: "", 4: "a short text", 5: "<|endoftext|> é 字 " * 40, 6: "x" * 50_000, 7: " " * 5000}
     documents = spark.createDataFrame([*texts.items(), (4, "a short text")], "doc_id long, text string")
