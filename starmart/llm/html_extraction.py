@@ -21,6 +21,8 @@ from starmart.llm.common import free_name, staged, table
 
 #: Distinct pages of a host, and share of them, that an element must recur on to count as part of the site's template.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.3
+#: The least share of a host's main texts for an element inside them: fewer may quote the same sentence.
+MAIN_TEXT_SHARE = 0.5
 
 NODE = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -206,7 +208,8 @@ def site_templates(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, least_sh
     inside, marks = F.col("part").bitwiseAND(1).alias("inside"), F.col("part").isin(PAGE, MAIN_TEXT)
     totals = recurring.filter(marks).select("host", inside, F.col("n").alias("pages"))
     templates = recurring.filter(~marks).select("host", inside, "part", "n").join(totals, ["host", "inside"])
-    templates = templates.filter(F.col("n") >= least_share * F.col("pages"))
+    share = F.when(F.col("inside") == 1, max(least_share, MAIN_TEXT_SHARE)).otherwise(least_share)
+    templates = templates.filter(F.col("n") >= share * F.col("pages"))
     return templates.groupBy("host").agg(F.collect_list("part").alias("templates"))
 
 
