@@ -47,7 +47,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{32,}")
 CHECKED = re.compile(r"(?:gh[opusr]|npm)_([0-9A-Za-z]{30})([0-9A-Za-z]{6})(?![0-9A-Za-z])")
 JWT = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
-PEM = re.compile(r"-----BEGIN ((?:[A-Z]+ )?PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+PEM = re.compile(
+    r"-----BEGIN ((?:[A-Z]+ )?PRIVATE KEY)-----((?:\s*[A-Za-z][A-Za-z0-9-]*: [^\r\n]*[\r\n])*)([A-Za-z0-9+/=\s]+)-----END \1-----"
+)
+OPENSSH = b"openssh-key-v1\0"
 BASE62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
 #: Marks lower-case hexadecimal digits with "h", so that a long run of them is a keyword as well.
@@ -71,12 +74,39 @@ def _is_jwt(m: re.Match) -> bool:
     return isinstance(header, dict) and "alg" in header
 
 
-def _is_der(m: re.Match) -> bool:
-    """Whether the key's bytes are as many as the length that its own header states."""
+def _is_key(m: re.Match) -> bool:
+    """Whether the key's bytes have the form and length that its headers or its own fields state."""
     try:
-        raw = base64.b64decode("".join(m[2].split()), validate=True)
+        raw = base64.b64decode("".join(m[3].split()), validate=True)
     except (ValueError, binascii.Error):
         return False
+    if m[1].startswith("OPENSSH"):
+        return _is_openssh(raw)
+    if "ENCRYPTED" in m[2]:
+        # Such keys are encrypted as a whole, in full cipher blocks.
+        return len(raw) > 0 and len(raw) % (16 if "AES" in m[2] else 8) == 0
+    return _is_der(raw)
+
+
+def _is_openssh(raw: bytes) -> bool:
+    """Cipher, key derivation and its options, the number of keys, public keys and the private part, to the last byte."""
+    if not raw.startswith(OPENSSH):
+        return False
+    at, fields, left = len(OPENSSH), [], 3
+    while left:
+        size = int.from_bytes(raw[at : at + 4])
+        fields.append(raw[at + 4 : at + 4 + size])
+        at, left = at + 4 + size, left - 1
+        if at > len(raw) - 4 * (left > 0):
+            return False
+        if len(fields) == 3:
+            left = int.from_bytes(raw[at : at + 4]) + 1
+            at += 4
+    # Ciphers that authenticate put a tag of 16 bytes after the private part.
+    return len(fields) > 4 and len(raw) - at == (16 if b"gcm" in fields[0] or b"poly1305" in fields[0] else 0)
+
+
+def _is_der(raw: bytes) -> bool:
     if len(raw) < 4 or raw[0] != 0x30:
         return False
     if raw[1] < 0x80:
@@ -111,7 +141,7 @@ class Scanner:
                 good = m and _is_jwt(m)
             elif kind == "pem":
                 m = PEM.match(text, start)
-                good = m and _is_der(m)
+                good = m and _is_key(m)
             else:
                 m = CHECKED.match(text, start)
                 good = m and base62_checksum(m[1]) == m[2]

@@ -65,6 +65,22 @@ def test_secrets():
     assert scan(None) == scan("") == []
 
 
+def test_openssh_keys_and_keys_with_headers():
+    # All keys here are made up for the test.
+    def pem(label, raw, headers=""):
+        return f"-----BEGIN {label}-----\n{headers}{base64.b64encode(raw).decode()}\n-----END {label}-----"
+
+    field = lambda x: len(x).to_bytes(4) + x
+    parts = [field(b"none"), field(b"none"), field(b""), (1).to_bytes(4), field(b"public"), field(b"private!")]
+    key = b"openssh-key-v1\0" + b"".join(parts)
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF\n\n"
+    good = [pem("OPENSSH PRIVATE KEY", key), pem("RSA PRIVATE KEY", b"0123456789abcdef" * 3, headers)]
+    bad = [pem("OPENSSH PRIVATE KEY", key[:-1]), pem("OPENSSH PRIVATE KEY", key[:30]), pem("RSA PRIVATE KEY", b"0123456789", headers)]
+    scan = secret_scan.Scanner().scan
+    assert [[x for x in scan(text) if x[0] == "pem"] for text in good] == [[("pem", 0, len(text))] for text in good]
+    assert not any(x[0] == "pem" for text in bad for x in scan(text))
+
+
 def test_secret_columns(spark):
     rows = [(1, "x token=abcdefgh1", 0), (1, "x token=abcdefgh1", 0), (None, None, 0), (2, "y " * 200_000 + "f" * 40, 0)]
     found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, spans int"), "found").collect()
