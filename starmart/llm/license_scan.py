@@ -19,6 +19,26 @@ from pyspark.sql import functions as F
 
 from starmart.llm.common import table
 
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. "
+)
+BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. "
+)
+BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
 #: Public licence notices as they are commonly written, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": [
@@ -47,10 +67,20 @@ TEMPLATES = {
     ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met:",
+        BSD + BSD_NAMES + BSD_DISCLAIMER,
     ],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", BSD + BSD_DISCLAIMER],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1."],
+    "Apache-1.1": ["Licensed under the Apache License, Version 1.1."],
     "ISC": [
+        "Released under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
@@ -67,13 +97,30 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC-BY-ND-4.0": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "all-rights-reserved": ["All rights reserved."],
 }
 SIGNS = re.compile(r"licen[sc]e|licensed|rights\s+reserved|permission|redistribut|public\s+domain|\bcc\s+by\b", re.IGNORECASE)
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+#: Words that tell licences apart by name, version or clause: a notice has exactly those of its template.
+TELLING = re.compile(
+    r"(?:v|version-?)?\d+(?:\.\d+)*|\d-clause|apache|mit|isc|bsd|gnu|affero|lesser|library|general|mozilla|cc|by(?:-(?:nc|nd|sa))+"
+    r"|attribution.*|neither|endorse|advertising"
+)
 #: Templates whose wording is compared with a block, best compression first.
-CONFIRMED = 4
+CONFIRMED = 8
 #: Words of a template that a block must hold, in order, to count as that licence.
 LEAST_SHARE = 0.8
 
@@ -104,6 +151,11 @@ def _wording(template: list[str], words: list[tuple[str, int, int]]) -> tuple[in
     return same, last - first - same, words[first][1], words[last - 1][2]
 
 
+def _telling(words: list[str]) -> list[str]:
+    # Clauses may be numbered or not.
+    return [w for w in words if TELLING.fullmatch(w) and not (len(words) > 100 and w.isdigit())]
+
+
 def find_notices(text: str | None) -> list[tuple[str, int, int, int, int]]:
     """Licence, start, end (in characters, end exclusive), words missing and words added of each notice."""
     text, found, done = text or "", [], 0
@@ -122,7 +174,8 @@ def find_notices(text: str | None) -> list[tuple[str, int, int, int, int]]:
             words = [(m[0].lower(), start + m.start(), start + m.end()) for m in WORD.finditer(text[start:end])]
             same, added, first, last = _wording(template, words)
             # Words in between count against a notice as missing ones do.
-            if same >= LEAST_SHARE * max(len(template), same + added):
+            notice = [w for w, a, b in words if first <= a and b <= last]
+            if same >= LEAST_SHARE * max(len(template), same + added) and _telling(notice) == _telling(template):
                 closeness = (same - added - 2 * (len(template) - same), name)
                 best = max(best or (closeness,), (closeness, (name, first, last, len(template) - same, added)))
         if best:

@@ -97,3 +97,18 @@ def test_licences_and_changed_wording():
         for notice in texts:
             assert [x[0] for x in license_scan.find_notices(f"some words {notice} then others")] == [name]
     assert license_scan.find_notices(None) == license_scan.find_notices("the licence of a driver, with permission") == []
+
+
+def test_licences_that_differ_in_one_word_or_clause():
+    bsd = license_scan.BSD + license_scan.BSD_DISCLAIMER
+    cases = {
+        "Released under the ISC License.": ["ISC"],
+        "Released under the Foo License.": [],
+        "Licensed under the Apache License, Version 1.1.": ["Apache-1.1"],
+        "Licensed under the Apache License, Version 1.0.": [],
+        "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+        license_scan.TEMPLATES["GPL-3.0"][1].replace("GNU General", "GNU Affero General"): ["AGPL-3.0"],
+        bsd: ["BSD-2-Clause"],
+        bsd.replace("1. ", "").replace("2. ", ""): ["BSD-2-Clause"],
+    }
+    assert {text: [x[0] for x in license_scan.find_notices(f"some words {text} then others")] for text in cases} == cases
