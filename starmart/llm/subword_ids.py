@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -23,11 +24,40 @@ from pyspark.sql.types import StringType
 
 from starmart.llm.common import table
 
-SPACE = "▁"
-#: Longer words are encoded each time they occur, so that kept ones take little memory.
-KEPT_WORD = 48
-KEPT_WORDS = 1 << 17
+#: Letters, or other characters without letters, with the spaces before them. ² goes with punctuation in some pieces.
+WORD = re.compile(r"▁*(?:[^\W\d_²]+|(?:[^\w▁]|[\d_²])+)|▁+")
+#: The ids of so many words are kept for the next time, if they are no longer than this, and answers for so many pairs.
+KEPT_WORDS, KEPT_LENGTH = 1 << 19, 32
 KEPT_PAIRS = 1 << 20
+NONE = -1
+
+
+class _Words(dict):
+    """Ids of words, found when they are first asked for."""
+
+    def __init__(self, ids: Callable[[str], bytes]):
+        self.ids = ids
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.ids(word)
+        if len(word) <= KEPT_LENGTH:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+
+class _Pairs(dict):
+    """Answers for pairs of numbers, each pair as one number."""
+
+    def __init__(self, answer: Callable[[int, int], bool]):
+        self.answer = answer
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= KEPT_PAIRS:
+            self.clear()
+        self[pair] = self.answer(pair >> 32, pair & 0xFFFFFFFF)
+        return self[pair]
 
 
 class PieceTable:
@@ -49,16 +79,15 @@ class PieceTable:
         self.automaton = ahocorasick.Automaton()
         for piece in self.scores:
             if merges := self._history(piece):
-                self.automaton.add_word(piece, len(self.ids))
+                self.automaton.add_word(piece, (len(self.ids), len(piece)))
                 self.merges.append(merges)
                 self.ids.append(lib.piece_to_id(piece).to_bytes(4, "little"))
                 self.lengths.append(len(piece))
         self.automaton.make_automaton()
-        # Where no piece goes on with a space after other text, words can be encoded one by one.
-        whole = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.scores)
-        self.words = re.compile("(?s).+" if whole else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.parts = lru_cache(KEPT_PAIRS)(self._parts)
-        self.kept = lru_cache(KEPT_WORDS)(self.word_ids)
+        # If no piece reaches over the end of a word, words can be encoded one by one.
+        self.word = WORD if all(len(WORD.findall(piece)) == 1 for piece in self.scores) else re.compile("(?s).+")
+        self.apart = _Pairs(self._stay_apart)
+        self.words = _Words(self._word_ids)
 
     def _history(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
         """The merges that make a piece from its letters, best score first, then from the left; None if it ends as several."""
@@ -74,7 +103,7 @@ class PieceTable:
             last.append(parts[-1])
         return scores, first, last
 
-    def _parts(self, a: int, b: int) -> bool:
+    def _stay_apart(self, a: int, b: int) -> bool:
         """Whether two pieces stay apart when their letters are merged side by side."""
         (left, _, ends), (right, starts, _) = self.merges[a], self.merges[b]
         i = j = 0
@@ -91,30 +120,29 @@ class PieceTable:
             else:
                 j += 1
 
-    def word_ids(self, word: str) -> bytes:
-        """Ids of a word, four bytes each. Letters that no piece has become the ids of their bytes."""
-        last: list[int | None] = [None] * (len(word) + 1)
-        lengths, parts = self.lengths, self.parts
-        for end, piece in self.automaton.iter(word):
-            if last[end + 1] is None:
-                before = last[end + 1 - lengths[piece]]
-                if before is None or parts(before, piece):
-                    last[end + 1] = piece
-        out, at = [], len(word)
+    def _word_ids(self, text: str) -> bytes:
+        """Ids of a text, four bytes each. Letters that no piece has become the ids of their bytes."""
+        last, apart = [NONE] * (len(text) + 1), self.apart
+        for end, (piece, length) in self.automaton.iter(text):
+            end += 1
+            if last[end] == NONE:
+                before = last[end - length]
+                if before == NONE or apart[before << 32 | piece]:
+                    last[end] = piece
+        out, at = [], len(text)
         while at:
             piece = last[at]
-            if piece is None:
+            if piece == NONE:
                 at -= 1
-                out.append(b"".join(self.bytes[b].to_bytes(4, "little") for b in word[at].encode("utf-8", "surrogatepass")))
+                out.append(b"".join(self.bytes[b].to_bytes(4, "little") for b in text[at].encode("utf-8", "surrogatepass")))
             else:
-                at -= lengths[piece]
+                at -= self.lengths[piece]
                 out.append(self.ids[piece])
         return b"".join(reversed(out))
 
     def encode(self, text: str) -> np.ndarray:
-        words = self.words.findall(self.library.normalize(text))
-        found = [self.kept(w) if len(w) <= KEPT_WORD else self.word_ids(w) for w in words]
-        return np.frombuffer(b"".join(found), "<u4")
+        words = self.word.findall(self.library.normalize(text))
+        return np.frombuffer(b"".join([self.words[w] for w in words]), "<u4")
 
 
 @lru_cache(1)
@@ -139,7 +167,8 @@ def encode(
         last = [pieces.library.eos_id()] * end
         return pd.Series([np.concatenate([first, pieces.encode(t or ""), last]).astype("int32") for t in texts])
 
-    return documents.withColumn(result, ids(F.col(f"`{text_column}`")))
+    # Else Spark encodes a text again for each column made from its ids.
+    return documents.withColumn(result, ids.asNondeterministic()(F.col(f"`{text_column}`")))
 
 
 def decode(tokenised: DataFrame, model: bytes, ids_column: str = "ids", result: str = "decoded") -> DataFrame:
