@@ -20,7 +20,6 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from starmart.llm.common import table
 
@@ -64,7 +63,7 @@ class PieceTable:
     """Encoder for the pieces of one model."""
 
     def __init__(self, model: bytes):
-        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.library = _library(model)
         lib, size = self.library, self.library.get_piece_size()
         special = {i for i in range(size) if lib.is_control(i) or lib.is_byte(i) or lib.is_unknown(i)}
         self.scores = {lib.id_to_piece(i): lib.get_score(i) for i in range(size) if i not in special}
@@ -145,6 +144,11 @@ class PieceTable:
         return np.frombuffer(b"".join([self.words[w] for w in words]), "<u4")
 
 
+@lru_cache(1)
+def _library(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 @lru_cache(1)
 def _table(model: bytes) -> PieceTable:
     return PieceTable(model)
@@ -157,7 +161,8 @@ def encode(
 
     The ids equal those of the SentencePiece library. ``begin`` and ``end`` add the
     model's ids for them. A NULL text counts as empty. Rows are encoded one by one,
-    so repeated rows have equal ids. ``result`` replaces a column of that name.
+    so repeated rows have equal ids. ``result`` replaces a column of that name. Store
+    the ids before making several columns from them, or Spark encodes again for each.
     """
 
     @F.pandas_udf("array<int>")
@@ -167,25 +172,25 @@ def encode(
         last = [pieces.library.eos_id()] * end
         return pd.Series([np.concatenate([first, pieces.encode(t or ""), last]).astype("int32") for t in texts])
 
-    # Else Spark encodes a text again for each column made from its ids.
-    return documents.withColumn(result, ids.asNondeterministic()(F.col(f"`{text_column}`")))
+    return documents.withColumn(result, ids(F.col(f"`{text_column}`")))
 
 
 def decode(tokenised: DataFrame, model: bytes, ids_column: str = "ids", result: str = "decoded") -> DataFrame:
-    """``tokenised`` with the text of each array of ids as a column ``result``; NULL ids give an empty text."""
+    """``tokenised`` with a struct column ``result`` for each array of ids: their number n, sha256 and text.
 
-    @F.pandas_udf("string")
-    def text(ids: pd.Series) -> pd.Series:
-        library = _table(model).library
-        return pd.Series([library.decode([] if row is None else row.tolist()) for row in ids])
-
-    return tokenised.withColumn(result, text(F.col(f"`{ids_column}`")))
+    The digest is that of the ids as little-endian unsigned 32-bit integers. NULL
+    counts as no ids, which have an empty text. ``result`` replaces a column of that name.
+    """
 
+    @F.pandas_udf("n long, sha256 string, text string")
+    def read(ids: pd.Series) -> pd.DataFrame:
+        library, rows = _library(model), []
+        for row in ids:
+            row = np.zeros(0, "<u4") if row is None else np.asarray(row, "<u4")
+            rows.append((len(row), hashlib.sha256(row.tobytes()).hexdigest(), library.decode(row.tolist())))
+        return pd.DataFrame(rows, columns=["n", "sha256", "text"])
 
-@F.pandas_udf(StringType())
-def ids_sha256(ids: pd.Series) -> pd.Series:
-    """SHA-256 of ids as little-endian unsigned 32-bit integers."""
-    return pd.Series([hashlib.sha256(row.astype("<u4").tobytes()).hexdigest() for row in ids])
+    return tokenised.withColumn(result, read(F.col(f"`{ids_column}`")))
 
 
 def read_model(folder: str | None = None) -> bytes:
@@ -196,9 +201,8 @@ def read_model(folder: str | None = None) -> bytes:
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and digest of each document's ids, and the digest of the text decoded from them."""
-    model = read_model()
-    encoded = encode(table(spark, base_dir, "documents").select("doc_id", "text"), model)
-    return decode(encoded, model).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    model, decoded = read_model(), F.col("decoded")
+    return decode(encode(table(spark, base_dir, "documents").select("doc_id", "text"), model), model).select(
+        "doc_id", decoded["n"].alias("n_tokens"), decoded["sha256"].alias("ids_sha256"),
+        F.sha2(decoded["text"], 256).alias("decoded_sha256"),
     )

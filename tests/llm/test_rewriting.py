@@ -117,6 +117,9 @@ def test_encode_and_decode_tables(spark, model):
     documents = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, decoded int")
     found = subword_ids.decode(subword_ids.encode(documents, model), model)
     assert found.columns == ["doc_id", "text", "decoded", "ids"]
-    assert [r.decoded for r in found.orderBy("doc_id").collect()] == [texts[0], texts[0], "", "", *texts[3:]]
+    nothing = found.selectExpr("CAST(NULL AS array<int>) AS ids")
+    assert subword_ids.decode(nothing, model).first().decoded.n == 0
+    assert [r.decoded.text for r in found.orderBy("doc_id").collect()] == [texts[0], texts[0], "", "", *texts[3:]]
+    assert all(r.decoded.n == len(r.ids) for r in found.collect())
     assert {r.ids[0] for r in found.collect()} == {1} and {r.ids[-1] for r in found.collect()} == {2}
     assert subword_ids.encode(documents.limit(0), model).count() == 0
