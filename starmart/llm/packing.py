@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -33,10 +34,30 @@ STEP = 8
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def encoder(vocabulary: bytes) -> tiktoken.Encoding:
+#: This text in a document is one token, the one after the last of the vocabulary.
+END_OF_TEXT = "<|endoftext|>"
+#: Matching SPLIT fails on runs of white space of a million characters, so long runs are cut out before.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
+def encoder(vocabulary: bytes) -> Callable[[str], list[int]]:
     """The byte-level tokenizer of a file of lines "base64-token rank"."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special = {END_OF_TEXT: len(ranks)}
+    words = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(END_OF_TEXT, end):
+                end -= 1  # SPLIT leaves the last one to the word that follows
+            ids += words.encode(text[at : run.start()], allowed_special="all") + spaces.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + words.encode(text[at:], allowed_special="all")
+
+    return encode
 
 
 def best_pattern(sizes: np.ndarray, prices: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -150,7 +171,7 @@ def _pieces(documents: DataFrame, vocabulary: bytes, sequence_tokens: int, step:
     """Tokenise and cut: one row a piece, ranked among the pieces of its size from the same task."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, seen, task = encoder(vocabulary).encode_ordinary, Counter(), TaskContext.get().partitionId()
+        encode, seen, task = encoder(vocabulary), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

@@ -70,10 +70,10 @@ def test_parts_of_an_article_named_like_asides_are_kept():
 
 def test_packing_round_trip(spark):
     texts = {1: "words and words " * 900, 2: None, 3: "", 4: "a short text", 5: "<|endoftext|> é 字 " * 40, 6: "x" * 50_000, 7: " " * 5000}
+    texts |= {8: f"a{' ' * 3_000_000}b", 9: f"a{' ' * 2000}<|endoftext|>{'\n' * 1500}<|endoftext", 10: "\t " * 900 + "\u3000 c"}
     documents = spark.createDataFrame([*texts.items(), (4, "a short text")], "doc_id long, text string")
     pieces = packing.pack(documents, packing.read_vocabulary()).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for doc_id, rows in pieces.groupby("doc_id"):
         ids = np.array([*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 1], "<u4")
         for row in rows.itertuples():
