@@ -72,7 +72,7 @@ def compact_partitions(spark: SparkSession, base_dir: str, small_files: int = 8)
     """Write the fact with several small files per partition, then compact the
     partitions the inventory shows with more than one file."""
     path = write_partitioned_fact(spark, base_dir, files_per_partition=small_files)
-    chosen = parquet_io.compact(spark, path, PARTITIONS, min_files=2)
+    chosen = parquet_io.compact(spark, path, PARTITIONS)
     log.info("compacted %d partition(s)", len(chosen))
     return spark.read.parquet(path)
 
@@ -170,7 +170,7 @@ def daily_load_with_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     arrived = feed.where(utc_date("ingested_at") <= F.lit(run_day))
     root = new_work_dir(spark, "warehouse")
     report = pipeline.run_incremental(spark, arrived, tables.product_catalog(spark, base_dir), root,
-                                      seed_log=tables.load_marks(spark, base_dir), compact_min_files=2)
+                                      seed_log=tables.load_marks(spark, base_dir), compact=True)
     log.info("daily run for %s: steps %s", run_day, report.done)
     return pipeline.stored_fact(spark, root, with_parts=True)
 

@@ -109,7 +109,7 @@ def run_incremental(
     root: str,
     seed_log: DataFrame | None = None,
     stop_after: str | None = None,
-    compact_min_files: int | None = None,
+    compact: bool = False,
     source: str = "order_feed",
 ) -> RunReport:
     """One incremental run over ``feed`` into the warehouse at ``root``.
@@ -163,8 +163,8 @@ def run_incremental(
         if stop_after == "mark":
             return report
 
-        if compact_min_files is not None:
-            parquet_io.compact(spark, f"{root}/fact", PARTITIONS, min_files=compact_min_files)
+        if compact:
+            parquet_io.compact(spark, f"{root}/fact", PARTITIONS, sort_by=["order_id"])
             report.done.append("compact")
         return report
     finally:

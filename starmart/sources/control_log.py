@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.sources import parquet_io
 from starmart.sources.tables import MARK_COLUMNS
 
 LOG_SCHEMA = T.StructType(
@@ -72,7 +73,7 @@ def append_runs(runs: DataFrame, log_path: str) -> None:
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    except Exception:
+    """The log at ``log_path``; one that was never written has no rows."""
+    if not parquet_io.table_exists(spark, log_path):
         return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(log_path)

@@ -1,5 +1,5 @@
 """Parquet tables: replace, partitioned writes, inventory, pruned scans,
-compaction, append-only quarantine and partition-scoped upserts.
+compaction by file size, append-only quarantine and partition-scoped upserts.
 
 All writes go through Spark's file writer. Partition replacement uses dynamic
 partition overwrite, which commits each rewritten partition as a whole and
@@ -10,22 +10,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import utc_date
 from starmart.operators.incremental import null_safe_anti_join
+from starmart.session import materialize
 
 QUARANTINE_PARTITION = "arrival_month"
+TARGET_FILE_BYTES = 128 << 20
+#: Keys next to each other whose locations are stored in one folder.
+LOCATION_BLOCK = 10_000_000
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """Whether anything is stored at ``path``.
+
+    Only a missing or empty folder counts as no table. Any other failure to read
+    it, such as a broken file, is raised, so that no caller replaces stored rows.
+    """
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+            if files.select("path").isEmpty():
+                return False
+        raise
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -93,41 +108,45 @@ def compact(
     spark: SparkSession,
     path: str,
     partition_cols: Sequence[str],
-    min_files: int = 2,
-    target_files: int = 1,
+    target_bytes: int = TARGET_FILE_BYTES,
+    sort_by: Sequence[str] = (),
 ) -> list[tuple]:
-    """Rewrite partitions made of at least ``min_files`` files into ``target_files``.
+    """Rewrite partitions made of many small files into files of about ``target_bytes``.
 
-    Partitions are chosen from the inventory (a short list, one row per
-    partition); only those are read and replaced, by dynamic partition
-    overwrite, so every other partition keeps its files. Returns the chosen
-    partition values.
+    A file is small below a quarter of that. Partitions with two small files or
+    more are chosen from the file sizes (one row per partition), if fewer files can
+    hold their rows. Only those are read and replaced, by dynamic partition overwrite.
+    No partition gains files, and a second run finds nothing to do. ``sort_by``
+    orders the rows of each file. Returns the chosen partition values.
     """
-    inventory = partition_inventory(spark, path, partition_cols)
-    chosen = [tuple(r) for r in inventory.where(F.col("files") >= min_files).select(*partition_cols).collect()]
+    cols = list(partition_cols)
+    files = spark.read.parquet(path).groupBy(*cols, F.col("_metadata.file_path").alias("_file")).agg(
+        F.max("_metadata.file_size").alias("_bytes"))
+    sizes = files.groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("_files"),
+        F.count_if(F.col("_bytes") < target_bytes / 4).alias("_small"),
+        F.ceil(F.sum("_bytes") / target_bytes).cast("int").alias("_wanted"),
+    )
+    chosen = sizes.where((F.col("_small") >= 2) & (F.col("_wanted") < F.col("_files"))).select(*cols, "_wanted").collect()
     if not chosen:
         return []
+    partitions = [tuple(r)[:-1] for r in chosen]
     table = spark.read.parquet(path)
-    picked = None
-    for values in chosen:
-        term = F.lit(True)
-        for c, v in zip(partition_cols, values):
-            term = term & (F.col(c) == F.lit(v))
-        picked = term if picked is None else picked | term
-    rows = table.where(picked)
-    clustered = (
-        rows.hint("rebalance", *partition_cols)
-        if target_files == 1
-        else rows.repartition(*[F.col(c) for c in partition_cols], F.pmod(F.xxhash64(*rows.columns), F.lit(target_files)))
-    )
+    rows = table.where(_partition_filter(cols, partitions))
+    wanted = spark.createDataFrame(chosen, sizes.select(*cols, "_wanted").schema)
+    # Rows of one partition and number meet in one task, which writes one file for them.
+    numbered = rows.join(F.broadcast(wanted), cols).withColumn(
+        "_number", F.pmod(F.xxhash64(*rows.columns), F.col("_wanted")))
     (
-        clustered
+        numbered.repartition(*cols, "_number")
+        .sortWithinPartitions(*cols, "_number", *sort_by)
+        .select(*table.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
+        .partitionBy(*cols)
         .parquet(path)
     )
-    return chosen
+    return partitions
 
 
 def append_new_rows(
@@ -220,9 +239,15 @@ def upsert_partitions(
     keys = batch.select(key).distinct()
     holders = stored.where(in_range).join(keys, key, "left_semi").select(*cols)
     touched = [tuple(r) for r in batch.select(*cols).unionByName(holders).distinct().collect()]
-    in_touched = _partition_filter(cols, touched)
-    kept = stored.where(in_touched).join(keys, key, "left_anti")
-    result = kept.unionByName(batch.select(*stored.columns))
+    _rewrite(spark, batch, keys, path, key, cols, touched)
+    return touched
+
+
+def _rewrite(spark: SparkSession, batch: DataFrame, keys: DataFrame, path: str, key: str, cols: list[str],
+             touched: Sequence[tuple]) -> None:
+    """Replace the ``touched`` partitions by their rows without ``keys``, plus the batch."""
+    stored = spark.read.parquet(path)
+    result = stored.where(_partition_filter(cols, touched)).join(keys, key, "left_anti").unionByName(batch.select(*stored.columns))
     present = {tuple(r) for r in result.select(*cols).distinct().collect()}
     (
         result.hint("rebalance", *cols)
@@ -237,6 +262,69 @@ def upsert_partitions(
         if values not in present:
             sub = "/".join(f"{c}={v}" for c, v in zip(cols, values))
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{sub}")
+
+
+def _located(rows: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    return rows.select(key, *cols, F.floor(F.col(key) / LOCATION_BLOCK).alias("key_block"))
+
+
+def write_locations(spark: SparkSession, path: str, locations: str, key: str, partition_cols: Sequence[str]) -> None:
+    """Record at ``locations`` which partition of the table at ``path`` holds each key."""
+    write_partitioned(_located(spark.read.parquet(path), key, partition_cols), locations, ["key_block"], sort_by=[key])
+
+
+def stored_rows(spark: SparkSession, keys: DataFrame, path: str, locations: str, key: str,
+                partition_cols: Sequence[str]) -> DataFrame:
+    """The rows of ``keys`` in the table at ``path``, read from the partitions that hold them and no others."""
+    found = _lookup(spark, keys, locations, key).select(*partition_cols).distinct().collect()
+    held = spark.read.parquet(path).where(_partition_filter(partition_cols, [tuple(r) for r in found]))
+    return held.join(keys.select(key).distinct(), key, "left_semi")
+
+
+def _lookup(spark: SparkSession, keys: DataFrame, locations: str, key: str) -> DataFrame:
+    blocks = [r[0] for r in keys.select(F.floor(F.col(key) / LOCATION_BLOCK)).distinct().collect()]
+    return spark.read.parquet(locations).where(F.col("key_block").isin(blocks)).join(keys.select(key).distinct(), key, "left_semi")
+
+
+def upsert_located(
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    locations: str,
+    key: str,
+    partition_cols: Sequence[str],
+    gone: DataFrame | None = None,
+) -> list[tuple]:
+    """Upsert ``batch`` (one row per key) and remove the keys of ``gone``, by recorded locations.
+
+    The locations say which partitions hold the keys, so only those and the ones
+    that receive rows are read and rewritten, however old the batch's corrections
+    are. ``batch`` and ``gone`` must not read from ``path``. Locations first gain the
+    new places, and lose the old ones after the rows are written, so a run that stops
+    part way can be repeated. Returns the rewritten partitions.
+    """
+    cols = list(partition_cols)
+    if not table_exists(spark, path):
+        write_partitioned(batch, path, cols, sort_by=[key])
+        write_locations(spark, path, locations, key, cols)
+        return []
+    keys = batch.select(key) if gone is None else batch.select(key).unionByName(gone.select(key))
+    new = _located(batch, key, cols)
+    blocks = [r[0] for r in keys.select(F.floor(F.col(key) / LOCATION_BLOCK)).distinct().collect()]
+    if not blocks:
+        return []
+    recorded = spark.read.parquet(locations).where(F.col("key_block").isin(blocks)).select(*new.columns)
+    old = _lookup(spark, keys, locations, key).select(*cols)
+    touched = [tuple(r) for r in old.unionByName(batch.select(*cols)).distinct().collect()]
+    others = materialize(recorded.join(keys, key, "left_anti"))
+
+    def record(rows: DataFrame) -> None:
+        rows.hint("rebalance", "key_block").sortWithinPartitions("key_block", key).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("key_block").parquet(locations)
+
+    record(materialize(recorded.unionByName(new).distinct()))
+    _rewrite(spark, batch, keys, path, key, cols, touched)
+    record(others.unionByName(new))
     return touched
 
 
@@ -251,8 +339,6 @@ def replace_from(df: DataFrame, path: str) -> DataFrame:
     ``df`` is first checkpointed, which cuts its lineage to the files about
     to be replaced.
     """
-    from starmart.session import materialize
-
     frozen = materialize(df)
     frozen.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

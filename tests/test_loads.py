@@ -56,7 +56,7 @@ def test_compaction_changes_no_row(spark, tiny):
     path = loads.write_partitioned_fact(spark, tiny, files_per_partition=4)
     before = _rows(spark.read.parquet(path))
     files_before = {(r.year, r.month): r.files for r in parquet_io.partition_inventory(spark, path, ["year", "month"]).collect()}
-    chosen = parquet_io.compact(spark, path, ["year", "month"], min_files=2)
+    chosen = parquet_io.compact(spark, path, ["year", "month"])
     assert chosen
     after = _rows(spark.read.parquet(path))
     files_after = {(r.year, r.month): r.files for r in parquet_io.partition_inventory(spark, path, ["year", "month"]).collect()}
