@@ -18,9 +18,14 @@ from starmart.operators.joins import salted_join
 from starmart.operators.keys import dense_keys, max_key
 
 VERSION_COLUMNS = ["customer_key", "customer_id", "city", "segment", "effective_date", "expiry_date", "is_current"]
+HISTORY_COLUMNS = "customer_key bigint, customer_id string, city string, effective_date date, expiry_date date, is_current boolean"
 FAR_FUTURE = "9999-12-31"
 
 
+class EarlierLoadError(ValueError):
+    """A load is dated before a version it would end."""
+
+
 def latest_snapshot_rows(snapshots: DataFrame, key: str = "customer_id", date_col: str = "snapshot_date") -> DataFrame:
     """One row per (snapshot date, key): the latest extracted; ties by the greatest
     city, segment, then email (NULL lowest). Rows without a key are dropped."""
@@ -114,12 +119,16 @@ def merge_snapshots(
     above the target's maximum, ranked by (date, key). The expired current
     version ends on the first new version's date. Keys with a corrupt target
     (NULL flag or several current rows) pass through and their snapshot rows
-    are ignored; expired rows always pass through.
+    are ignored; expired rows always pass through. Raises ``EarlierLoadError`` if a
+    snapshot row is dated before its key's current version.
     """
     tracked, carried = list(tracked), list(carried)
     bad = corrupt_keys(target, key).select(key)
     healthy_target = target.join(bad, key, "left_anti")
     incoming = snapshots.join(bad, key, "left_anti")
+    since = healthy_target.where(F.col("is_current")).select(key, "effective_date")
+    if early := incoming.join(since, key).where(F.col(date_col) < F.col("effective_date")).select(key, date_col).first():
+        raise EarlierLoadError(f"{key} {early[0]} has a current version later than the snapshot of {early[1]}")
 
     state = healthy_target.where(F.col("is_current")).select(
         key, *tracked, *[F.lit(None).cast(incoming.schema[c].dataType).alias(c) for c in carried],
@@ -270,6 +279,41 @@ def history_from_observations(
     return keyed.select(key_col, key, value, "effective_date", "expiry_date", "is_current")
 
 
+def extend_history(stored: DataFrame, observations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The city history after one more day of observations (customer_id, date, city; one per customer and date).
+
+    Observations dated before their customer's current version are late and change
+    nothing. Of the others, in date order, each whose city differs from the one before
+    starts a version and ends the previous one on its date. New versions are keyed
+    above the stored maximum, by customer and date. Returns the whole table and the
+    late observations.
+    """
+    seen = observations.select("customer_id").distinct()
+    current = stored.where(F.col("is_current")).join(seen, "customer_id", "left_semi").select(
+        "customer_id", F.col("effective_date").alias("date"), "city", F.lit(0).alias("_stage"))
+    customer = Window.partitionBy("customer_id")
+    since = F.max(F.when(F.col("_stage") == 0, F.col("date"))).over(customer)
+    states = current.unionByName(observations.select("customer_id", "date", "city", F.lit(1).alias("_stage"))).withColumn("_since", since)
+    is_late = F.coalesce(F.col("date") < F.col("_since"), F.lit(False))
+    w = customer.orderBy("_stage", "date")
+    starts = states.where(~is_late).withColumn(
+        "_same", F.lag("_stage").over(w).isNotNull() & F.lag("city").over(w).eqNullSafe(F.col("city"))
+    ).where((F.col("_stage") == 1) & ~F.col("_same"))
+    following = F.lead("date").over(customer.orderBy("date"))
+    versions = starts.select("customer_id", "city", F.col("date").alias("effective_date"), following.alias("expiry_date"),
+                             following.isNull().alias("is_current"))
+    keyed = dense_keys(versions, ["customer_id", "effective_date"], "customer_key", start=max_key(stored, "customer_key"))
+    ended = keyed.groupBy("customer_id").agg(F.min("effective_date").alias("_ended"))
+    closes = F.col("is_current") & F.col("_ended").isNotNull()
+    kept = stored.join(ended, "customer_id", "left").select(
+        *[c for c in stored.columns if c not in ("expiry_date", "is_current")],
+        F.when(closes, F.col("_ended")).otherwise(F.col("expiry_date")).alias("expiry_date"),
+        (F.col("is_current") & ~closes).alias("is_current"),
+    )
+    late = states.where((F.col("_stage") == 1) & is_late).select("customer_id", "city", F.col("date").alias("order_date"))
+    return kept.select(*stored.columns).unionByName(keyed.select(*stored.columns)), late
+
+
 def valid_on(eff: Column, exp: Column, d: Column) -> Column:
     """``d`` lies in the half-open range [eff, exp); a NULL expiry is open."""
     return (eff <= d) & (exp.isNull() | (d < exp))

@@ -3,18 +3,18 @@
 A few customers and products carry most orders. In a shuffle join every row
 of one key lands in one task, so a key with a third of the rows would make one
 task do a third of the work. The hot values are found with Spark's frequent
-items sketch (one pass over a single column; at most ``1 / share`` values come
-back). By default a value is hot if it holds more than half the rows of an
-average shuffle partition, and is spread over as many sub-keys as there are
-partitions, so no value fills a task. Rows of the large side are spread by a
-hash of columns that differ between them; the matching rows of the other side
-are repeated once per sub-key, which is bounded by the number of hot values and
-partitions, not by the data.
+items sketch (at most ``1 / share`` values come back) and then counted. A value is
+hot if it holds more than half the rows of an average shuffle partition. It is
+spread over sub-keys in proportion to its share, so that none fills a task. Rows of
+the large side are spread by a hash of columns that differ between them; the matching
+rows of the other side are repeated once per sub-key. All hot values together have at
+most four sub-keys a partition, whatever their number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,20 +33,31 @@ def hot_share(df: DataFrame) -> float:
     return max(0.5 / _partitions(df), LEAST_SHARE)
 
 
-def frequent_values(df: DataFrame, col: str, min_share: float | None = None) -> list:
-    """Values of ``col`` that may hold at least ``min_share`` of the rows.
+def frequent_values(df: DataFrame, col: str, min_share: float | None = None) -> dict:
+    """Values of ``col`` that hold at least ``min_share`` of the rows or nearly so, with their number of sub-keys."""
+    return frequent_values_by_column(df, [col], min_share)[col]
 
-    The sketch may return a few false positives and never misses a value above
-    the share; NULL is left out.
-    """
-    items = df.select(col).stat.freqItems([col], support=min_share or hot_share(df)).first()[0]
-    return [v for v in items if v is not None]
 
+def frequent_values_by_column(df: DataFrame, cols: Sequence[str], min_share: float | None = None) -> dict[str, dict]:
+    """:func:`frequent_values` for several columns: one pass finds candidates, a second one counts them.
 
-def frequent_values_by_column(df: DataFrame, cols: Sequence[str], min_share: float | None = None) -> dict[str, list]:
-    """:func:`frequent_values` for several columns in one pass over ``df``."""
-    row = df.select(*cols).stat.freqItems(list(cols), support=min_share or hot_share(df)).first()
-    return {c: [v for v in row[i] if v is not None] for i, c in enumerate(cols)}
+    The sketch never misses a value above the share. NULL is left out.
+    """
+    share = min_share or hot_share(df)
+    row = df.select(*cols).stat.freqItems(list(cols), support=share).first()
+    candidates = {c: [v for v in row[i] if v is not None] for i, c in enumerate(cols)}
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("c"), F.when(F.col(c).isin(candidates[c]), F.col(c)).cast("string").alias("v")) for c in cols])
+    counts = {(r["c"], r["v"]): r["count"] for r in df.select(F.explode(cells).alias("x")).groupBy("x.c", "x.v").count().collect()}
+    total = sum(counts.values()) / max(len(cols), 1)
+    partitions, found = _partitions(df), {c: {} for c in cols}
+    for c in cols:
+        for value in candidates[c]:
+            part = counts.get((c, str(value)), 0) / max(total, 1)
+            if part >= share / 2:
+                # Powers of two, so that few different numbers of sub-keys occur.
+                found[c][value] = min(1 << max(math.ceil(2 * part * partitions) - 1, 0).bit_length(), partitions)
+    return found
 
 
 def _key_condition(big: DataFrame, small: DataFrame, keys: Sequence[tuple[str, str]], null_safe: set[str]) -> Column:
@@ -62,7 +73,7 @@ def salted_join(
     small: DataFrame,
     keys: Sequence[tuple[str, str]],
     hot_col: tuple[str, str],
-    hot_values: Sequence,
+    hot_values: Sequence | Mapping,
     spread_by: Sequence[str],
     how: str = "inner",
     salts: int | None = None,
@@ -71,22 +82,30 @@ def salted_join(
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``keys`` (pairs of big/small column names).
 
-    ``hot_col`` names the column on each side whose ``hot_values`` are spread;
-    ``spread_by`` are columns of ``big`` hashed to pick a sub-key, so the
+    ``hot_col`` names the column on each side whose ``hot_values`` are spread, over
+    as many sub-keys as they map to (a plain list: over ``salts``, by default one a
+    partition). ``spread_by`` are columns of ``big`` hashed to pick a sub-key, so the
     choice is repeatable when a task is retried. ``extra`` adds a non-equi
     condition (for range joins). Without hot values this is a plain join.
     """
-    ns, salts = set(null_safe), salts or _partitions(big)
+    ns = set(null_safe)
     if not hot_values:
         cond = _key_condition(big, small, keys, ns)
         return big.join(small, cond if extra is None else cond & extra, how)
-    big_hot = F.col(hot_col[0]).isin(list(hot_values))
-    small_hot = F.col(hot_col[1]).isin(list(hot_values))
-    b = big.withColumn(SALT, F.when(big_hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts))).otherwise(F.lit(0)))
-    s = small.withColumn(
-        SALT,
-        F.explode(F.when(small_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    )
+    if not isinstance(hot_values, Mapping):
+        hot_values = dict.fromkeys(hot_values, salts or _partitions(big))
+    by_number: dict[int, list] = {}
+    for value, number in hot_values.items():
+        by_number.setdefault(number, []).append(value)
+
+    def subkeys(column: str) -> Column:
+        number = F.lit(1)
+        for n, values in by_number.items():
+            number = F.when(F.col(column).isin(values), F.lit(n)).otherwise(number)
+        return number
+
+    b = big.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), subkeys(hot_col[0])))
+    s = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), subkeys(hot_col[1]) - 1)))
     cond = _key_condition(b, s, keys, ns) & (b[SALT] == s[SALT])
     if extra is not None:
         cond = cond & extra

@@ -288,3 +288,27 @@ def raise_alerts(gate: DataFrame, abort: bool = False, batch_col: str = "arrival
     if abort and flagged:
         raise QualityGateError(f"{len(flagged)} batch(es) above the rejection threshold")
     return gate
+
+
+def bursts(deliveries: DataFrame, minutes: int) -> DataFrame:
+    """Runs of each ``source`` in which no delivery comes over ``minutes`` after the one before.
+
+    Deliveries within the same stretch of ``minutes`` always belong together. So each
+    source is first reduced to one row a stretch, and only those rows are put in order:
+    a source with a third of all rows has no more of them than any other.
+    """
+    length = minutes * 60_000_000
+    at = F.unix_micros("ingested_at")
+    slots = deliveries.groupBy("source", F.floor(at / length).alias("slot"), "source_file").agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("n"))
+    by_slot = slots.groupBy("source", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("source").orderBy("slot")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > length, F.lit(True))
+    numbered = by_slot.withColumn("_starts", starts).select("source", "slot", F.count_if("_starts").over(in_order).alias("burst"))
+    runs = slots.join(numbered, ["source", "slot"]).groupBy("source", "burst").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("deliveries"),
+        F.count_distinct("source_file").alias("files"))
+    silent = F.col("first") - F.lag("last").over(Window.partitionBy("source").orderBy("burst"))
+    return runs.select(
+        "source", F.timestamp_micros("first").alias("started_at"), F.timestamp_micros("last").alias("ended_at"), "deliveries",
+        "files", (silent / 3_600_000_000).alias("silent_hours"))

@@ -57,6 +57,19 @@ def daily_deltas(tagged: DataFrame, marks: DataFrame) -> DataFrame:
     return joined.where(F.col("mark_before").isNull() | (F.col("order_id") > F.col("mark_before"))).drop("mark_before")
 
 
+def order_changes(clean: DataFrame, kept: list[str]) -> DataFrame:
+    """What each arrival day changes in a table of the latest clean delivery per order.
+
+    One row per order and day with a clean delivery: ``after`` is that day's latest
+    one (a struct of the ``kept`` columns), ``before`` the one stored until then, NULL
+    for a new order. An order's rows are bounded by its deliveries.
+    """
+    state = F.struct(*kept)
+    daily = clean.where(F.col("order_id").isNotNull()).groupBy("order_id", utc_date("ingested_at").alias(DAY)).agg(
+        F.max_by(state, "ingested_at").alias("after"))
+    return daily.withColumn("before", F.lag("after").over(Window.partitionBy("order_id").orderBy(DAY)))
+
+
 def first_appearance_keys(
     rows: DataFrame, natural: list[str], key_col: str, day_col: str = DAY
 ) -> DataFrame:

@@ -151,11 +151,11 @@ def category_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def hot_customer_ids(orders: DataFrame, min_share: float | None = None) -> list[str]:
-    """Customer ids that may hold at least ``min_share`` of the order rows."""
+def hot_customer_ids(orders: DataFrame, min_share: float | None = None) -> dict[str, int]:
+    """Customer ids that hold at least ``min_share`` of the order rows, with their number of sub-keys."""
     return frequent_values(orders, "customer_id", min_share)
 
 
-def hot_keys(orders: DataFrame, min_share: float | None = None) -> dict[str, list[str]]:
-    """Customer and product ids that may hold at least ``min_share`` of the rows, in one pass."""
+def hot_keys(orders: DataFrame, min_share: float | None = None) -> dict[str, dict[str, int]]:
+    """Customer and product ids that hold at least ``min_share`` of the rows, with their number of sub-keys."""
     return frequent_values_by_column(orders, ["customer_id", "product_id"], min_share)

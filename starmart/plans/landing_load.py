@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from starmart.functions import utc_date
 from starmart.operators import history, quality, star
 from starmart.plans import pipeline
-from starmart.plans.history_jobs import customer_history_from_orders
 from starmart.session import materialize, new_work_dir
 from starmart.sources import control_log, csv_lines, parquet_io, tables
 
@@ -20,6 +19,7 @@ log = logging.getLogger("starmart.landing")
 
 SOURCE = "order_csv_lines"
 PRODUCT_LOAD_DATE = "2022-12-01"
+LATER_FILES = "landing/legacy/2025"
 
 
 def landed_products(lines: DataFrame, quarantine_path: str) -> DataFrame:
@@ -64,56 +64,69 @@ def scd2_product_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return merged
 
 
-def _measure(spark: SparkSession, tagged: DataFrame, root: str, run_id: str, threshold: float, abort: bool) -> None:
-    """Store the batch's rejected share and reasons, and alert (or stop the run) above the threshold."""
-    batch = F.lit(run_id)
-    rate = materialize(quality.rejection_rate(tagged, "run_id", batch))
-    rate.write.mode("append").parquet(f"{root}/rejection_rate")
-    quality.reason_breakdown(tagged, "run_id", batch).write.mode("append").parquet(f"{root}/reject_reasons")
-    quality.raise_alerts(quality.quality_gate(rate, threshold, "run_id"), abort, "run_id")
-
-
-def load_landed_orders(
-    spark: SparkSession, base_dir: str, root: str, threshold: float = 0.05, abort: bool = False
+def load_lines(
+    spark: SparkSession, lines: DataFrame, products: DataFrame, root: str, threshold: float = 0.05, abort: bool = False
 ) -> DataFrame:
-    """One run from landed CSV lines to the stored fact of the warehouse at ``root``.
-
-    Malformed and rejected lines are quarantined with their reason. With
-    ``abort`` a batch whose rejected share is above ``threshold`` raises
-    ``QualityGateError`` and leaves fact and mark as they were. Each step is safe
-    to repeat and the mark is recorded last, so an interrupted run is started again.
+    """Load the landed order lines above the stored mark into the warehouse at ``root`` and return its fact.
+
+    Malformed and rejected lines are quarantined with their reason. Stored orders
+    keep every value; new ones take their price from ``products`` and the customer
+    version valid on their date, after the history has gained the batch. With ``abort``
+    a batch whose rejected share is above ``threshold`` raises ``QualityGateError`` and
+    leaves fact and mark as they were. Each step is safe to repeat and the mark is
+    recorded last, so an interrupted run is started again.
     """
     started = dt.datetime.now(dt.timezone.utc)
     run_id = f"landing-{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
-    products = refresh_products(spark, base_dir, root)
-    parsed = csv_lines.parse_lines(
-        tables.order_csv_lines(spark, base_dir), csv_lines.ORDER_HEADER, csv_lines.ORDER_FIELDS)
+    mark = control_log.read_mark(control_log.read_log(spark, f"{root}/control_log"), SOURCE)
+    parsed = csv_lines.parse_lines(lines, csv_lines.ORDER_HEADER, csv_lines.ORDER_FIELDS)
+    if mark is not None:
+        parsed = parsed.where(F.col("order_id").isNull() | (F.col("order_id") > mark))
     judged = quality.tag_reject_reason(parsed, products)
     tagged = materialize(judged.withColumn(
         "reject_reason", F.when(F.col("malformed"), "malformed_record").otherwise(F.col("reject_reason"))))
     rejected = quality.rejected_rows(tagged).select("line_id", "file_name", "line_no", "line", "reject_reason")
     parquet_io.append_new_rows(spark, rejected, f"{root}/quarantine", partition_col=None)
-    _measure(spark, tagged, root, run_id, threshold, abort)
+    if tagged.where(F.col("order_id").isNotNull()).isEmpty():
+        return pipeline.stored_fact(spark, root, with_parts=True)
+    pipeline.measure_batch(spark, tagged, root, run_id, threshold, abort)
 
     orders = materialize(
         star.latest_per_key(quality.clean_rows(tagged), ["order_id"], [F.col("line_id").desc()])
         .select(*[f.name for f in csv_lines.ORDER_FIELDS]))
-    versions = parquet_io.replace_table(customer_history_from_orders(orders), f"{root}/dim_customer")
-    dates = parquet_io.replace_table(star.dim_date(orders), f"{root}/dim_date")
+    versions = pipeline.version_customers(spark, root, orders, run_id, SOURCE)
+    dates = pipeline.store_dates(spark, root, orders)
     priced = orders.join(products.select("product_id", "product_key", "unit_price"), "product_id").join(
         dates.select("date_key", F.col("date").alias("order_date"), "year", "month"), "order_date")
     fact = history.as_of_join(
-        priced, versions, "customer_id", "order_date", ["customer_key"], hot_keys=star.hot_customer_ids(orders)
+        priced, versions, "customer_id", "order_date", ["customer_key"], how="left", hot_keys=star.hot_customer_ids(orders)
     ).select(
         "order_id", "product_key", "customer_key", "date_key", "quantity",
         (F.col("quantity") * F.col("unit_price")).alias("revenue"), "year", "month",
     )
     parquet_io.upsert_partitions(spark, materialize(fact), f"{root}/fact", "order_id", pipeline.PARTITIONS)
-    mark = orders.agg(F.max("order_id")).first()[0]
-    control_log.append_run(spark, f"{root}/control_log", run_id, mark, "completed", started, SOURCE)
+    if (top := orders.agg(F.max("order_id")).first()[0]) is not None:
+        control_log.append_run(spark, f"{root}/control_log", run_id, top, "completed", started, SOURCE)
     return pipeline.stored_fact(spark, root, with_parts=True)
 
 
+def load_landed_orders(
+    spark: SparkSession, base_dir: str, root: str, threshold: float = 0.05, abort: bool = False
+) -> DataFrame:
+    """Refresh the products from their landed lines, then :func:`load_lines` with all landed order lines."""
+    products = refresh_products(spark, base_dir, root)
+    return load_lines(spark, tables.order_csv_lines(spark, base_dir), products, root, threshold, abort)
+
+
 def csv_warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed CSV files into an empty warehouse in one run and return the stored fact."""
     return load_landed_orders(spark, base_dir, new_work_dir(spark, "warehouse"))
+
+
+def csv_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the files landed up to 2024, then refresh the products and load the later ones as the next delivery."""
+    root, lines = new_work_dir(spark, "warehouse"), tables.order_csv_lines(spark, base_dir)
+    earlier = F.col("file_name") < LATER_FILES
+    stored = parquet_io.replace_table(star.dim_product(tables.product_catalog(spark, base_dir)), f"{root}/dim_product")
+    load_lines(spark, lines.where(earlier), stored, root)
+    return load_lines(spark, lines.where(~earlier), refresh_products(spark, base_dir, root), root)

@@ -2,7 +2,10 @@
 
 Layout of a warehouse folder::
 
-    <root>/dim_product, dim_customer, dim_date   append-only dimensions
+    <root>/dim_product, dim_customer, dim_date   dimensions; members keep their keys
+    <root>/customer_history                      customer cities as type 2 versions
+    <root>/late_observations                     city observations older than a current version
+    <root>/rejection_rate, reject_reasons        quality metrics, one batch a run
     <root>/fact                                  sales fact, partitioned by year, month
     <root>/quarantine                            rejected deliveries with their reason
     <root>/control_log                           one appended row per run
@@ -24,7 +27,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import incremental, quality, star
+from starmart.operators import history, incremental, quality, star
 from starmart.operators.keys import dense_keys, max_key, new_members
 from starmart.plans.common import latest_clean
 from starmart.session import materialize
@@ -75,8 +78,8 @@ def _extend_dimension(spark, path, candidates, natural, key_col, order=None, ext
 def store_dimensions(spark: SparkSession, root: str, orders: DataFrame, catalog: DataFrame):
     """Append new products, (customer, city) pairs and dates; return the three dimensions.
 
-    Products keep their stored keys and carry the catalog's latest attributes,
-    so a changed price counts from this run on.
+    Products keep their stored keys and are stored with the catalog's latest name,
+    category and price, so a change counts from this run on, in reports too.
     """
     latest = star.latest_products(catalog)
     products = _extend_dimension(
@@ -86,20 +89,60 @@ def store_dimensions(spark: SparkSession, root: str, orders: DataFrame, catalog:
     )
     stored = products.select("product_key", "product_id", *[F.col(c).alias(f"_{c}") for c in PRODUCT_ATTRIBUTES])
     known = F.col("_listed").isNotNull()
-    products = stored.join(latest.withColumn("_listed", F.lit(True)), "product_id", "left").select(
-        "product_key", "product_id", *[F.when(known, F.col(c)).otherwise(F.col(f"_{c}")).alias(c) for c in PRODUCT_ATTRIBUTES]
-    )
+    compared = stored.join(latest.withColumn("_listed", F.lit(True)), "product_id", "left")
+    same = F.struct(*PRODUCT_ATTRIBUTES).eqNullSafe(F.struct(*[F.col(f"_{c}").alias(c) for c in PRODUCT_ATTRIBUTES]))
+    if not compared.where(known & ~same).isEmpty():
+        refreshed = compared.select("product_key", "product_id", *[
+            F.when(known, F.col(c)).otherwise(F.col(f"_{c}")).alias(c) for c in PRODUCT_ATTRIBUTES])
+        products = parquet_io.replace_from(refreshed, f"{root}/dim_product")
     customers = _extend_dimension(
         spark, f"{root}/dim_customer", orders.select("customer_id", F.col("customer_city").alias("city")),
         ["customer_id", "city"], "customer_key",
     )
-    dates = _extend_dimension(
+    return products, customers, store_dates(spark, root, orders)
+
+
+def store_dates(spark: SparkSession, root: str, orders: DataFrame) -> DataFrame:
+    """Append new order dates, keyed after the stored ones, and return all."""
+    return _extend_dimension(
         spark, f"{root}/dim_date", orders.select(F.col("order_date").alias("date")), ["date"], "date_key",
         extra=lambda fresh: fresh.select("date_key", "date", F.year("date").alias("year"),
                                          F.month("date").alias("month"), F.dayofmonth("date").alias("day")),
         bounded=True,
     )
-    return products, customers, dates
+
+
+def measure_batch(spark: SparkSession, tagged: DataFrame, root: str, run_id: str, threshold: float, abort: bool) -> None:
+    """Store the batch's rejected share and reasons, and alert (or stop the run) above the threshold."""
+    batch = F.lit(run_id)
+    rate = materialize(quality.rejection_rate(tagged, "run_id", batch))
+    rate.write.mode("append").parquet(f"{root}/rejection_rate")
+    quality.reason_breakdown(tagged, "run_id", batch).write.mode("append").parquet(f"{root}/reject_reasons")
+    quality.raise_alerts(quality.quality_gate(rate, threshold, "run_id"), abort, "run_id")
+
+
+def version_customers(spark: SparkSession, root: str, orders: DataFrame, run_id: str, source: str) -> DataFrame:
+    """Extend the stored customer history by a batch of orders and return it.
+
+    The control log records the batch's largest order id, so a repeated run finds
+    its own orders already applied.
+    """
+    path, log_path, kind = f"{root}/customer_history", f"{root}/control_log", f"{source}/customer_history"
+    stored = parquet_io.published(spark, path)
+    applied = control_log.read_mark(control_log.read_log(spark, log_path), kind)
+    top = orders.agg(F.max("order_id")).first()[0]
+    if stored is None:
+        stored = spark.createDataFrame([], history.HISTORY_COLUMNS)
+    elif top is None or (applied is not None and applied >= top):
+        return stored
+    started = dt.datetime.now(dt.timezone.utc)
+    observed = orders.groupBy("customer_id", F.col("order_date").alias("date")).agg(
+        F.max_by("customer_city", "order_id").alias("city"))
+    extended, late = history.extend_history(stored, materialize(observed))
+    parquet_io.append_new_rows(spark, late, f"{root}/late_observations", partition_col=None)
+    versions = parquet_io.publish(extended, path)
+    control_log.append_run(spark, log_path, run_id, top, "completed", started, kind)
+    return versions
 
 
 def run_incremental(
@@ -111,9 +154,15 @@ def run_incremental(
     stop_after: str | None = None,
     compact: bool = False,
     source: str = "order_feed",
+    threshold: float = 0.05,
+    abort: bool = False,
 ) -> RunReport:
     """One incremental run over ``feed`` into the warehouse at ``root``.
 
+    The batch's rejected share and reasons are stored. A share above ``threshold``
+    raises an alert, and with ``abort`` ``QualityGateError``, which leaves the
+    dimensions, the fact and the mark as they were.
+
     The mark is the largest completed mark of the warehouse's own control
     log and ``seed_log`` (runs logged elsewhere before). ``stop_after`` ends
     the run after the named step, as an interrupted run would.
@@ -140,18 +189,20 @@ def run_incremental(
             report.stopped_early = True
             report.new_mark = mark
             return report
+        measure_batch(spark, tagged, root, report.run_id, threshold, abort)
         if stop_after == "quarantine":
             return report
 
         orders = materialize(latest_clean(tagged))
         products, customers, dates = store_dimensions(spark, root, orders, catalog)
+        version_customers(spark, root, orders, report.run_id, source)
         report.done.append("dimensions")
         if stop_after == "dimensions":
             return report
 
         hot = star.hot_keys(tagged)
         fact = star.fact_sales(orders, products, customers, dates, hot["customer_id"], hot_products=hot["product_id"])
-        dated = star.fact_with_date_parts(fact, dates)
+        dated = materialize(star.fact_with_date_parts(fact, dates))
         parquet_io.upsert_partitions(spark, dated, f"{root}/fact", "order_id", PARTITIONS)
         report.done.append("fact")
         if stop_after == "fact":

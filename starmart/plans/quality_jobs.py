@@ -348,3 +348,23 @@ WHERE NOT EXISTS (SELECT 1 FROM clean e WHERE e.order_id = c.order_id AND e.inge
                   AND e.product_id IS NOT DISTINCT FROM c.product_id
                   AND e.quantity IS NOT DISTINCT FROM c.quantity
                   AND e.order_date IS NOT DISTINCT FROM c.order_date)"""
+
+
+def delivery_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each landing source delivered without a pause of over 30 minutes, and how long it was silent before."""
+    feed = tables.order_feed(spark, base_dir)
+    source = F.substring_index("source_file", "/", 2)
+    return quality.bursts(feed.select(source.alias("source"), "source_file", "ingested_at"), minutes=30)
+
+
+DELIVERY_BURSTS_SQL = """WITH gaps AS (
+  SELECT regexp_extract(source_file, '^[^/]*(/[^/]*)?') AS source, source_file, ingested_at,
+         lag(ingested_at) OVER (PARTITION BY regexp_extract(source_file, '^[^/]*(/[^/]*)?') ORDER BY ingested_at) AS before
+  FROM order_feed),
+numbered AS (SELECT *, sum(CASE WHEN before IS NULL OR ingested_at - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY source ORDER BY ingested_at ROWS UNBOUNDED PRECEDING) AS burst FROM gaps),
+bursts AS (SELECT source, burst, min(ingested_at) AS started_at, max(ingested_at) AS ended_at, count(*) AS deliveries,
+                  count(DISTINCT source_file) AS files FROM numbered GROUP BY 1, 2)
+SELECT source, started_at, ended_at, deliveries, files,
+       (epoch_us(started_at) - epoch_us(lag(ended_at) OVER (PARTITION BY source ORDER BY burst))) / 3.6e9 AS silent_hours
+FROM bursts"""

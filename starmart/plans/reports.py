@@ -424,3 +424,58 @@ UNION ALL SELECT 'fact_unknown_orders', count(*) FROM fact WHERE order_id NOT IN
 UNION ALL SELECT 'dim_product_repeated_ids', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_product GROUP BY product_id HAVING count(*) > 1)
 UNION ALL SELECT 'dim_customer_repeated_pairs', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_customer GROUP BY customer_id, city HAVING count(*) > 1)
 UNION ALL SELECT 'dim_date_repeated_dates', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM dim_date GROUP BY date HAVING count(*) > 1)"""
+
+
+def revenue_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, revenue and distinct customers by category, month and city, with every subtotal.
+
+    Orders are first added up per customer and finest group. Only those rows are then
+    repeated for the eight breakdowns, and a customer's many orders are one of them.
+    """
+    sales = priced_orders(spark, base_dir).select(
+        "customer_id", "category", F.trunc("order_date", "month").alias("order_month"), F.col("customer_city").alias("city"), "revenue")
+    parts = {"category": "by_category", "order_month": "by_month", "city": "by_city"}
+    small = sales.groupBy("customer_id", *parts).agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("r"))
+    return small.cube(*parts).agg(
+        *[(F.grouping(c) == 0).alias(name) for c, name in parts.items()],
+        F.sum("n").alias("orders"), F.sum("r").cast("decimal(38,2)").alias("revenue"), F.count_distinct("customer_id").alias("customers"),
+    ).select(*parts.values(), *parts, "orders", "revenue", "customers")
+
+
+REVENUE_SUBTOTALS_SQL = STAR_SQL + """
+SELECT grouping(category) = 0 AS by_category, grouping(m) = 0 AS by_month, grouping(city) = 0 AS by_city, category,
+       CAST(m AS DATE) AS order_month, city, count(*) AS orders, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       count(DISTINCT customer_id) AS customers
+FROM (SELECT p.category, date_trunc('month', o.order_date) AS m, o.customer_city AS city, o.customer_id,
+             o.quantity * p.unit_price AS revenue
+      FROM dedup o JOIN dim_product p ON p.product_id = o.product_id)
+GROUP BY CUBE (category, m, city)"""
+
+#: Distinct customers of a period, from a sketch of 2^14 registers: its standard error is 0.8%.
+SKETCH_BITS = 14
+PERIODS = {"customers_7d": 7, "customers_30d": 30, "customers_365d": 365}
+
+
+def daily_customer_sketches(orders: DataFrame) -> DataFrame:
+    """One row per order date: its number of orders and a mergeable sketch of its customers."""
+    return orders.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.hll_sketch_agg("customer_id", F.lit(SKETCH_BITS)).alias("customers"))
+
+
+def customers_of_period(sketches: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """About how many customers ordered from ``first_day`` to ``last_day``, from stored sketches alone."""
+    days = sketches.where(F.col("order_date").between(first_day, last_day))
+    return days.agg(F.hll_sketch_estimate(F.hll_union_agg("customers")).cast("double").alias("customers"))
+
+
+def active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers active in the week, 30 days and year up to each order date, from stored daily sketches.
+
+    The table of sketches has a row a day, so one window over it is bounded by the calendar.
+    """
+    path = new_work_dir(spark, "customer-sketches")
+    sketches = parquet_io.replace_table(daily_customer_sketches(deduplicated_orders(spark, base_dir)), path)
+    by_day = Window.orderBy(F.unix_date("order_date"))
+    return sketches.select("order_date", "orders", *[
+        F.hll_sketch_estimate(F.hll_union_agg("customers").over(by_day.rangeBetween(1 - days, 0))).cast("double").alias(name)
+        for name, days in PERIODS.items()])

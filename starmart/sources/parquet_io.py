@@ -8,6 +8,7 @@ leaves every other partition's files untouched.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -342,3 +343,26 @@ def replace_from(df: DataFrame, path: str) -> DataFrame:
     frozen = materialize(df)
     frozen.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the current version of the table at ``path``, which it may read from, and read it back.
+
+    Each version has a folder of its own, and a small log names the current one. A
+    run that stops part way leaves the earlier version in place.
+    """
+    spark, folder = df.sparkSession, f"{path}/version-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    number = 0 if (log := _versions(spark, path)) is None else log.agg(F.max("number")).first()[0] + 1
+    spark.createDataFrame([(number, folder)], "number int, folder string").coalesce(1).write.mode("append").parquet(f"{path}/current")
+    return spark.read.parquet(folder)
+
+
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of a published table; None if there is none yet."""
+    log = _versions(spark, path)
+    return None if log is None else spark.read.parquet(log.agg(F.max_by("folder", "number")).first()[0])
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(f"{path}/current") if table_exists(spark, f"{path}/current") else None

@@ -4,6 +4,7 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators import history
 from starmart.operators.quality import QualityGateError
@@ -96,3 +97,21 @@ def test_aborting_gate_leaves_fact_and_mark(spark, landed):
         landing_load.load_landed_orders(spark, landed, root, abort=True)
     assert not parquet_io.table_exists(spark, f"{root}/fact")
     assert control_log.read_mark(control_log.read_log(spark, f"{root}/control_log"), landing_load.SOURCE) is None
+
+
+def test_next_delivery_takes_only_new_orders_and_keeps_stored_values(spark, landed):
+    root = new_work_dir(spark, "warehouse")
+    landing_load.load_landed_orders(spark, landed, root)
+    stored = {r.order_id: tuple(r) for r in parquet_io.replace_table(
+        spark.read.parquet(f"{root}/fact"), new_work_dir(spark, "copy")).collect()}
+    texts = ["1,C1,Bonn,P1,9,2024-01-05", "7,C1,Rome,P1,1,2024-03-01", "8,C1,Oslo,P1,1,2023-12-01", "9,C3,Bonn,P2,1,2024-01-05", "broken"]
+    lines = spark.createDataFrame([(100 + i, "g.csv", i, text) for i, text in enumerate(texts)], LINE)
+    cheaper = spark.read.parquet(f"{root}/dim_product").withColumn("unit_price", F.lit(decimal.Decimal("1.00")).cast("decimal(12,2)"))
+    for _ in range(2):
+        fact = {r.order_id: tuple(r) for r in landing_load.load_lines(spark, lines, cheaper, root).collect()}
+        assert {k: fact[k] for k in stored} == {k: tuple(r for r in v) for k, v in stored.items()}
+        one = decimal.Decimal("1.00")
+        assert {k: v for k, v in fact.items() if k not in stored} == {
+            7: (7, 1, 3, 4, 1, one, 2024, 3), 8: (8, 1, None, 3, 1, one, 2023, 12), 9: (9, 3, 4, 1, 1, one, 2024, 1)}
+    assert [r.city for r in spark.read.parquet(f"{root}/late_observations").collect()] == ["Oslo"]
+    assert spark.read.parquet(f"{root}/quarantine").where("line = 'broken'").count() == 1

@@ -54,3 +54,17 @@ def test_as_of_join_is_the_same_with_and_without_salt(spark):
                                 hot_keys=["C_HOT"])
     assert _rows(plain) == _rows(salted)
     assert plain.count() == orders.count()
+
+
+def test_copies_follow_the_share_of_each_hot_key(spark):
+    """With 2,000 shuffle partitions, 60 hot keys must not be copied 2,000 times each."""
+    orders = spark.range(60_000).selectExpr("IF(id % 3 = 0, 'C_HOT', 'C' || id % 59) AS customer_id", "id % 2 AS product_id")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    try:
+        hot = star.hot_keys(orders)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(hot["customer_id"]) == 60 and sum(hot["customer_id"].values()) <= 4 * 2000
+    assert 1000 <= hot["customer_id"]["C_HOT"] <= 2000 and hot["customer_id"]["C1"] <= 64
+    assert set(hot["product_id"]) == {0, 1}
