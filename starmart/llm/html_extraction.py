@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pandas as pd
 import xxhash
@@ -49,13 +51,16 @@ ASIDE_WORDS = frozenset(
     "consent footer header masthead menu nav navbar navigation newsletter notice notices popup promo promoted "
     "promotion related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-#: Listed words that also name parts of an article, and those that ids of its sections have as their subject.
-ARTICLE_WORDS = frozenset("header masthead banner notice notices".split())
+#: Listed words that also name parts of an article, and those that can be the subject of one.
+ARTICLE_WORDS = frozenset("header masthead banner".split())
 SUBJECT_WORDS = frozenset(
-    "advertising advertisement comment consent cookie cookies menu navigation promotion sharing social sponsor".split()
+    "advertising advertisement comment consent cookie cookies menu navigation notice notices promotion sharing social sponsor".split()
+)
+#: Next to these in a name such as "ad-slot", a listed word says what the element is for, and not what its text is about.
+HOLDERS = frozenset(
+    "area bar block box btn btns button buttons container content form group holder icons inner inline item items link links "
+    "list modal module outer overlay panel placeholder post posts row section signup slot thread top unit wrap wrapper".split()
 )
-ASIDE_CLASSES = ASIDE_WORDS - ARTICLE_WORDS
-ASIDE_IDS = ASIDE_CLASSES - SUBJECT_WORDS
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 
@@ -73,30 +78,41 @@ class Element:
         """Whether tag, role or class mark the element as something beside the main text."""
         if self.tag in ASIDE_TAGS or self.tag == "header" and not self.in_main:
             return True
-        if self.tag in MAIN or self.tag in ROOTS or not self.attributes:
+        if self.tag == "main" or self.tag in ROOTS or not self.attributes:
             return False
+        inside = self.in_main or self.tag == "article"
         for name, *values in ATTRIBUTE.findall(self.attributes):
             name, value = name.lower(), "".join(values).lower()
             if name == "role":
-                listed, words = ASIDE_ROLES, value.split()
-            elif self.in_main:
-                listed, words = ASIDE_IDS if name == "id" else ASIDE_CLASSES, value.split()
-            else:
-                listed, words = ASIDE_WORDS, re.split(r"[^a-z]+", value)
-            if not listed.isdisjoint(words):
+                if not ASIDE_ROLES.isdisjoint(value.split()):
+                    return True
+            elif any(_names_aside(token, inside, name == "id") for token in value.split()):
                 return True
         return False
 
 
+@lru_cache(1 << 14)
+def _names_aside(name: str, inside: bool, is_id: bool) -> bool:
+    """Whether a class or id names something beside the main text. ``inside``: it stands in a main text."""
+    words = frozenset(re.split(r"[^a-z]+", name)) - {""}
+    listed = words & ASIDE_WORDS
+    if len(words) == 1:
+        return bool(listed - (ARTICLE_WORDS if inside else frozenset()) - (SUBJECT_WORDS if inside and is_id else frozenset()))
+    if not inside and listed - SUBJECT_WORDS:
+        return True
+    return bool(listed - ARTICLE_WORDS) and words <= ASIDE_WORDS | HOLDERS
+
+
 def parse(source: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
     """The elements of a page in order of their start, and its markup as (start, end, tag)."""
     elements, markup, open_ones = [], [], []
-    mains = 0
+    mains, open_tags = 0, Counter()
 
     def close(until: int, at: int) -> int:
         closed = open_ones[until:]
         for element in closed:
             element.end = at
+            open_tags[element.tag] -= 1
         del open_ones[until:]
         return sum(e.tag in MAIN for e in closed)
 
@@ -106,11 +122,11 @@ def parse(source: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
         if not tag:
             continue
         if m["close"]:
-            at = next((i for i in range(len(open_ones) - 1, -1, -1) if open_ones[i].tag == tag), None)
-            if at is not None:
+            if open_tags[tag]:
+                at = next(i for i in range(len(open_ones) - 1, -1, -1) if open_ones[i].tag == tag)
                 mains -= close(at, m.end())
             continue
-        if tag in SELF_ENDING:
+        if tag in SELF_ENDING and open_tags[tag]:
             for i in range(len(open_ones) - 1, -1, -1):
                 if open_ones[i].tag == tag:
                     mains -= close(i, m.start())
@@ -120,6 +136,7 @@ def parse(source: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
         elements.append(element)
         if tag not in VOID and not m["attributes"].endswith("/"):
             open_ones.append(element)
+            open_tags[tag] += 1
             mains += tag in MAIN
     close(0, len(source))
     return elements, markup

@@ -1,6 +1,7 @@
 """Page extraction on small pages, and packing as an exact round trip."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -68,6 +69,28 @@ def test_parts_of_an_article_named_like_asides_are_kept():
     assert html_extraction.main_text(page) == "Title\n\nPart\n\nSocial life\n\nA month"
 
 
+def test_compound_names_of_asides():
+    def kept(page):
+        return html_extraction.main_text(page) == "Text\n\nMore"
+
+    inside = "<{0}><p>Text</p><div {1}><p>More</p></div></{0}>"
+    for name in ("share-buttons", "ad-slot", "newsletter-signup", "comments-area", "related-posts", "cookie-banner", "notice"):
+        for tag in ("article", "main", "div"):
+            assert html_extraction.main_text(inside.format(tag, f"class='{name}'")) == "Text"
+    for name in ("social-policy", "cookie-recipes", "notice-period", "commentary"):
+        for tag in ("article", "main", "div"):
+            assert kept(inside.format(tag, f"class='{name}'")) and kept(inside.format(tag, f"id={name}"))
+    assert kept(inside.format("article", "class='entry-header'")) and kept(inside.format("main", "id='social'"))
+    comment = "<article class='comment'><p>Nice</p></article>"
+    assert kept(f"<article><p>Text</p><p>More</p></article>{comment}") and kept(f"<main><p>Text</p><p>More</p>{comment}</main>")
+
+
+def test_unbalanced_tags_take_time_in_proportion():
+    start = time.process_time()
+    assert html_extraction.main_text("<div>" * 40_000 + "x" + "</b>" * 40_000) == "x"
+    assert time.process_time() - start < 5
+
+
 def test_packing_round_trip(spark):
     texts = {1: "words and words " * 900, 2: None, 3: "", 4: "a short text", 5: "<|endoftext|> é 字 " * 40, 6: "x" * 50_000, 7: " " * 5000}
     texts |= {8: f"a{' ' * 3_000_000}b", 9: f"a{' ' * 2000}<|endoftext|>{'\n' * 1500}<|endoftext", 10: "\t " * 900 + "\u3000 c"}
