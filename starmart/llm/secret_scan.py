@@ -47,6 +47,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{32,}")
 CHECKED = re.compile(r"(?:gh[opusr]|npm)_([0-9A-Za-z]{30})([0-9A-Za-z]{6})(?![0-9A-Za-z])")
 JWT = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
+JWT_PART = re.compile(r"[A-Za-z0-9_-]*")
 PEM = re.compile(
     r"-----BEGIN ((?:[A-Z]+ )?PRIVATE KEY)-----((?:\s*[A-Za-z][A-Za-z0-9-]*: [^\r\n]*[\r\n])*)([A-Za-z0-9+/=\s]+)-----END \1-----"
 )
@@ -139,6 +140,8 @@ class Scanner:
             elif kind == "jwt":
                 m = JWT.match(text, start)
                 good = m and _is_jwt(m)
+                if not m and text.startswith("eyJ", start):  # then no later place in the same run begins one
+                    done[kind] = JWT_PART.match(text, start).end()
             elif kind == "pem":
                 m = PEM.match(text, start)
                 good = m and _is_key(m)

@@ -4,6 +4,7 @@ import base64
 import json
 import random
 import re
+import time
 
 from starmart.llm import decontamination, license_scan, secret_scan
 
@@ -112,3 +113,9 @@ def test_licences_that_differ_in_one_word_or_clause():
         bsd.replace("1. ", "").replace("2. ", ""): ["BSD-2-Clause"],
     }
     assert {text: [x[0] for x in license_scan.find_notices(f"some words {text} then others")] for text in cases} == cases
+
+
+def test_repeated_keywords_take_time_in_proportion():
+    start = time.process_time()
+    assert secret_scan.Scanner().scan("eyJ" * 300_000) == []
+    assert time.process_time() - start < 5
