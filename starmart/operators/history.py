@@ -474,9 +474,9 @@ def rebuild_for_late_observations(
 ) -> tuple[DataFrame, DataFrame]:
     """Rebuild the histories that late observations contradict.
 
-    ``observations`` hold (customer_id, date, city), one per customer and
-    date. An observation is late when it is dated before its customer's
-    current version; it contradicts the history when its city differs from
+    ``observations`` hold (customer_id, date, city, arrived), one per customer and
+    date. An observation is late when it is dated before the version that was
+    current on the day it arrived; it contradicts the history when its city differs from
     the version valid on its date (NULL equal to NULL) or no version covers
     it. Each affected customer's timeline — its versions' starts plus the
     contradicting observations, an observation after a version starting the
@@ -488,8 +488,10 @@ def rebuild_for_late_observations(
     """
     bad = corrupt_keys(master).select("customer_id")
     healthy = master.join(bad, "customer_id", "left_anti")
-    current = healthy.where(F.col("is_current")).select("customer_id", F.col("effective_date").alias("_cur_eff"))
-    late = observations.join(current, "customer_id").where(F.col("date") < F.col("_cur_eff")).drop("_cur_eff")
+    late = as_of_join(
+        observations, healthy, "customer_id", "arrived", ["customer_key"], hot_keys=hot_keys, spread_by=["date"],
+        pick_latest=["customer_id", "date"],
+    ).where(F.col("date") < F.col("version_effective_date")).select("customer_id", "date", "city")
     placed = as_of_join(
         late.withColumnRenamed("city", "obs_city"), healthy, "customer_id", "date",
         ["customer_key", "city", "segment"], how="left", hot_keys=hot_keys, spread_by=["date"],

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import utc_date
 from starmart.operators import history, star
 from starmart.plans.common import STAR_SQL, deduplicated_orders, priced_orders, shared_orders, warehouse
 from starmart.session import materialize, new_work_dir
@@ -390,7 +391,8 @@ def scd2_late_observation_rebuild(spark: SparkSession, base_dir: str) -> DataFra
     The master history is the merged snapshot history. Observations come from
     delivered orders that pass the catalog-free rules (order id, customer id,
     quantity and order date present): one per customer and order date, the
-    city of the highest order id, then the latest arrival. Returns one row
+    city of the highest order id, then the latest arrival. One is late if it is
+    dated before the version that was current on its UTC arrival day. Returns one row
     per order of an affected customer (its latest such delivery) with the
     version key before and after the rebuild.
     """
@@ -400,12 +402,14 @@ def scd2_late_observation_rebuild(spark: SparkSession, base_dir: str) -> DataFra
     rules = [r for r in quality.order_rules() if r.reason != "unknown_product"]
     usable = quality.clean_rows(quality.tag_first_failure(feed, rules))
     orders = star.latest_per_key(usable, ["order_id"], [F.col("ingested_at").desc()])
+    seen = F.struct(F.col("customer_city").alias("city"), utc_date("ingested_at").alias("arrived"))
     obs = orders.groupBy("customer_id", F.col("order_date").alias("date")).agg(
-        F.max_by("customer_city", F.struct("order_id", "ingested_at")).alias("city")
-    )
-    master = merged_customer_history(spark, base_dir)
+        F.max_by(seen, F.struct("order_id", "ingested_at")).alias("seen")
+    ).select("customer_id", "date", "seen.*")
+    master = materialize(merged_customer_history(spark, base_dir))
     hot = star.hot_customer_ids(feed)
-    rebuilt, affected = history.rebuild_for_late_observations(master, obs, hot)
+    rebuilt, affected = history.rebuild_for_late_observations(master, materialize(obs), hot)
+    rebuilt, affected = materialize(rebuilt), materialize(affected)
     facts = orders.join(affected, "customer_id", "left_semi").select("order_id", "customer_id", "order_date")
     before = history.as_of_join(facts, master, "customer_id", "order_date", ["customer_key"], how="left",
                                 hot_keys=hot, pick_latest="order_id").select(

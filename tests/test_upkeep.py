@@ -101,6 +101,22 @@ def test_history_extended_by_a_day(spark):
         (5, "C", "Rome", d(2023, 1, 1), None, True)]
 
 
+def test_only_observations_that_arrive_late_rebuild_a_history(spark):
+    d = dt.date
+    master = spark.createDataFrame(
+        [(1, "A", "Bonn", "staff", d(2024, 1, 1), d(2024, 6, 1), False), (2, "A", "Rome", "staff", d(2024, 6, 1), None, True),
+         (3, "B", "Bonn", "staff", d(2024, 1, 1), d(2024, 6, 1), False), (4, "B", "Rome", "staff", d(2024, 6, 1), None, True)],
+        "customer_key bigint, customer_id string, city string, segment string, effective_date date, expiry_date date, is_current boolean")
+    seen = spark.createDataFrame(
+        [("A", d(2024, 3, 1), "Kiel", d(2024, 3, 2)), ("B", d(2024, 3, 1), "Kiel", d(2024, 7, 1)), ("C", d(2024, 3, 1), "Kiel", d(2024, 7, 1))],
+        "customer_id string, date date, city string, arrived date")
+    rebuilt, affected = history.rebuild_for_late_observations(master, seen)
+    assert _rows(affected) == [("B",)]
+    assert _rows(rebuilt.where("customer_id = 'B'").select("city", "effective_date", "expiry_date")) == [
+        ("Bonn", d(2024, 1, 1), d(2024, 3, 1)), ("Kiel", d(2024, 3, 1), d(2024, 6, 1)), ("Rome", d(2024, 6, 1), None)]
+    assert rebuilt.select(master.columns).where("customer_id = 'A'").exceptAll(master).count() == 0
+
+
 def test_snapshot_before_the_current_version_is_refused(spark):
     target = spark.createDataFrame([(1, "A", "Bonn", "staff", dt.date(2024, 5, 1), None, True)],
                                    "customer_key bigint, customer_id string, city string, segment string, effective_date date, "
