@@ -104,7 +104,7 @@ def load_lines(
         "order_id", "product_key", "customer_key", "date_key", "quantity",
         (F.col("quantity") * F.col("unit_price")).alias("revenue"), "year", "month",
     )
-    parquet_io.upsert_partitions(spark, materialize(fact), f"{root}/fact", "order_id", pipeline.PARTITIONS)
+    parquet_io.upsert_partitions(spark, fact, f"{root}/fact", "order_id", pipeline.PARTITIONS)
     if (top := orders.agg(F.max("order_id")).first()[0]) is not None:
         control_log.append_run(spark, f"{root}/control_log", run_id, top, "completed", started, SOURCE)
     return pipeline.stored_fact(spark, root, with_parts=True)

@@ -115,9 +115,10 @@ def store_dates(spark: SparkSession, root: str, orders: DataFrame) -> DataFrame:
 def measure_batch(spark: SparkSession, tagged: DataFrame, root: str, run_id: str, threshold: float, abort: bool) -> None:
     """Store the batch's rejected share and reasons, and alert (or stop the run) above the threshold."""
     batch = F.lit(run_id)
-    rate = materialize(quality.rejection_rate(tagged, "run_id", batch))
-    rate.write.mode("append").parquet(f"{root}/rejection_rate")
-    quality.reason_breakdown(tagged, "run_id", batch).write.mode("append").parquet(f"{root}/reject_reasons")
+    # One row, and one a reason: small enough to be read back from the files just written.
+    quality.rejection_rate(tagged, "run_id", batch).coalesce(1).write.parquet(f"{root}/rejection_rate/run={run_id}")
+    quality.reason_breakdown(tagged, "run_id", batch).coalesce(1).write.parquet(f"{root}/reject_reasons/run={run_id}")
+    rate = spark.read.parquet(f"{root}/rejection_rate/run={run_id}")
     quality.raise_alerts(quality.quality_gate(rate, threshold, "run_id"), abort, "run_id")
 
 
@@ -131,15 +132,16 @@ def version_customers(spark: SparkSession, root: str, orders: DataFrame, run_id:
     stored = parquet_io.published(spark, path)
     applied = control_log.read_mark(control_log.read_log(spark, log_path), kind)
     top = orders.agg(F.max("order_id")).first()[0]
-    if stored is None:
-        stored = spark.createDataFrame([], history.HISTORY_COLUMNS)
-    elif top is None or (applied is not None and applied >= top):
+    if stored is not None and (top is None or (applied is not None and applied >= top)):
         return stored
     started = dt.datetime.now(dt.timezone.utc)
     observed = orders.groupBy("customer_id", F.col("order_date").alias("date")).agg(
         F.max_by("customer_city", "order_id").alias("city"))
-    extended, late = history.extend_history(stored, materialize(observed))
-    parquet_io.append_new_rows(spark, late, f"{root}/late_observations", partition_col=None)
+    if stored is None:
+        extended = history.history_from_observations(observed)
+    else:
+        extended, late = history.extend_history(stored, materialize(observed))
+        parquet_io.append_new_rows(spark, late, f"{root}/late_observations", partition_col=None)
     versions = parquet_io.publish(extended, path)
     control_log.append_run(spark, log_path, run_id, top, "completed", started, kind)
     return versions
@@ -202,7 +204,7 @@ def run_incremental(
 
         hot = star.hot_keys(tagged)
         fact = star.fact_sales(orders, products, customers, dates, hot["customer_id"], hot_products=hot["product_id"])
-        dated = materialize(star.fact_with_date_parts(fact, dates))
+        dated = star.fact_with_date_parts(fact, dates)
         parquet_io.upsert_partitions(spark, dated, f"{root}/fact", "order_id", PARTITIONS)
         report.done.append("fact")
         if stop_after == "fact":

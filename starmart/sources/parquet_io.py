@@ -223,7 +223,8 @@ def upsert_partitions(
     if not table_exists(spark, path):
         write_partitioned(batch, path, cols, sort_by=[key])
         return []
-    stored = spark.read.parquet(path)
+    # The batch is read several times from here on, and may itself read from the table.
+    batch, stored = materialize(batch), spark.read.parquet(path)
     bounds = batch.agg(F.min(key), F.max(key)).first()
     if bounds[0] is None:
         return []
