@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import salted_join
 from starmart.operators.keys import dense_keys, max_key
 
 VERSION_COLUMNS = ["customer_key", "customer_id", "city", "segment", "effective_date", "expiry_date", "is_current"]
@@ -319,66 +318,51 @@ def valid_on(eff: Column, exp: Column, d: Column) -> Column:
     return (eff <= d) & (exp.isNull() | (d < exp))
 
 
+def versions_valid_at(points: DataFrame, versions: DataFrame, key: str, date_col: str, version_cols: Sequence[str]) -> DataFrame:
+    """(key, date, version) for each distinct key and date of ``points`` that a version covers.
+
+    The dates asked for are merged into their key's version starts, and one pass in
+    date order carries the version started last. Where that one has ended but an
+    overlapping older one has not, the older one is looked up. Several versions on a
+    date: the latest effective date wins, then the highest value of the first of
+    ``version_cols``. A key has at most one row per calendar day here, however many
+    facts it has.
+    """
+    version = F.struct("effective_date", *version_cols, "expiry_date")
+    usable = versions.where(F.col("expiry_date").isNull() | (F.col("expiry_date") > F.col("effective_date"))).select(
+        F.col(key).alias("_key"), F.col("effective_date").alias("_date"), version.alias("_version"))
+    asked = points.select(F.col(key).alias("_key"), F.col(date_col).alias("_date")).na.drop().distinct()
+    timeline = usable.unionByName(asked, allowMissingColumns=True)
+    w = Window.partitionBy("_key").orderBy("_date", F.col("_version").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    end = F.coalesce("_version.expiry_date", F.lit(FAR_FUTURE).cast("date"))
+    carried = timeline.select(
+        "_key", "_date", F.col("_version").isNull().alias("_asked"),
+        F.last("_version", ignorenulls=True).over(w).alias("_version"),
+        F.max(F.when(F.col("_version").isNotNull(), end)).over(w).alias("_covered_until"),
+    ).where(F.col("_asked") & (F.col("_date") < F.col("_covered_until")))
+    ended = F.coalesce(F.col("_version.expiry_date") <= F.col("_date"), F.lit(False))
+    older = carried.where(ended).select("_key", "_date").join(
+        usable.select("_key", "_version"), "_key"
+    ).where(valid_on(F.col("_version.effective_date"), F.col("_version.expiry_date"), F.col("_date")))
+    return carried.where(~ended).select("_key", "_date", "_version").unionByName(
+        older.groupBy("_key", "_date").agg(F.max("_version").alias("_version")))
+
+
 def as_of_join(
-    facts: DataFrame,
-    versions: DataFrame,
-    key: str,
-    date_col: str,
-    version_cols: Sequence[str],
-    how: str = "inner",
-    hot_keys: Sequence = (),
-    spread_by: Sequence[str] = ("order_id",),
-    pick_latest: str | Sequence[str] | None = None,
-    bucket: str = "quarter",
+    facts: DataFrame, versions: DataFrame, key: str, date_col: str, version_cols: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join each fact to the version of its key valid on its date.
-
-    Equi-join on (key, period bucket) plus the range condition: every version
-    is repeated once per bucket (quarter) it covers, so a fact only meets the
-    versions of its own quarter and a long-lived customer's facts spread over
-    many tasks. Hot keys are additionally salted. Versions ending after the
-    last version's start month fold into one open bucket, so open ranges need
-    no horizon from the facts. With ``pick_latest`` (a unique fact column),
-    several matches keep the version with the latest effective date, then the
-    highest key column named first in ``version_cols``.
+    """Join each fact to the version of its key valid on its date; see :func:`versions_valid_at` for ties.
+
+    Versions are found once per key and date. Facts then join on both, so those of a
+    key with a large share of all rows spread over as many tasks as they have dates,
+    and no version is copied for them.
     """
-    months = {"month": 1, "quarter": 3, "year": 12}[bucket]
-    step = F.expr(f"INTERVAL {months} MONTH")
-    v = versions.where(F.col("expiry_date").isNull() | (F.col("expiry_date") > F.col("effective_date")))
-    horizon_row = v.agg(
-        F.max(F.trunc(F.greatest("effective_date", F.coalesce("expiry_date", "effective_date")), bucket))
-    ).first()[0]
-    horizon = F.lit(horizon_row).cast("date") if horizon_row is not None else F.lit(FAR_FUTURE).cast("date")
-    last_day = F.least(F.coalesce(F.date_sub("expiry_date", 1), horizon), horizon)
-    vb = v.select(
-        F.col(key).alias("_v_key"),
-        *[F.col(c).alias(f"_v_{c}") for c in version_cols],
-        F.col("effective_date").alias("_v_eff"),
-        F.col("expiry_date").alias("_v_exp"),
-        F.explode(F.sequence(F.trunc("effective_date", bucket), F.trunc(last_day, bucket), step)).alias("_v_bucket"),
-    )
-    fb = facts.withColumn("_f_bucket", F.least(F.trunc(F.col(date_col), bucket), horizon))
-    joined = salted_join(
-        fb,
-        vb,
-        keys=[(key, "_v_key"), ("_f_bucket", "_v_bucket")],
-        hot_col=(key, "_v_key"),
-        hot_values=hot_keys,
-        spread_by=list(spread_by),
-        how=how,
-        extra=valid_on(F.col("_v_eff"), F.col("_v_exp"), F.col(date_col)),
-    )
-    out_cols = [*facts.columns, *[F.col(f"_v_{c}").alias(c) for c in version_cols],
-                F.col("_v_eff").alias("version_effective_date")]
-    result = joined.select(*out_cols)
-    if pick_latest:
-        tie = version_cols[0]
-        by = [pick_latest] if isinstance(pick_latest, str) else list(pick_latest)
-        w = Window.partitionBy(*by).orderBy(
-            F.col("version_effective_date").desc_nulls_last(), F.col(tie).desc_nulls_last()
-        )
-        result = result.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    return result
+    found = versions_valid_at(facts, versions, key, date_col, version_cols)
+    joined = facts.join(found, (facts[key] == found["_key"]) & (facts[date_col] == found["_date"]), how)
+    return joined.select(
+        *[facts[c] for c in facts.columns], *[F.col(f"_version.{c}").alias(c) for c in version_cols],
+        F.col("_version.effective_date").alias("version_effective_date"))
 
 
 def valid_versions_on(versions: DataFrame, day: str) -> DataFrame:
@@ -470,7 +454,6 @@ def price_history(catalog: DataFrame, key: str = "product_id", ts: str = "update
 def rebuild_for_late_observations(
     master: DataFrame,
     observations: DataFrame,
-    hot_keys: Sequence = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Rebuild the histories that late observations contradict.
 
@@ -488,14 +471,10 @@ def rebuild_for_late_observations(
     """
     bad = corrupt_keys(master).select("customer_id")
     healthy = master.join(bad, "customer_id", "left_anti")
-    late = as_of_join(
-        observations, healthy, "customer_id", "arrived", ["customer_key"], hot_keys=hot_keys, spread_by=["date"],
-        pick_latest=["customer_id", "date"],
-    ).where(F.col("date") < F.col("version_effective_date")).select("customer_id", "date", "city")
+    late = as_of_join(observations, healthy, "customer_id", "arrived", ["customer_key"]).where(F.col("date") < F.col("version_effective_date")).select("customer_id", "date", "city")
     placed = as_of_join(
         late.withColumnRenamed("city", "obs_city"), healthy, "customer_id", "date",
-        ["customer_key", "city", "segment"], how="left", hot_keys=hot_keys, spread_by=["date"],
-        pick_latest=["customer_id", "date"],
+        ["customer_key", "city", "segment"], how="left",
     )
     contradicting = placed.where(F.col("customer_key").isNull() | ~F.col("obs_city").eqNullSafe(F.col("city")))
     affected = contradicting.select("customer_id").distinct()

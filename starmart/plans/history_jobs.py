@@ -179,10 +179,9 @@ def point_in_time_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each clean order with the customer version valid on its order date."""
     orders = shared_orders(spark, base_dir)
     hist = customer_history_from_orders(orders)
-    hot = star.hot_customer_ids(tables.order_feed(spark, base_dir))
     joined = history.as_of_join(
         orders.select("order_id", "order_date", "customer_id"),
-        hist, "customer_id", "order_date", ["customer_key", "city"], hot_keys=hot,
+        hist, "customer_id", "order_date", ["customer_key", "city"],
     )
     return joined.select("order_id", "order_date", "customer_id", "customer_key", "city")
 
@@ -197,10 +196,9 @@ def fact_sales_versioned(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sales fact keyed to the customer version valid on each order date."""
     w = warehouse(spark, base_dir)
     hist = customer_history_from_orders(w.orders)
-    hot = star.hot_customer_ids(tables.order_feed(spark, base_dir))
     keys = history.as_of_join(
         w.orders.select("order_id", "order_date", "customer_id"),
-        hist, "customer_id", "order_date", ["customer_key"], hot_keys=hot,
+        hist, "customer_id", "order_date", ["customer_key"],
     ).select("order_id", F.col("customer_key").alias("_version_key"))
     fact = w.fact.join(keys, "order_id")
     return fact.select("order_id", "product_key", F.col("_version_key").alias("customer_key"), "date_key",
@@ -276,10 +274,9 @@ def _orders_with_master(
         facts = deduplicated_orders(spark, base_dir).select(*columns)
     if master is None:
         master = shared_master(spark, base_dir)
-    hot = star.hot_customer_ids(tables.order_feed(spark, base_dir))
     return history.as_of_join(
         facts, master, "customer_id", "order_date", ["customer_key", "city", "segment"],
-        how="left", hot_keys=hot, pick_latest="order_id",
+        how="left",
     )
 
 
@@ -407,15 +404,12 @@ def scd2_late_observation_rebuild(spark: SparkSession, base_dir: str) -> DataFra
         F.max_by(seen, F.struct("order_id", "ingested_at")).alias("seen")
     ).select("customer_id", "date", "seen.*")
     master = materialize(merged_customer_history(spark, base_dir))
-    hot = star.hot_customer_ids(feed)
-    rebuilt, affected = history.rebuild_for_late_observations(master, materialize(obs), hot)
+    rebuilt, affected = history.rebuild_for_late_observations(master, materialize(obs))
     rebuilt, affected = materialize(rebuilt), materialize(affected)
     facts = orders.join(affected, "customer_id", "left_semi").select("order_id", "customer_id", "order_date")
-    before = history.as_of_join(facts, master, "customer_id", "order_date", ["customer_key"], how="left",
-                                hot_keys=hot, pick_latest="order_id").select(
+    before = history.as_of_join(facts, master, "customer_id", "order_date", ["customer_key"], how="left").select(
         "order_id", F.col("customer_key").alias("old_customer_key"))
-    after = history.as_of_join(facts, rebuilt, "customer_id", "order_date", ["customer_key", "city"], how="left",
-                               hot_keys=hot, pick_latest="order_id")
+    after = history.as_of_join(facts, rebuilt, "customer_id", "order_date", ["customer_key", "city"], how="left")
     return after.join(before, "order_id").select(
         "order_id", "customer_id", "order_date", "old_customer_key",
         F.col("customer_key").alias("new_customer_key"), F.col("city").alias("master_city"),

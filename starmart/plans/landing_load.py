@@ -99,7 +99,7 @@ def load_lines(
     priced = orders.join(products.select("product_id", "product_key", "unit_price"), "product_id").join(
         dates.select("date_key", F.col("date").alias("order_date"), "year", "month"), "order_date")
     fact = history.as_of_join(
-        priced, versions, "customer_id", "order_date", ["customer_key"], how="left", hot_keys=star.hot_customer_ids(orders)
+        priced, versions, "customer_id", "order_date", ["customer_key"], how="left"
     ).select(
         "order_id", "product_key", "customer_key", "date_key", "quantity",
         (F.col("quantity") * F.col("unit_price")).alias("revenue"), "year", "month",

@@ -1,6 +1,7 @@
 """Type 2 history: reference SQL for single steps, a stepwise brute force for merges."""
 
 import datetime as dt
+import random
 
 import pandas as pd
 import pytest
@@ -123,11 +124,34 @@ def test_as_of_join_boundaries_and_open_ranges(spark):
          (4, "C2", D(2024, 1, 1)), (5, "C1", D(2019, 12, 31))],
         "order_id bigint, customer_id string, order_date date")
     out = {r.order_id: r.city for r in history.as_of_join(
-        facts, versions, "customer_id", "order_date", ["customer_key", "city"], how="left",
-        hot_keys=["C1"], pick_latest="order_id").collect()}
+        facts, versions, "customer_id", "order_date", ["customer_key", "city"], how="left").collect()}
     assert out == {1: "A", 2: "B", 3: "B", 4: None, 5: None}
 
 
+def test_as_of_join_equals_a_search_of_all_versions(spark):
+    """Overlapping, repeated, inverted and open ranges, ties, NULLs and one key with most facts."""
+    rnd = random.Random(5)
+
+    def day():
+        return D(2024, 1, 1) + dt.timedelta(days=rnd.randrange(60))
+
+    versions = [(k, rnd.choice(["C1", "C1", "C2", "C3", None]), f"city{k % 7}", "s", day(), rnd.choice([None, day(), day(), day()]), False)
+                for k in range(60)]
+    facts = [(i, rnd.choice(["C1", "C1", "C1", "C2", "C3", "C4", None]), rnd.choice([None, *[day() for _ in range(9)]]))
+             for i in range(600)]
+    expected = {}
+    for order, customer, date in facts:
+        valid = [(v[4], v[0], v[2]) for v in versions if customer and date and v[1] == customer and v[4] <= date
+                 and (v[5] is None or date < v[5])]
+        expected[order] = max(valid, default=(None, None, None))
+    facts_df = spark.createDataFrame(facts, "order_id bigint, customer_id string, order_date date")
+    args = (facts_df, _versions(spark, versions), "customer_id", "order_date", ["customer_key", "city"])
+    rows = history.as_of_join(*args, how="left").collect()
+    assert len(rows) == len(facts)
+    assert {r.order_id: (r.version_effective_date, r.customer_key, r.city) for r in rows} == expected
+    assert {r.order_id for r in history.as_of_join(*args).collect()} == {i for i, v in expected.items() if v[0]}
+
+
 def test_integrity_overlaps_without_pairs(spark):
     versions = _versions(spark, [
         (1, "C1", "A", "s", D(2020, 1, 1), D(2021, 1, 1), False),
