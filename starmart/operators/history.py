@@ -318,51 +318,50 @@ def valid_on(eff: Column, exp: Column, d: Column) -> Column:
     return (eff <= d) & (exp.isNull() | (d < exp))
 
 
-def versions_valid_at(points: DataFrame, versions: DataFrame, key: str, date_col: str, version_cols: Sequence[str]) -> DataFrame:
-    """(key, date, version) for each distinct key and date of ``points`` that a version covers.
-
-    The dates asked for are merged into their key's version starts, and one pass in
-    date order carries the version started last. Where that one has ended but an
-    overlapping older one has not, the older one is looked up. Several versions on a
-    date: the latest effective date wins, then the highest value of the first of
-    ``version_cols``. A key has at most one row per calendar day here, however many
-    facts it has.
+def carry_versions(points: DataFrame, versions: DataFrame, key: str, date_col: str, version_cols: Sequence[str]) -> DataFrame:
+    """``points`` with a struct column ``version``: the version of their key valid on their date, or NULL.
+
+    The points are merged into their key's version starts, and one pass in date order
+    carries the version started last. Where a version ends inside an older one, that
+    one is taken up again. Several versions on a date: the latest effective date wins,
+    then the highest value of the first of ``version_cols``. Each key's points pass
+    through one task, so give one row per key and date; :func:`as_of_join` takes facts.
     """
     version = F.struct("effective_date", *version_cols, "expiry_date")
-    usable = versions.where(F.col("expiry_date").isNull() | (F.col("expiry_date") > F.col("effective_date"))).select(
-        F.col(key).alias("_key"), F.col("effective_date").alias("_date"), version.alias("_version"))
-    asked = points.select(F.col(key).alias("_key"), F.col(date_col).alias("_date")).na.drop().distinct()
-    timeline = usable.unionByName(asked, allowMissingColumns=True)
-    w = Window.partitionBy("_key").orderBy("_date", F.col("_version").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    usable = versions.where(
+        F.col(key).isNotNull() & (F.col("expiry_date").isNull() | (F.col("expiry_date") > F.col("effective_date")))
+    ).select(F.col(key).alias("_key"), F.col("effective_date").alias("_date"), version.alias("_version"))
+    per_key = Window.partitionBy("_key")
     end = F.coalesce("_version.expiry_date", F.lit(FAR_FUTURE).cast("date"))
-    carried = timeline.select(
-        "_key", "_date", F.col("_version").isNull().alias("_asked"),
-        F.last("_version", ignorenulls=True).over(w).alias("_version"),
-        F.max(F.when(F.col("_version").isNotNull(), end)).over(w).alias("_covered_until"),
-    ).where(F.col("_asked") & (F.col("_date") < F.col("_covered_until")))
-    ended = F.coalesce(F.col("_version.expiry_date") <= F.col("_date"), F.lit(False))
-    older = carried.where(ended).select("_key", "_date").join(
-        usable.select("_key", "_version"), "_key"
-    ).where(valid_on(F.col("_version.effective_date"), F.col("_version.expiry_date"), F.col("_date")))
-    return carried.where(~ended).select("_key", "_date", "_version").unionByName(
-        older.groupBy("_key", "_date").agg(F.max("_version").alias("_version")))
+    older = F.max(end).over(per_key.orderBy("_version").rowsBetween(Window.unboundedPreceding, -1))
+    inner_ends = usable.select("_key", F.col("_version.expiry_date").alias("_date"), older.alias("_older")).where(
+        F.col("_date") < F.col("_older"))
+    resumed = inner_ends.select("_key", "_date").join(usable.select("_key", "_version"), "_key").where(
+        valid_on(F.col("_version.effective_date"), F.col("_version.expiry_date"), F.col("_date"))
+    ).groupBy("_key", "_date").agg(F.max("_version").alias("_version"))
+    asked = points.select(F.col(key).alias("_key"), F.col(date_col).alias("_date"), F.struct(*points.columns).alias("_point"))
+    timeline = usable.unionByName(resumed).unionByName(asked, allowMissingColumns=True)
+    is_point = F.col("_point").isNotNull()
+    w = per_key.orderBy("_date", is_point, "_version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = timeline.select("_date", "_point", F.last("_version", ignorenulls=True).over(w).alias("_version")).where(is_point)
+    return carried.select("_point.*", F.when(F.col("_date") < end, F.col("_version")).alias("version"))
 
 
 def as_of_join(
     facts: DataFrame, versions: DataFrame, key: str, date_col: str, version_cols: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join each fact to the version of its key valid on its date; see :func:`versions_valid_at` for ties.
+    """Join each fact to the version of its key valid on its date; see :func:`carry_versions` for ties.
 
     Versions are found once per key and date. Facts then join on both, so those of a
     key with a large share of all rows spread over as many tasks as they have dates,
     and no version is copied for them.
     """
-    found = versions_valid_at(facts, versions, key, date_col, version_cols)
+    asked = facts.select(F.col(key).alias("_key"), F.col(date_col).alias("_date")).na.drop().distinct()
+    found = carry_versions(asked, versions.withColumnRenamed(key, "_key"), "_key", "_date", version_cols).where("version IS NOT NULL")
     joined = facts.join(found, (facts[key] == found["_key"]) & (facts[date_col] == found["_date"]), how)
     return joined.select(
-        *[facts[c] for c in facts.columns], *[F.col(f"_version.{c}").alias(c) for c in version_cols],
-        F.col("_version.effective_date").alias("version_effective_date"))
+        *[facts[c] for c in facts.columns], *[found[f"version.{c}"].alias(c) for c in version_cols],
+        found["version.effective_date"].alias("version_effective_date"))
 
 
 def valid_versions_on(versions: DataFrame, day: str) -> DataFrame:

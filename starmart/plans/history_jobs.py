@@ -262,27 +262,26 @@ SELECT product_id, updated_at AS valid_from,
 FROM m WHERE start"""
 
 
-def _orders_with_master(
-    spark: SparkSession, base_dir: str, with_revenue: bool, master: DataFrame | None = None
-) -> DataFrame:
-    """Clean orders (optionally with their revenue) joined to the merged master
-    version valid on each order date; unmatched orders keep NULL version columns."""
-    columns = ["order_id", "customer_id", "order_date", "customer_city"]
-    if with_revenue:
-        facts = priced_orders(spark, base_dir).select(*columns, "revenue")
-    else:
-        facts = deduplicated_orders(spark, base_dir).select(*columns)
+def _orders_with_master(spark: SparkSession, base_dir: str, master: DataFrame | None = None) -> DataFrame:
+    """Clean orders joined to the merged master version valid on each order date;
+    unmatched orders keep NULL version columns."""
+    facts = deduplicated_orders(spark, base_dir).select("order_id", "customer_id", "order_date", "customer_city")
     if master is None:
         master = shared_master(spark, base_dir)
-    return history.as_of_join(
-        facts, master, "customer_id", "order_date", ["customer_key", "city", "segment"],
-        how="left",
-    )
+    return history.as_of_join(facts, master, "customer_id", "order_date", ["customer_key", "city", "segment"], how="left")
+
+
+def _daily_revenue_with_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and revenue per customer and order date, with the merged master version valid on it."""
+    daily = priced_orders(spark, base_dir).groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"))
+    master = shared_master(spark, base_dir)
+    return history.carry_versions(daily, master, "customer_id", "order_date", ["customer_key", "city", "segment"])
 
 
 def city_mismatch_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean orders whose stated city differs from the master's city on the order date."""
-    m = _orders_with_master(spark, base_dir, with_revenue=False)
+    m = _orders_with_master(spark, base_dir)
     return m.where(F.col("customer_key").isNotNull() & ~F.col("customer_city").eqNullSafe(F.col("city"))).select(
         "order_id", "customer_id", "order_date", F.col("customer_city").alias("order_city"),
         F.col("city").alias("master_city"),
@@ -292,7 +291,7 @@ def city_mismatch_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmatched_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean orders that no master version covers on their order date, and why."""
     master = shared_master(spark, base_dir)
-    m = _orders_with_master(spark, base_dir, False, master).where(F.col("customer_key").isNull())
+    m = _orders_with_master(spark, base_dir, master).where(F.col("customer_key").isNull())
     known = master.select(F.col("customer_id").alias("_known")).distinct()
     j = m.join(known, m["customer_id"] == known["_known"], "left")
     return j.select(
@@ -303,15 +302,15 @@ def unmatched_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_by_city_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per city as the master recorded it on each order's date (NULL: no match)."""
-    m = _orders_with_master(spark, base_dir, with_revenue=True)
-    return m.groupBy("city").agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue"))
+    m = _daily_revenue_with_master(spark, base_dir)
+    return m.groupBy("version.city").agg(F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue"))
 
 
 def revenue_by_segment_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per customer segment valid at each order's date (NULL: no match)."""
-    m = _orders_with_master(spark, base_dir, with_revenue=True)
-    return m.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("orders"),
+    m = _daily_revenue_with_master(spark, base_dir)
+    return m.groupBy("version.segment").agg(
+        F.sum("orders").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
         F.sum("revenue").cast(MONEY).alias("revenue"),
     )
