@@ -1,14 +1,15 @@
 """Find licence notices in texts by conditional compression.
 
 The text around each licence word is a candidate block. It is compressed alone
-and with every licence template as a raw zstandard dictionary: the template that
-saves most knows the block best. The best ones are confirmed by comparing the
-exact wording, so that each finding says how many words are missing or added.
+and with each licence template whose words it holds as a raw zstandard dictionary:
+the template that saves most knows the block best. They are confirmed by comparing
+the exact wording, so that each finding says how many words are missing or added.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import cache
 
@@ -39,10 +40,15 @@ BSD_DISCLAIMER = (
     "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
     "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 )
+GNU_NOTICE = (
+    "This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public License "
+    "as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+)
 #: Public licence notices as they are commonly written, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
+        "Released under the Apache 2.0 License.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
@@ -55,15 +61,19 @@ TEMPLATES = {
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
+        "GNU General Public License v3.0",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
     ],
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
+        "GNU General Public License v2.0",
+        GNU_NOTICE.format(work="program", kind="General", version="2"),
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
-        "option) any later version.",
+        "Public License version 2 as published by the Free Software Foundation.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; version 2 of the License.",
     ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
@@ -72,12 +82,21 @@ TEMPLATES = {
     "BSD-2-Clause": ["Released under the BSD 2-Clause License.", BSD + BSD_DISCLAIMER],
     "AGPL-3.0": [
         "This work is licensed under the GNU Affero General Public License, version 3.",
+        "GNU Affero General Public License v3.0",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
     ],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1."],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "GNU Lesser General Public License v3.0",
+        GNU_NOTICE.format(work="library", kind="Lesser General", version="3"),
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "GNU Lesser General Public License v2.1",
+        GNU_NOTICE.format(work="library", kind="Lesser General", version="2.1"),
+    ],
     "Apache-1.1": ["Licensed under the Apache License, Version 1.1."],
     "ISC": [
         "Released under the ISC License.",
@@ -119,8 +138,8 @@ TELLING = re.compile(
     r"(?:v|version-?)?\d+(?:\.\d+)*|\d-clause|apache|mit|isc|bsd|gnu|affero|lesser|library|general|mozilla|cc|by(?:-(?:nc|nd|sa))+"
     r"|attribution.*|neither|endorse|advertising"
 )
-#: Templates whose wording is compared with a block, best compression first.
-CONFIRMED = 8
+#: Licences whose identifier may end in "-only" or "-or-later" in the tags of source files.
+WITH_ENDING = {"GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0"}
 #: Words of a template that a block must hold, in order, to count as that licence.
 LEAST_SHARE = 0.8
 
@@ -130,11 +149,17 @@ def _compressor(dictionary: str = "") -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=12, dict_data=raw if dictionary else None, write_content_size=False)
 
 
+def _notices() -> Iterator[tuple[str, str]]:
+    for name, texts in TEMPLATES.items():
+        yield from ((name, text) for text in texts)
+        for ending in ("", "-only", "-or-later") if name in WITH_ENDING else ("",):
+            yield name, f"SPDX-License-Identifier: {name}{ending}"
+
+
 @cache
-def _templates() -> list[tuple[str, int, list[str], zstandard.ZstdCompressor]]:
-    return [
-        (name, len(text), WORD.findall(text.lower()), _compressor(text)) for name, texts in TEMPLATES.items() for text in texts
-    ]
+def _templates() -> list[tuple[str, int, list[str], frozenset[str], zstandard.ZstdCompressor]]:
+    split = [(name, text, WORD.findall(text.lower())) for name, text in _notices()]
+    return [(name, len(text), words, frozenset(words), _compressor(text)) for name, text, words in split]
 
 
 @cache
@@ -159,24 +184,27 @@ def _telling(words: list[str]) -> list[str]:
 def find_notices(text: str | None) -> list[tuple[str, int, int, int, int]]:
     """Licence, start, end (in characters, end exclusive), words missing and words added of each notice."""
     text, found, done = text or "", [], 0
+    reach = max(size for _, size, *_ in _templates())
     for sign in SIGNS.finditer(text):
         if sign.start() < done:
             continue
-        ranked = []
-        for i, (_, size, _, compressor) in enumerate(_templates()):
+        nearby = [(m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text, max(done, sign.start() - reach), sign.end() + reach)]
+        held, ranked = {w for w, _, _ in nearby}, []
+        for name, size, template, distinct, compressor in _templates():
+            # Each distinct word that the text lacks is one missing word at least.
+            if len(template) - len(distinct - held) < LEAST_SHARE * len(template):
+                continue
             start, end = max(done, sign.start() - size), sign.end() + size
             block = text[start:end].encode("utf-8", "surrogatepass")
             saved = 1 - len(compressor.compress(block)) / len(_plain().compress(block))
-            ranked.append((-saved, i, start, end))
+            ranked.append((saved, name, template, [x for x in nearby if start <= x[1] and x[2] <= end]))
         best = None
-        for _, i, start, end in sorted(ranked)[:CONFIRMED]:
-            name, _, template, _ = _templates()[i]
-            words = [(m[0].lower(), start + m.start(), start + m.end()) for m in WORD.finditer(text[start:end])]
+        for saved, name, template, words in sorted(ranked, key=lambda x: -x[0]):
             same, added, first, last = _wording(template, words)
             # Words in between count against a notice as missing ones do.
             notice = [w for w, a, b in words if first <= a and b <= last]
             if same >= LEAST_SHARE * max(len(template), same + added) and _telling(notice) == _telling(template):
-                closeness = (same - added - 2 * (len(template) - same), name)
+                closeness = (same - added - 2 * (len(template) - same), saved, name)
                 best = max(best or (closeness,), (closeness, (name, first, last, len(template) - same, added)))
         if best:
             found.append(best[1])
