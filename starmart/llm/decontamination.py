@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from starmart.llm.common import free_name, staged, table
 
 WINDOW_WORDS = 10
-#: Benchmark text that one pass over the documents looks for; more text means more passes.
-PASS_BYTES = 16 * 1024 * 1024
+#: Windows that one pass over the documents looks for, at about 1 KB of memory each in every Python worker.
+PASS_WINDOWS = 250_000
 
 #: Lower-cases A-Z and turns every other ASCII character but digits into a space.
 WORD_BYTES = bytes(
@@ -92,16 +92,20 @@ def _searcher(items: list[tuple[str, str]], length: int):
     return search.asNondeterministic()
 
 
-def _passes(items: DataFrame, id_column: str, text_column: str, limit: int) -> Iterator[list[tuple[str, str]]]:
-    """The items in lists of at most about ``limit`` bytes of text; one empty list if there are none."""
+def _passes(items: DataFrame, id_column: str, text_column: str, length: int, limit: int) -> Iterator[list[tuple[str, str]]]:
+    """The items in lists of at most ``limit`` windows, longer ones in overlapping parts; one empty list if there are none."""
     rows = items.select(F.coalesce(F.col(id_column).cast("string"), F.lit("")), text_column).na.drop()
     part, size = [], 0
     for item_id, text in rows.toLocalIterator():
-        if part and size + len(text) > limit:
-            yield part
-            part, size = [], 0
-        part.append((item_id, text))
-        size += len(text)
+        w = words(text)
+        for start in range(0, max(1, len(w) - length + 1) if w else 0, limit):
+            piece = w[start : start + limit + length - 1]
+            windows = max(1, len(piece) - length + 1)
+            if part and size + windows > limit:
+                yield part
+                part, size = [], 0
+            part.append((item_id, b" ".join(piece).decode("utf-8", "surrogatepass")))
+            size += windows
     yield part
 
 
@@ -113,17 +117,17 @@ def find_passages(
     item_id_column: str = "item_id",
     item_text_column: str = "text",
     window_words: int = WINDOW_WORDS,
-    pass_bytes: int = PASS_BYTES,
+    pass_windows: int = PASS_WINDOWS,
 ) -> DataFrame:
     """``documents`` with a struct column ``result``: n_words, n_hit (words inside any occurrence), items.
 
-    Items reach the executors in parts of at most ``pass_bytes``; the documents
-    are read once for each part. Rows that repeat keep their own result. A NULL
+    Items reach the executors in parts of at most ``pass_windows`` windows; the
+    documents are read once for each part. Rows that repeat keep their own result. A NULL
     text has no words, and an item without words matches nothing. An item
     shorter than a window is one window.
     """
     found: list[str] = []
-    for part in _passes(items, item_id_column, item_text_column, pass_bytes):
+    for part in _passes(items, item_id_column, item_text_column, window_words, pass_windows):
         if found:
             documents = staged(documents, "passages")
         found.append(free_name(documents, f"{result}_{len(found)}"))
