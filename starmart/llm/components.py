@@ -15,7 +15,8 @@ def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     """
     if larger_only:
         links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    # Written out, so that the join may split a node with very many links over several tasks.
+    least = staged(links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
     joined = links.join(least, "a")
     if larger_only:
         moved = joined.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))

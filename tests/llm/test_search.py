@@ -35,10 +35,10 @@ def test_passages_found_in_several_passes_and_with_clashing_columns(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, passages int")
     items = spark.createDataFrame([("a", passage), ("b", "Short ONE"), (None, passage), ("c", None)], "item_id string, text string")
     for size in (1, 1 << 20):
-        found = decontamination.find_passages(documents, items, "hits", pass_bytes=size).collect()
+        found = decontamination.find_passages(documents, items, "hits", pass_windows=size).collect()
         assert sorted((r.doc_id, r.hits.n_hit, tuple(r.hits["items"])) for r in found) == [
             (1, 11, ("", "a")), (1, 11, ("", "a")), (2, 0, ()), (3, 0, ()), (4, 2, ("b",))]
-        left = decontamination.remove_contaminated(documents, items, pass_bytes=size)
+        left = decontamination.remove_contaminated(documents, items, pass_windows=size)
         assert left.columns == documents.columns and {r.doc_id for r in left.collect()} == {2, 3}
     assert decontamination.remove_contaminated(documents, items.limit(0)).count() == 5
 
@@ -109,6 +109,15 @@ def test_licences_that_differ_in_one_word_or_clause():
         "Licensed under the Apache License, Version 1.0.": [],
         "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
         license_scan.TEMPLATES["GPL-3.0"][1].replace("GNU General", "GNU Affero General"): ["AGPL-3.0"],
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "SPDX-License-Identifier: Foo": [],
+        "it is released under the Apache 2.0 license": ["Apache-2.0"],
+        "GNU General Public License v3.0": ["GPL-3.0"],
+        "GNU Lesser General Public License v3.0": ["LGPL-3.0"],
+        license_scan.GNU_NOTICE.format(work="library", kind="Lesser General", version="2.1"): ["LGPL-2.1"],
+        license_scan.GNU_NOTICE.format(work="program", kind="General", version="2").replace(
+            "either version 2 of the License, or (at your option) any later version", "version 2 of the License"): ["GPL-2.0"],
         bsd: ["BSD-2-Clause"],
         bsd.replace("1. ", "").replace("2. ", ""): ["BSD-2-Clause"],
     }
@@ -118,4 +127,5 @@ def test_licences_that_differ_in_one_word_or_clause():
 def test_repeated_keywords_take_time_in_proportion():
     start = time.process_time()
     assert secret_scan.Scanner().scan("eyJ" * 300_000) == []
+    assert license_scan.find_notices("with your permission we go on and on through the long wide valley " * 2000) == []
     assert time.process_time() - start < 5
