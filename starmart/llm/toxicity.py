@@ -3,15 +3,18 @@
 Texts are folded first: lower case, look-alike letters and digits that stand for
 letters replaced. An Aho-Corasick pass then finds lexicon entries at the starts
 of words. Their weights are added up, unless an exception phrase covers them,
-and set against the text's length. Entries, weights and exceptions are learned
-from labelled documents.
+and set against the length of the passage they stand in; the worst passage of a
+text counts, so neither an insult in a long text nor chance matches far apart
+weigh more or less for the length of the rest. Entries, weights and exceptions
+are counted by Spark in labelled documents.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -20,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import free_name, id_remainder, labelled_sample, table
+from starmart.llm.common import free_name, id_remainder, labelled_sample, staged, table
 
 #: Labelled documents that the lexicon is learned from, at most.
 SAMPLE_ROWS = 10_000
@@ -31,6 +34,10 @@ SHORTEST_STEM = 4
 LEAST_SHARE, LEAST_DOCUMENTS = 0.005, 3
 #: How much likelier an entry must be in a toxic document than in another, as a logarithm.
 LEAST_WEIGHT = 3.0
+#: Entries and exception phrases of a lexicon, at most: the weightiest and the commonest.
+LEXICON_ENTRIES, LEXICON_EXCEPTIONS = 20_000, 50_000
+#: Words within which matches add up.
+PASSAGE_WORDS = 100
 
 #: Letters of other alphabets that look like Latin ones.
 LOOK_ALIKES = str.maketrans("авеікмнорстухѕјԁһԛԝαβεικνορτυχ", "abeikmhopctyxsjdhqwabeikvoptux")
@@ -66,56 +73,53 @@ class Lexicon:
     def __reduce__(self):
         return Lexicon, (self.weights, self.exceptions, self.middle)
 
-    def matches(self, folded: str) -> list[tuple[str, str, float]]:
-        """Word, word with its successor, and weight of the best entry for each matched word."""
+    def matches(self, folded: str) -> list[tuple[int, str, str, float]]:
+        """Start, word, word with its successor, and weight of the best entry for each matched word, in text order."""
         best: dict[int, float] = {}
         if self.weights:
             for end, (size, weight) in self.search.iter(folded):
                 start = end - size + 1
                 best[start] = max(weight, best.get(start, 0.0))
         found = []
-        for start, weight in best.items():
+        for start, weight in sorted(best.items()):
             stop = folded.index(" ", start + 1)
             follow = folded.find(" ", stop + 1)
-            found.append((folded[start + 1 : stop], folded[start + 1 : follow if follow > 0 else stop], weight))
+            found.append((start, folded[start + 1 : stop], folded[start + 1 : follow if follow > 0 else stop], weight))
         return found
 
     def density(self, folded: str) -> float:
-        """Weight of the matches that no exception covers, against the order of magnitude of the text's length."""
-        total = sum(w for word, phrase, w in self.matches(folded) if not {word, phrase} & self.exceptions)
-        return total / math.log2(16 + folded.count(" "))
+        """The most weight that matches without an exception have in one passage, against its length.
+
+        The length has ``PASSAGE_WORDS`` added, so that one match does not condemn a text of few words.
+        """
+        passage: deque[tuple[int, float]] = deque()
+        place = before = 0
+        total = most = 0.0
+        for start, word, phrase, weight in self.matches(folded):
+            if word in self.exceptions or phrase in self.exceptions:
+                continue
+            place += folded.count(" ", before, start)
+            before = start
+            passage.append((place, weight))
+            total += weight
+            while passage[0][0] <= place - PASSAGE_WORDS:
+                total -= passage.popleft()[1]
+            most = max(most, total)
+        return most / (PASSAGE_WORDS + min(PASSAGE_WORDS, folded.count(" ") - 1)) if most else 0.0
 
     def score(self, text: str | None) -> float:
         density = self.density(fold(text))
         return density / (density + self.middle)
 
 
-def _entries(folded: str) -> set[str]:
+def _entries(folded: str) -> list[str]:
     words = set(folded.split())
     stems = {f" {w[:n]}" for w in words for n in range(SHORTEST_STEM, len(w))}
-    return stems | {f" {w} " for w in words if len(w) > 2}
+    return [*stems, *(f" {w} " for w in words if len(w) > 2)]
 
 
-def _longest_words(folded: str) -> tuple[str, ...]:
-    return tuple(sorted(set(folded.split()), key=lambda w: (-len(w), w))[:3])
-
-
-def fit(texts: list[str], toxic: np.ndarray) -> Lexicon:
-    """Learn a lexicon from folded texts. Without toxic examples nothing scores above zero."""
-    held = np.arange(len(texts)) % CALIBRATION_SHARE == 0
-    # Copies of one text would make each of its words look typical: texts with the same longest words count once.
-    rows = {(_longest_words(texts[i]), toxic[i]): i for i in np.flatnonzero(~held)}
-    bad, good = ([texts[i] for (_, y), i in rows.items() if y == side] for side in (True, False))
-    seen = Counter(e for text in bad for e in _entries(text))
-    least = max(LEAST_DOCUMENTS, LEAST_SHARE * len(bad))
-    seen = {e: n for e, n in seen.items() if n >= least}
-    clean = Counter(e for text in good for e in _entries(text) & seen.keys())
-    odds = {e: math.log((n + 0.5) / (len(bad) + 1) * (len(good) + 1) / (clean[e] + 0.5)) for e, n in seen.items()}
-    lexicon = Lexicon({e: w for e, w in odds.items() if w >= LEAST_WEIGHT})
-    phrases = [Counter(x for text in side for m in lexicon.matches(text) for x in m[:2]) for side in (bad, good)]
-    lexicon.exceptions = {x for x in phrases[1] if x not in phrases[0]}
-    lexicon.middle = _middle(np.array([lexicon.density(texts[i]) for i in np.flatnonzero(held)]), toxic[held])
-    return lexicon
+def _longest_words(folded: str) -> str:
+    return " ".join(sorted(set(folded.split()), key=lambda w: (-len(w), w))[:3])
 
 
 def _middle(densities: np.ndarray, toxic: np.ndarray) -> float:
@@ -132,15 +136,44 @@ def _middle(densities: np.ndarray, toxic: np.ndarray) -> float:
     return float((low + above[0]) / 2) if len(above) else float(low + 1)
 
 
-def learn(sample: DataFrame) -> Lexicon:
-    """Learn from the rows (doc_id, text, label) of a bounded sample."""
+def _each(function: Callable, kind: str) -> Callable:
+    """``function`` of one folded text as a column function."""
+
+    def column(texts: pd.Series) -> pd.Series:
+        return texts.map(function)
 
-    @F.pandas_udf("string")
-    def folded(texts: pd.Series) -> pd.Series:
-        return texts.map(fold)
+    return F.pandas_udf(column, kind)
 
-    rows = sample.select("doc_id", "label", folded("text").alias("text")).toPandas().sort_values(["doc_id", "text"])
-    return fit(rows["text"].tolist(), rows["label"].to_numpy(dtype=bool))
+
+def learn(sample: DataFrame) -> Lexicon:
+    """Learn from the rows (text, label) of a sample. Without toxic examples nothing scores above zero.
+
+    Texts stay in Spark: the lexicon, and one density for each text that sets the
+    scale, are all that reaches the driver.
+    """
+    folded = sample.select("label", _each(fold, "string")("text").alias("text"))
+    # Copies of one text would make each of its words look typical: texts with the same longest words count once.
+    distinct = folded.groupBy("label", _each(_longest_words, "string")("text").alias("name")).agg(F.min("text").alias("text"))
+    rows = staged(distinct.withColumn("held", F.pmod(F.xxhash64("name"), F.lit(CALIBRATION_SHARE)) == 0), "toxicity-sample")
+    learned, held = rows.filter("not held"), rows.filter("held")
+    sizes = {r["label"]: r["count"] for r in learned.groupBy("label").count().collect()}
+    bad, good = sizes.get(1, 0), sizes.get(0, 0)
+
+    def counts(name: str, found) -> DataFrame:
+        """In how many toxic and other texts each of the strings that ``found`` returns occurs."""
+        return learned.select("label", F.explode(_each(found, "array<string>")("text")).alias(name)).groupBy(name).agg(
+            F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+
+    odds = F.log((F.col("toxic") + 0.5) / (bad + 1) * (good + 1) / (F.col("clean") + 0.5))
+    entries = counts("entry", _entries).filter(F.col("toxic") >= max(LEAST_DOCUMENTS, LEAST_SHARE * bad))
+    weighty = entries.select("entry", odds.alias("weight")).filter(F.col("weight") >= LEAST_WEIGHT)
+    lexicon = Lexicon(dict(map(tuple, weighty.orderBy(F.desc("weight"), "entry").limit(LEXICON_ENTRIES).collect())))
+
+    phrases = counts("phrase", lambda text: list({x for m in lexicon.matches(text) for x in m[1:3]})).filter("toxic = 0")
+    lexicon.exceptions = {r["phrase"] for r in phrases.orderBy(F.desc("clean"), "phrase").limit(LEXICON_EXCEPTIONS).collect()}
+    scale = held.select("label", _each(lexicon.density, "double")("text").alias("density")).toPandas()
+    lexicon.middle = _middle(scale["density"].to_numpy(), scale["label"].to_numpy(dtype=bool))
+    return lexicon
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon, result: str = "score", text_column: str = "text") -> DataFrame:

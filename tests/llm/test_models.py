@@ -29,15 +29,28 @@ def test_quality_model_tells_held_out_junk_from_prose():
     assert quality.fit([], np.zeros(0, bool)).score("a") == 0.5
 
 
-def test_toxicity_lexicon_with_folding_and_exceptions():
-    bad, toxic = ["dumbwit", "dumbhead", "zorgle"], np.array([i % 5 == 0 for i in range(600)])
+def test_toxicity_lexicon_with_folding_and_exceptions(spark):
+    bad, toxic = ["dumbwit", "dumbhead", "zorgle"], [int(i % 5 == 0) for i in range(600)]
     texts = [_prose(60) + (f" {random.choice(bad)} {_prose(20)}" if y else " dumbbell rack") for y in toxic]
-    lexicon = toxicity.fit([toxicity.fold(t) for t in texts], toxic)
+    lexicon = toxicity.learn(spark.createDataFrame(list(zip(texts, toxic)), "text string, label int"))
     assert lexicon.score(_prose(50) + " you ZORGLE") >= 0.5
     assert lexicon.score(_prose(50) + " z0rgle!") >= 0.5
     assert lexicon.score(_prose(50) + " zоrglе") >= 0.5  # two Cyrillic letters
+    assert lexicon.score(_prose(20_000) + " zorgle " + _prose(20_000)) >= 0.5
     assert max(lexicon.score(x) for x in (None, "", _prose(2000), "a dumbbell rack")) < 0.5
-    assert toxicity.fit([], np.zeros(0, bool)).score("zorgle") == 0
+    assert toxicity.learn(spark.createDataFrame([], "text string, label int")).score("zorgle") == 0
+
+
+def test_toxicity_counts_the_worst_passage():
+    lexicon = toxicity.Lexicon({" zorgle ": 4.0, " dumb": 2.0}, {"dumbbell", "zorgle fruit"})
+    for _ in range(200):
+        words = random.choices(["zorgle", "dumbwit", "dumbbell", "fruit", "a", "b"], [1, 1, 1, 1, 20, 20], k=random.randint(0, 300))
+        weights = [
+            4.0 if w == "zorgle" and words[i + 1 : i + 2] != ["fruit"] else 2.0 if w == "dumbwit" else 0.0
+            for i, w in enumerate(words)]
+        size = toxicity.PASSAGE_WORDS
+        most = max((sum(weights[i : i + size]) for i in range(len(words))), default=0.0)
+        assert math.isclose(lexicon.density(toxicity.fold(" ".join(words))), most / (size + min(size, len(words))))
 
 
 def test_labels_held_out_or_contradictory_are_not_learned(spark):
