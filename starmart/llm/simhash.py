@@ -3,18 +3,21 @@
 Distinct fingerprints meet in binary tries. Two nodes of a trie are followed
 down together, adding up the bits in which their paths differ, and a pair of
 nodes is dropped once it exceeds the allowed distance. Two fingerprints within
-``k`` bits agree on at least one of ``k + 1`` bands of bits, so there is a trie
-for each band that begins with its bits, and Spark deals out the work by them.
+``k`` bits agree on at least one of ``k + 1`` bands of bits, and on two of
+``k + 2``. So there is a trie for each band, or each two bands, that begins with
+their bits, and Spark deals out the work by them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.common import ASCII_LOWER, staged, table
@@ -27,7 +30,7 @@ TRIE_ROWS = 50_000
 #: Node pairs followed at once, and pairs of fingerprints below which all are compared directly.
 FRONTIER = 1 << 20
 DIRECT = 64
-#: Columns that name a trie: its band, the band's bits, and the two subtries compared.
+#: Columns that name a trie: its bands, their bits, and the two subtries compared.
 TRIE = ["band", "bits", "x", "y"]
 
 
@@ -143,32 +146,40 @@ def _join_tries(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.D
         yield links(rest)
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, trie_rows: int = TRIE_ROWS) -> DataFrame:
+def _joined(pieces: Sequence[tuple[int, int]]) -> Column:
+    """The bits of the fingerprint at each (start, length), counted from the left, one after another as the last bits."""
+    parts = [F.shiftrightunsigned(F.shiftleft("fingerprint", start), 64 - size) for start, size in pieces]
+    sizes = [size for _, size in pieces]
+    return reduce(Column.bitwiseOR, [F.shiftleft(part, sum(sizes[i + 1 :])) for i, part in enumerate(parts)], F.lit(0).cast("long"))
+
+
+def _tries(max_bits: int, agreeing: int) -> list[Column]:
+    """(band, bits, code) for each choice of ``agreeing`` bands; the code begins with the bits outside them."""
+    edges = [64 * i // (max_bits + agreeing) for i in range(max_bits + agreeing + 1)]
+    bands = [(a, b - a) for a, b in zip(edges, edges[1:])]
+    return [
+        F.struct(
+            F.lit(number).alias("band"), _joined(chosen).alias("bits"),
+            F.shiftleft(_joined([x for x in bands if x not in chosen]), sum(size for _, size in chosen)).alias("code"),
+        )
+        for number, chosen in enumerate(combinations(bands, agreeing))
+    ]
+
+
+def link_fingerprints(
+    prints: DataFrame, max_bits: int = MAX_BITS, trie_rows: int = TRIE_ROWS, agreeing: int | None = None
+) -> DataFrame:
     """Links (a, b) that connect all distinct values of ``fingerprint`` within ``max_bits`` bits of each other.
 
     Of a cluster in which everything is close, only enough links to connect it come back.
+    Tries begin with ``agreeing`` bands: by default one while evenly spread fingerprints then
+    fit into ``trie_rows``, and two beyond that. Two mean 15 copies of each fingerprint
+    instead of 5, where splitting ever larger tries would need more and more.
     """
-    width = -(-64 // (max_bits + 1))
-    f = F.col("fingerprint")
-
-    def turned(band: int):
-        """The fingerprint with the band's bits first."""
-        left = band * width
-        return f if not left else F.shiftleft(f, left).bitwiseOR(F.shiftrightunsigned(f, 64 - left))
-
-    sizes = [min(width, 64 - band * width) for band in range(max_bits + 1)]
-    banded = prints.select(f).distinct().select(
-        f,
-        F.explode(
-            F.array(*[
-                F.struct(
-                    F.lit(i).alias("band"), F.shiftrightunsigned(turned(i), 64 - n).alias("bits"),
-                    F.shiftleft(turned(i), n).alias("code"),
-                )
-                for i, n in enumerate(sizes)
-            ])
-        ).alias("t"),
-    ).select("fingerprint", "t.*")
+    distinct = staged(prints.select("fingerprint").distinct(), "distinct-fingerprints")
+    if agreeing is None:
+        agreeing = 1 if distinct.count() >> 64 // (max_bits + 1) <= trie_rows else 2
+    banded = distinct.select("fingerprint", F.explode(F.array(*_tries(max_bits, agreeing))).alias("t")).select("fingerprint", "t.*")
     large = staged(banded.groupBy("band", "bits").count().filter(F.col("count") > trie_rows), "large-tries")
     # A trie of n rows is cut at the depth of about log2(n / trie_rows) bits: each node there meets those within reach.
     depth = F.coalesce(F.ceil(F.log2(F.col("count") / trie_rows)), F.lit(0)).cast("int")

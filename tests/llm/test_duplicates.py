@@ -1,5 +1,8 @@
 """Exact and near duplicates against direct comparison of all texts."""
 
+import random
+from itertools import combinations
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -80,3 +83,23 @@ def test_large_cluster_comes_back_connected_without_all_pairs(spark):
     links = simhash.link_fingerprints(prints)
     assert links.count() < 6 * (1 << 12)
     assert connected_components(links).select("root").distinct().count() == 1
+
+
+@pytest.mark.parametrize("max_bits, agreeing, trie_rows", [(4, 1, 50_000), (4, 2, 50_000), (4, 2, 3), (3, 2, 50_000), (0, 1, 50_000)])
+def test_links_connect_what_a_direct_comparison_connects(spark, max_bits, agreeing, trie_rows):
+    draw = random.Random(7)
+    prints = [draw.getrandbits(64) for _ in range(60)]
+    for _ in range(240):
+        near = draw.choice(prints)
+        for bit in draw.sample(range(64), draw.randint(1, 7)):
+            near ^= 1 << bit
+        prints.append(near)
+    signed = [p - (1 << 64) if p >> 63 else p for p in prints]
+    component = {p: p for p in signed}
+    for a, b in combinations(signed, 2):
+        if ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits and component[a] != component[b]:
+            old, new = sorted((component[a], component[b]), reverse=True)
+            component = {p: new if c == old else c for p, c in component.items()}
+    table = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
+    links = simhash.link_fingerprints(table, max_bits, trie_rows, agreeing)
+    assert {r.node: r.root for r in connected_components(links).collect()} == {p: c for p, c in component.items() if p != c}
