@@ -27,6 +27,7 @@ from starmart.plans.common import (
 )
 from starmart.session import materialize, new_work_dir
 from starmart.sources import control_log, parquet_io, tables
+from starmart.sources.clustering import share_of_files_read
 
 log = logging.getLogger("starmart.loads")
 
@@ -77,6 +78,20 @@ def compact_partitions(spark: SparkSession, base_dir: str, small_files: int = 8)
     return spark.read.parquet(path)
 
 
+def customer_date_layout(
+    spark: SparkSession, base_dir: str, small_files: int = 8, target_bytes: int = parquet_io.TARGET_FILE_BYTES
+) -> DataFrame:
+    """Compact the fact so that looking up one customer or one day reads few files.
+
+    Returns for each month its files and the share of them that a filter on one
+    customer, or on one date, has to read.
+    """
+    path = write_partitioned_fact(spark, base_dir, files_per_partition=small_files)
+    columns = ["customer_key", "date_key"]
+    parquet_io.compact(spark, path, PARTITIONS, target_bytes, cluster_by=columns)
+    return share_of_files_read(spark.read.parquet(path), PARTITIONS, columns)
+
+
 def full_rebuild_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the whole partitioned fact from all orders, ignoring load marks."""
     path = new_work_dir(spark, "rebuild")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from starmart.functions import utc_date
 from starmart.operators.incremental import null_safe_anti_join
 from starmart.session import materialize
+from starmart.sources.clustering import along_curve
 
 QUARANTINE_PARTITION = "arrival_month"
 TARGET_FILE_BYTES = 128 << 20
@@ -111,6 +113,7 @@ def compact(
     partition_cols: Sequence[str],
     target_bytes: int = TARGET_FILE_BYTES,
     sort_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
 ) -> list[tuple]:
     """Rewrite partitions made of many small files into files of about ``target_bytes``.
 
@@ -118,7 +121,9 @@ def compact(
     more are chosen from the file sizes (one row per partition), if fewer files can
     hold their rows. Only those are read and replaced, by dynamic partition overwrite.
     No partition gains files, and a second run finds nothing to do. ``sort_by``
-    orders the rows of each file. Returns the chosen partition values.
+    orders the rows of each file. ``cluster_by`` (numbers or dates) instead lays them out
+    along a space-filling curve, so that filters on any of these columns skip files.
+    Returns the chosen partition values.
     """
     cols = list(partition_cols)
     files = spark.read.parquet(path).groupBy(*cols, F.col("_metadata.file_path").alias("_file")).agg(
@@ -134,13 +139,18 @@ def compact(
     partitions = [tuple(r)[:-1] for r in chosen]
     table = spark.read.parquet(path)
     rows = table.where(_partition_filter(cols, partitions))
-    wanted = spark.createDataFrame(chosen, sizes.select(*cols, "_wanted").schema)
-    # Rows of one partition and number meet in one task, which writes one file for them.
-    numbered = rows.join(F.broadcast(wanted), cols).withColumn(
-        "_number", F.pmod(F.xxhash64(*rows.columns), F.col("_wanted")))
+    ends = list(accumulate(r["_wanted"] for r in chosen))
+    wanted = spark.createDataFrame(
+        [(*r, end - r["_wanted"]) for r, end in zip(chosen, ends)], sizes.select(*cols, "_wanted", F.lit(0).alias("_first")).schema)
+    if cluster_by:
+        numbered, order = along_curve(rows, wanted, cols, cluster_by), ["_position"]
+    else:
+        numbered, order = rows.join(F.broadcast(wanted), cols).withColumn(
+            "_number", F.pmod(F.xxhash64(*rows.columns), F.col("_wanted"))), sort_by
+    # Each file is written by a task of its own.
     (
-        numbered.repartition(*cols, "_number")
-        .sortWithinPartitions(*cols, "_number", *sort_by)
+        numbered.repartitionById(ends[-1], (F.col("_first") + F.col("_number")).cast("int"))
+        .sortWithinPartitions(*cols, *order)
         .select(*table.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.session import new_work_dir
 from starmart.sources import control_log, parquet_io
+from starmart.sources.clustering import share_of_files_read
 
 SCHEMA = "order_id bigint, v int, year int, month int"
 PARTS = ["year", "month"]
@@ -66,6 +67,25 @@ def test_compaction_by_size_never_adds_files(spark):
     assert parquet_io.compact(spark, path, PARTS, target_bytes=size // 2) == [] and _files(path) == after
 
 
+def test_compaction_along_a_curve_lets_filters_on_each_column_skip_files(spark):
+    path = new_work_dir(spark, "curve")
+    # One customer holds a third of all rows, and some rows have none.
+    spark.range(90_000).selectExpr(
+        "id AS order_id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 = 1 THEN NULL ELSE pmod(hash(id), 5000) END AS customer",
+        "date_add(DATE'2024-01-01', CAST(pmod(xxhash64(id), 366) AS INT)) AS day", "2024 AS year", "1 + id % 2 AS month",
+    ).repartition(40).write.partitionBy(*PARTS).parquet(path)
+    before, files = _rows(spark.read.parquet(path).na.fill(-1)), _files(path)
+    target = sum(map(os.path.getsize, files)) // 32
+    apart = share_of_files_read(spark.read.parquet(path), PARTS, ["customer", "day"]).collect()
+    assert len(apart) == 2 and all(r.files == 40 and min(r.customer_share, r.day_share) > 0.9 for r in apart)
+    assert len(parquet_io.compact(spark, path, PARTS, target_bytes=target * 5 // 2, cluster_by=["customer", "day"])) == 2
+    assert _rows(spark.read.parquet(path).na.fill(-1)) == before
+    together = share_of_files_read(spark.read.parquet(path), PARTS, ["customer", "day"]).collect()
+    assert all(4 <= r.files <= 8 and max(r.customer_share, r.day_share) < 0.7 for r in together)
+    rows = spark.read.parquet(path).groupBy(F.col("_metadata.file_path")).count().agg(F.max("count"), F.avg("count")).first()
+    assert rows[0] < 1.5 * rows[1]
+
+
 def test_upsert_by_location_rewrites_only_the_months_concerned(spark):
     path, places = new_work_dir(spark, "located"), new_work_dir(spark, "places")
 
