@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -429,17 +431,24 @@ UNION ALL SELECT 'dim_date_repeated_dates', coalesce(sum(n), 0) FROM (SELECT cou
 def revenue_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, revenue and distinct customers by category, month and city, with every subtotal.
 
-    Orders are first added up per customer and finest group. Only those rows are then
-    repeated for the eight breakdowns, and a customer's many orders are one of them.
+    Orders are first added up per customer and finest group, then brought together by
+    customer. Each task repeats its rows for the eight breakdowns and counts every customer
+    once in each group, so only sums by group are exchanged after that.
     """
     sales = priced_orders(spark, base_dir).select(
         "customer_id", "category", F.trunc("order_date", "month").alias("order_month"), F.col("customer_city").alias("city"), "revenue")
     parts = {"category": "by_category", "order_month": "by_month", "city": "by_city"}
     small = sales.groupBy("customer_id", *parts).agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("r"))
-    return small.cube(*parts).agg(
-        *[(F.grouping(c) == 0).alias(name) for c, name in parts.items()],
-        F.sum("n").alias("orders"), F.sum("r").cast("decimal(38,2)").alias("revenue"), F.count_distinct("customer_id").alias("customers"),
-    ).select(*parts.values(), *parts, "orders", "revenue", "customers")
+    breakdowns = F.array(*[
+        F.struct(*[F.lit(c in kept).alias(name) for c, name in parts.items()],
+                 *[(F.col(c) if c in kept else F.lit(None).cast(sales.schema[c].dataType)).alias(c) for c in parts])
+        for size in range(len(parts) + 1) for kept in combinations(parts, size)])
+    group = [*parts.values(), *parts]
+    repeated = small.repartition("customer_id").select("customer_id", "n", "r", F.explode(breakdowns).alias("_b")).select(
+        "customer_id", "n", "r", "_b.*")
+    by_customer = repeated.groupBy("customer_id", *group).agg(F.sum("n").alias("n"), F.sum("r").alias("r"))
+    return by_customer.groupBy(*group).agg(
+        F.sum("n").alias("orders"), F.sum("r").cast("decimal(38,2)").alias("revenue"), F.count("customer_id").alias("customers"))
 
 
 REVENUE_SUBTOTALS_SQL = STAR_SQL + """
