@@ -3,6 +3,7 @@ the star schema built from them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,21 +64,23 @@ class StarSchema:
     fact: DataFrame
 
 
-def build_star(spark: SparkSession, orders: DataFrame, catalog: DataFrame, hot_source: DataFrame | None = None) -> StarSchema:
+def build_star(spark: SparkSession, orders: DataFrame, catalog: DataFrame, hot_source: DataFrame | None = None,
+               carry: Sequence[str] = ()) -> StarSchema:
     """Dimensions and fact over the given de-duplicated clean orders.
 
     ``hot_source`` is a cheap DataFrame with a ``customer_id`` column (usually
     the raw feed) used to find customers that hold a large share of the rows.
+    ``carry`` names order columns kept in the fact.
     """
     products = star.dim_product(catalog)
     customers = star.dim_customer(orders)
     dates = star.dim_date(orders)
     hot = star.hot_keys(hot_source) if hot_source is not None else {"customer_id": [], "product_id": []}
-    fact = star.fact_sales(orders, products, customers, dates, hot["customer_id"], hot_products=hot["product_id"])
+    fact = star.fact_sales(orders, products, customers, dates, hot["customer_id"], carry, hot["product_id"])
     return StarSchema(orders, products, customers, dates, fact)
 
 
-def warehouse(spark: SparkSession, base_dir: str) -> StarSchema:
+def warehouse(spark: SparkSession, base_dir: str, carry: Sequence[str] = ()) -> StarSchema:
     """The star schema over the whole feed.
 
     The de-duplicated orders feed three consumers (two dimensions and the
@@ -86,7 +89,7 @@ def warehouse(spark: SparkSession, base_dir: str) -> StarSchema:
     """
     feed = tables.order_feed(spark, base_dir)
     orders = shared_orders(spark, base_dir)
-    return build_star(spark, orders, tables.product_catalog(spark, base_dir), hot_source=feed)
+    return build_star(spark, orders, tables.product_catalog(spark, base_dir), hot_source=feed, carry=carry)
 
 
 # Reference SQL (DuckDB) for the shared steps, used by the tests as an

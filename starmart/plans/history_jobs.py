@@ -194,13 +194,11 @@ FROM dedup o JOIN hist h ON h.customer_id = o.customer_id AND h.effective_date <
 
 def fact_sales_versioned(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sales fact keyed to the customer version valid on each order date."""
-    w = warehouse(spark, base_dir)
+    w = warehouse(spark, base_dir, carry=["customer_id", "order_date"])
     hist = customer_history_from_orders(w.orders)
-    keys = history.as_of_join(
-        w.orders.select("order_id", "order_date", "customer_id"),
-        hist, "customer_id", "order_date", ["customer_key"],
-    ).select("order_id", F.col("customer_key").alias("_version_key"))
-    fact = w.fact.join(keys, "order_id")
+    fact = history.as_of_join(
+        w.fact.drop("customer_key"), hist.withColumnRenamed("customer_key", "_version_key"), "customer_id", "order_date",
+        ["_version_key"], asked=w.orders)
     return fact.select("order_id", "product_key", F.col("_version_key").alias("customer_key"), "date_key",
                        "quantity", "revenue")
 

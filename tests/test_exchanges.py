@@ -1,6 +1,8 @@
 """Jobs bring large tables together once, not again for every step."""
 
-from starmart.plans import reports
+import re
+
+from starmart.plans import history_jobs, reports
 
 
 def plan(df) -> str:
@@ -9,3 +11,7 @@ def plan(df) -> str:
 
 def test_subtotals_exchange_no_repeated_rows(spark, tiny):
     assert "Expand" not in plan(reports.revenue_subtotals(spark, tiny))
+
+
+def test_versioned_fact_is_not_joined_back_to_its_orders(spark, tiny):
+    assert not re.search(r"Join \[order_id", plan(history_jobs.fact_sales_versioned(spark, tiny)))
