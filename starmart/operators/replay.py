@@ -62,10 +62,11 @@ def order_changes(clean: DataFrame, kept: list[str]) -> DataFrame:
 
     One row per order and day with a clean delivery: ``after`` is that day's latest
     one (a struct of the ``kept`` columns), ``before`` the one stored until then, NULL
-    for a new order. An order's rows are bounded by its deliveries.
+    for a new order. An order's rows are bounded by its deliveries. They are brought
+    together once, for the latest delivery of each day and for the day before it.
     """
     state = F.struct(*kept)
-    daily = clean.where(F.col("order_id").isNotNull()).groupBy("order_id", utc_date("ingested_at").alias(DAY)).agg(
+    daily = clean.where(F.col("order_id").isNotNull()).repartition("order_id").groupBy("order_id", utc_date("ingested_at").alias(DAY)).agg(
         F.max_by(state, "ingested_at").alias("after"))
     return daily.withColumn("before", F.lag("after").over(Window.partitionBy("order_id").orderBy(DAY)))
 

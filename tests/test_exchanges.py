@@ -2,6 +2,9 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from starmart.operators import replay
 from starmart.plans import history_jobs, reports
 
 
@@ -15,3 +18,12 @@ def test_subtotals_exchange_no_repeated_rows(spark, tiny):
 
 def test_versioned_fact_is_not_joined_back_to_its_orders(spark, tiny):
     assert not re.search(r"Join \[order_id", plan(history_jobs.fact_sales_versioned(spark, tiny)))
+
+
+def test_order_changes_exchange_orders_once(spark):
+    days = F.timestamp_seconds(F.col("id") * 86400)
+    clean = spark.range(6).select((F.col("id") % 2).alias("order_id"), days.alias("ingested_at"), F.col("id").alias("quantity"))
+    changes = replay.order_changes(clean, ["quantity"])
+    assert plan(changes).count("Exchange hashpartitioning") == 1
+    found = {(r["order_id"], r["after"][0], r["before"] and r["before"][0]) for r in changes.collect()}
+    assert found == {(0, 0, None), (0, 2, 0), (0, 4, 2), (1, 1, None), (1, 3, 1), (1, 5, 3)}
