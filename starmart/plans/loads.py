@@ -193,12 +193,12 @@ def daily_load_with_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
 NATURAL_FACT = ["order_id", "customer_id", "customer_city", "product_id", "quantity", "order_date", "revenue"]
 
 
-def _with_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders in natural-key form with their revenue (NULL without a price), by year and month."""
+def _with_revenue(orders: DataFrame, products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Orders in natural-key form with their revenue (NULL without a price), by year and month, and the ``carry`` columns."""
     return orders.join(products.select("product_id", "unit_price"), "product_id", "left").withColumns({
         "revenue": F.col("quantity") * F.col("unit_price"),
         "year": F.year("order_date"), "month": F.month("order_date"),
-    }).select(*NATURAL_FACT, *PARTITIONS)
+    }).select(*NATURAL_FACT, *PARTITIONS, *carry)
 
 
 def replay_into(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
@@ -240,14 +240,15 @@ def backfill_skipped(spark: SparkSession, base_dir: str, root: str) -> DataFrame
     the load mark stays. A second run finds nothing to change.
     """
     compared = ["customer_id", "customer_city", "product_id", "quantity", "order_date"]
-    true = _with_revenue(deduplicated_orders(spark, base_dir), spark.read.parquet(f"{root}/dim_product"))
+    true = deduplicated_orders(spark, base_dir)
     stored = spark.read.parquet(f"{root}/fact").select(
         F.col("order_id").alias("_id"), F.struct(*compared).alias("_stored"), F.col("revenue").alias("old_revenue"))
-    changed = materialize(
-        true.join(stored, true["order_id"] == stored["_id"], "left")
-        .where(~F.struct(*compared).eqNullSafe(F.col("_stored")))
-    )
-    parquet_io.upsert_partitions(spark, changed.select(*true.columns), f"{root}/fact", "order_id", PARTITIONS)
+    differing = true.join(stored, true["order_id"] == stored["_id"], "left").where(
+        ~F.struct(*compared).eqNullSafe(F.col("_stored")))
+    # Only the few orders that differ are priced.
+    changed = materialize(_with_revenue(
+        differing, spark.read.parquet(f"{root}/dim_product"), carry=("_id", "_stored", "old_revenue")))
+    parquet_io.upsert_partitions(spark, changed.select(*NATURAL_FACT, *PARTITIONS), f"{root}/fact", "order_id", PARTITIONS)
     return changed.select(
         "order_id", F.when(F.col("_id").isNull(), "added").otherwise("corrected").alias("change"),
         F.col("_stored.order_date").alias("old_order_date"), F.col("order_date").alias("new_order_date"),

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from starmart.operators import replay
-from starmart.plans import history_jobs, reports
+from starmart.plans import history_jobs, loads, reports
 
 
 def plan(df) -> str:
@@ -27,3 +27,11 @@ def test_order_changes_exchange_orders_once(spark):
     assert plan(changes).count("Exchange hashpartitioning") == 1
     found = {(r["order_id"], r["after"][0], r["before"] and r["before"][0]) for r in changes.collect()}
     assert found == {(0, 0, None), (0, 2, 0), (0, 4, 2), (1, 1, None), (1, 3, 1), (1, 5, 3)}
+
+
+def test_backfill_prices_only_differing_orders(spark, tiny, tmp_path, monkeypatch):
+    root, priced, with_revenue = str(tmp_path), [], loads._with_revenue
+    loads.replay_into(spark, tiny, root)
+    monkeypatch.setattr(loads, "_with_revenue", lambda orders, *a, **k: priced.append(orders.count()) or with_revenue(orders, *a, **k))
+    changed = loads.backfill_skipped(spark, tiny, root).count()
+    assert changed > 0 and priced == [changed]
