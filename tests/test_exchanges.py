@@ -20,6 +20,10 @@ def test_versioned_fact_is_not_joined_back_to_its_orders(spark, tiny):
     assert not re.search(r"Join \[order_id", plan(history_jobs.fact_sales_versioned(spark, tiny)))
 
 
+def test_rebuilt_orders_are_not_joined_to_themselves(spark, tiny):
+    assert not re.search(r"Join \[order_id", plan(history_jobs.scd2_late_observation_rebuild(spark, tiny)))
+
+
 def test_order_changes_exchange_orders_once(spark):
     days = F.timestamp_seconds(F.col("id") * 86400)
     clean = spark.range(6).select((F.col("id") % 2).alias("order_id"), days.alias("ingested_at"), F.col("id").alias("quantity"))
