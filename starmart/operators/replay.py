@@ -17,8 +17,10 @@ day-to-day state is derived in closed form instead:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,18 +59,21 @@ def daily_deltas(tagged: DataFrame, marks: DataFrame) -> DataFrame:
     return joined.where(F.col("mark_before").isNull() | (F.col("order_id") > F.col("mark_before"))).drop("mark_before")
 
 
-def order_changes(clean: DataFrame, kept: list[str]) -> DataFrame:
+def order_changes(clean: DataFrame, kept: Sequence[str | Column]) -> DataFrame:
     """What each arrival day changes in a table of the latest clean delivery per order.
 
     One row per order and day with a clean delivery: ``after`` is that day's latest
     one (a struct of the ``kept`` columns), ``before`` the one stored until then, NULL
-    for a new order. An order's rows are bounded by its deliveries. They are brought
-    together once, for the latest delivery of each day and for the day before it.
+    for a new order, and ``until`` the day that replaces it, NULL for what is stored in
+    the end. An order's rows are bounded by its deliveries. They are brought together
+    once, for the latest delivery of each day and for the days before and after it.
+    Columns of ``kept`` that are computed from others are computed after that.
     """
     state = F.struct(*kept)
     daily = clean.where(F.col("order_id").isNotNull()).repartition("order_id").groupBy("order_id", utc_date("ingested_at").alias(DAY)).agg(
         F.max_by(state, "ingested_at").alias("after"))
-    return daily.withColumn("before", F.lag("after").over(Window.partitionBy("order_id").orderBy(DAY)))
+    by_day = Window.partitionBy("order_id").orderBy(DAY)
+    return daily.withColumns({"before": F.lag("after").over(by_day), "until": F.lead(DAY).over(by_day)})
 
 
 def first_appearance_keys(

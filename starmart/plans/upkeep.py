@@ -12,7 +12,7 @@ pass, which is what the daily loads would leave, and take only the last day thro
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import utc_date
@@ -27,11 +27,20 @@ PARTITIONS = ["year", "month"]
 SALE = ["customer_id", "customer_city", "product_id", "category", "quantity", "order_date", "revenue", "ingested_at", *PARTITIONS]
 
 
+def with_product(clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Clean deliveries with their product's category and price."""
+    return clean.join(products.select("product_id", "category", "unit_price"), "product_id")
+
+
+def sale_columns() -> list[Column]:
+    """The columns of ``SALE``, from those of :func:`with_product`."""
+    derived = {"revenue": F.col("quantity") * F.col("unit_price"), "year": F.year("order_date"), "month": F.month("order_date")}
+    return [derived.get(c, F.col(c)).alias(c) for c in SALE]
+
+
 def priced_sales(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Clean deliveries with their product's category and their revenue, by year and month of the order."""
-    return clean.join(products.select("product_id", "category", "unit_price"), "product_id").withColumns({
-        "revenue": F.col("quantity") * F.col("unit_price"), "year": F.year("order_date"), "month": F.month("order_date"),
-    }).select("order_id", *SALE)
+    return with_product(clean, products).select("order_id", *sale_columns())
 
 
 def partition_changes(changes: DataFrame) -> DataFrame:
@@ -127,15 +136,22 @@ def _add_totals(spark: SparkSession, changed: DataFrame, path: str, day: str) ->
 
 
 def _load_all_days(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
-    """Bring ``root`` to the state after every arrival day and return the changes of all days."""
+    """Bring ``root`` to the state after every arrival day and return the changes of all days.
+
+    The changes are stored as a table, of which each later step reads only the columns it
+    needs. They say themselves what is stored before the last day, so no order's rows are
+    brought together again to find it.
+    """
     products = materialize(star.latest_products(tables.product_catalog(spark, base_dir)))
     clean = quality.clean_rows(tagged_feed(spark, base_dir))
-    changes = materialize(replay.order_changes(priced_sales(clean, products), SALE))
+    derived = replay.order_changes(with_product(clean, products), sale_columns())
+    derived.write.parquet(f"{root}/all_changes")
+    changes = spark.read.schema(derived.schema).parquet(f"{root}/all_changes")  # a feed without clean rows leaves no file
     last = changes.agg(F.max(DAY)).first()[0]
     if last is None:
         return changes
     early = changes.where(F.col(DAY) < F.lit(last))
-    latest = star.latest_per_key(early, ["order_id"], [F.col(DAY).desc()]).select("order_id", "after.*")
+    latest = early.where(F.col("until").isNull() | (F.col("until") == F.lit(last))).select("order_id", "after.*")
     parquet_io.write_partitioned(latest, f"{root}/sales", PARTITIONS, sort_by=["order_id"])
     if parquet_io.table_exists(spark, f"{root}/sales"):
         parquet_io.write_locations(spark, f"{root}/sales", f"{root}/locations", "order_id", PARTITIONS)
@@ -206,8 +222,7 @@ def known_history(clean: DataFrame) -> DataFrame:
     customer's rows meet. What is left is bounded by the calendar.
     """
     changes = replay.order_changes(clean, ["customer_id", "customer_city", "order_date"])
-    until = F.lead(DAY).over(Window.partitionBy("order_id").orderBy(DAY))
-    spans = changes.select("order_id", "after.*", F.col(DAY).alias("since"), until.alias("until"))
+    spans = changes.select("order_id", "after.*", F.col(DAY).alias("since"), "until")
     top = spans.groupBy("customer_id", "order_date", "since", "until").agg(
         F.max("order_id").alias("order_id"), F.max_by("customer_city", "order_id").alias("city"))
     ordered = top.repartition("customer_id").sortWithinPartitions("customer_id", "since")

@@ -73,6 +73,13 @@ def test_days_loaded_one_by_one_equal_one_pass_and_a_rebuild(spark, feed, catalo
     assert upkeep.withdraw_batches(spark, clean, flagged, products, root).count() == 0
 
 
+def test_feed_without_clean_deliveries_changes_nothing(spark, feed, catalog, tmp_path):
+    feed.withColumn("quantity", F.lit(0)).write.parquet(f"{tmp_path}/order_feed.parquet")
+    catalog.write.parquet(f"{tmp_path}/product_catalog.parquet")
+    assert upkeep.category_revenue_upkeep(spark, str(tmp_path)).count() == 0
+    assert upkeep.order_location_upkeep(spark, str(tmp_path)).count() == 0
+
+
 def test_history_known_on_each_day_equals_a_rebuild_of_that_day(spark, feed, catalog):
     clean = quality.clean_rows(quality.tag_reject_reason(feed, catalog)).cache()
     known = upkeep.known_history(clean).cache()
